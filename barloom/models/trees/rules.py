@@ -1,0 +1,75 @@
+"""The arithmetic of growing a tree, valid for Spark columns and NumPy arrays alike.
+
+The root is node 1, and the children of node n are 2n (left) and 2n + 1 (right). Inputs are
+numbered: first the features, then the ticker indicators. Every random draw is a hash of the seed,
+the tree and the node or row. A retried task therefore draws the same again, and a node gets the
+same split whether Spark or a single task grows it.
+"""
+
+import math
+from dataclasses import dataclass
+from itertools import accumulate, count
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column
+
+Values = TypeVar("Values", Column, np.ndarray)
+
+BINS = 32
+# Node numbers of this depth still fit in 64 bits.
+MAX_DEPTH = 62
+
+HASH_RANGE = 2**31 - 1
+_HASH_STEPS = (1_103_515_245, 950_706_376, 742_938_285)
+
+# A hash is below the k-th limit with the chance that a Poisson(1) count is at most k.
+BOOTSTRAP_LIMITS = [
+    round(HASH_RANGE * share)
+    for share in accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
+]
+
+
+def _mix(value: Values, salt: Values | int) -> Values:
+    """Hash two numbers below `HASH_RANGE` into a third, without overflowing 64 bits."""
+    for step in _HASH_STEPS:
+        value = (value * (value + step) + salt) % HASH_RANGE
+    return value
+
+
+def gini_gain(weight: Values, ups: Values, left_weight: Values, left_ups: Values) -> Values:
+    """The fall in row-weighted Gini impurity from splitting the left part off a node."""
+    right_weight = weight - left_weight
+    contrast = left_ups / left_weight - (ups - left_ups) / right_weight
+    return contrast * contrast * left_weight * right_weight * 2 / weight
+
+
+@dataclass(frozen=True)
+class Draws:
+    """A forest's random choices: the rows of each tree and the inputs of each split.
+
+    Input numbers are shuffled over a prime number of `slots`, and the first `taken` slots count.
+    """
+
+    seed: int
+    slots: int
+    taken: int
+
+    @classmethod
+    def for_inputs(cls, inputs: int, seed: int) -> "Draws":
+        """Draws that offer each split about the square root of the number of inputs."""
+        slots = next(n for n in count(inputs) if all(n % d for d in range(2, math.isqrt(n) + 1)))
+        return cls(seed % HASH_RANGE, slots, round(slots / math.sqrt(inputs)))
+
+    def row_hash(self, tree: Values | int, row_key: Values) -> Values:
+        """The number of `BOOTSTRAP_LIMITS` up to this hash is how often the tree draws the row."""
+        return _mix(row_key, _mix(2 * tree + 1, self.seed))
+
+    def shuffle(self, tree: Values | int, node: Values) -> tuple[Values, Values]:
+        """The stride and start by which a node shuffles the inputs."""
+        first = _mix(node % HASH_RANGE, _mix(2 * tree + 2, self.seed))
+        return first % (self.slots - 1) + 1, _mix(first, self.seed) % self.slots
+
+    def offers(self, stride: Values, start: Values, input_no: Values) -> Values:
+        """Whether a node with that shuffle may split on the input."""
+        return (stride * input_no + start) % self.slots < self.taken

@@ -1,0 +1,119 @@
+"""Finishing a forest's node inside one task, once its rows are few enough to fit there.
+
+The splits are those that `levels` would find, without a Spark job for each of the many levels.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from barloom.models.trees.rules import BINS, BOOTSTRAP_LIMITS, Draws, gini_gain
+
+
+class NodeRows(NamedTuple):
+    """The rows that reach a node, with a column of `bins` for each feature."""
+
+    bins: np.ndarray
+    own_input: np.ndarray
+    label: np.ndarray
+    is_train: np.ndarray
+    row_key: np.ndarray
+
+
+class Subtree(NamedTuple):
+    """The leaf score of each row, and the input and impurity gain of each split."""
+
+    scores: np.ndarray
+    inputs: np.ndarray
+    gains: np.ndarray
+
+
+def grow_subtree(
+    data: NodeRows, tree: int, root: int, draws: Draws, max_depth: int, min_leaf: int
+) -> Subtree:
+    """Grow `tree` below its node `root`, a level at a time. Scores are NaN if no row was drawn."""
+    hashes = draws.row_hash(tree, data.row_key)
+    weight = np.searchsorted(BOOTSTRAP_LIMITS, hashes, side="right") * data.is_train
+    amounts = np.array([weight > 0, weight, weight * data.label], dtype=float)
+    features = data.bins.shape[1]
+
+    # `rows` are those still on their way down, and `place` says in which of `nodes` each one is.
+    nodes, totals = np.array([root]), amounts.sum(axis=1, keepdims=True)
+    rows, place = np.arange(len(weight)), np.zeros(len(weight), dtype=np.intp)
+    scores, inputs, gains = np.full(len(weight), np.nan), [np.empty(0, int)], [np.empty(0)]
+    while len(nodes) and totals[1, 0]:
+        can_split = (nodes >> max_depth == 0) & (totals[0] >= 2 * min_leaf)
+        node, chosen, cut, left = _candidates(
+            data, amounts, rows, place, can_split, draws, draws.shuffle(tree, nodes)
+        )
+        best, gain = _best_per_node(node, left, totals, min_leaf)
+        node, chosen, cut, left = node[best], chosen[best], cut[best], left[:, best]
+        inputs.append(chosen)
+        gains.append(gain)
+
+        split_of_node = np.full(len(nodes), -1)
+        split_of_node[node] = np.arange(len(node))
+        split = split_of_node[place]
+        in_leaf = split < 0
+        scores[rows[in_leaf]] = (totals[2] / totals[1])[place[in_leaf]]
+        rows, split = rows[~in_leaf], split[~in_leaf]
+
+        tested = chosen[split]
+        is_above = data.bins[rows, np.minimum(tested, features - 1)] > cut[split]
+        goes_right = np.where(tested < features, is_above, data.own_input[rows] != tested)
+        place = split + len(node) * goes_right
+        nodes = np.concatenate([2 * nodes[node], 2 * nodes[node] + 1])
+        totals = np.hstack([left, totals[:, node] - left])
+    return Subtree(scores, np.concatenate(inputs), np.concatenate(gains))
+
+
+def _tally(amounts: np.ndarray, rows: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
+    return np.array([np.bincount(cell, amount[rows], cells) for amount in amounts])
+
+
+def _candidates(
+    data: NodeRows,
+    amounts: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    can_split: np.ndarray,
+    draws: Draws,
+    shuffle: tuple[np.ndarray, np.ndarray],
+) -> list[np.ndarray]:
+    """The node, input, bin and left tallies of each offered split, in that order within a node."""
+    stride, start = shuffle
+    features = np.arange(data.bins.shape[1])
+    offered = draws.offers(stride[:, None], start[:, None], features) & can_split[:, None]
+    node, feature = np.nonzero(offered)
+    # Each row counts once in each histogram of its node; those of a node are numbered in a run.
+    per_node = offered.sum(axis=1)
+    per_row = per_node[place]
+    counted = np.repeat(rows, per_row)
+    shift = np.cumsum(per_node)[place] - np.cumsum(per_row)
+    histogram = np.repeat(shift, per_row) + np.arange(len(counted))
+    cell = histogram * BINS + data.bins[counted, feature[histogram]]
+    tallies = _tally(amounts, counted, cell, len(node) * BINS)
+    up_to_bin = tallies.reshape(len(amounts), len(node), BINS).cumsum(axis=2).reshape(tallies.shape)
+    cuts = np.tile(np.arange(BINS), len(node))
+    by_feature = (np.repeat(node, BINS), np.repeat(feature, BINS), cuts, up_to_bin)
+
+    own = data.own_input[rows]
+    hits = np.flatnonzero(draws.offers(stride[place], start[place], own))
+    hits = hits[can_split[place[hits]]]
+    pairs, cell = np.unique(place[hits] * draws.slots + own[hits], return_inverse=True)
+    of_ticker = _tally(amounts, rows[hits], cell, len(pairs))
+    by_ticker = (*np.divmod(pairs, draws.slots), np.zeros_like(pairs), of_ticker)
+    return [np.hstack(parts) for parts in zip(by_feature, by_ticker, strict=True)]
+
+
+def _best_per_node(
+    node: np.ndarray, left: np.ndarray, totals: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The position and gain of each node's best valid candidate; the first of equals wins."""
+    fits = np.flatnonzero((left[0] >= min_leaf) & (totals[0, node] - left[0] >= min_leaf))
+    gain = gini_gain(*totals[1:, node[fits]], *left[1:, fits])
+    highest = np.zeros(totals.shape[1])
+    np.maximum.at(highest, node[fits], gain)
+    winners = fits[(gain > 0) & (gain == highest[node[fits]])]
+    split_nodes, first = np.unique(node[winners], return_index=True)
+    return winners[first], highest[split_nodes]
