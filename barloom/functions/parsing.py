@@ -7,7 +7,7 @@ and `0x1p3` as numbers. A pattern therefore decides first what the cast gets to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import is_finite
+from barloom.functions.numeric import nan_to_null
 
 _ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
@@ -17,25 +17,37 @@ _EXACT_IN_DOUBLE = 2.0**53
 _BEYOND_64_BITS = 1e19
 
 
-def _matching(text: Column | str, pattern: str) -> Column:
+def _matching(name: str, pattern: str) -> Column:
     """The text without outer white space if all of it matches `pattern`, otherwise empty."""
-    return F.regexp_extract(text, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
+    return F.regexp_extract(name, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
 
 
-def parse_date(text: Column | str) -> Column:
+def _decimal_text(name: str) -> Column:
+    """The text of a decimal number, or something on which the cast fails.
+
+    Between a first digit of 1 to 9 and a last digit the cast is strict by itself, which spares
+    nearly every price the cost of the pattern.
+    """
+    text = F.col(name)
+    is_plain = F.substring(text, 1, 1).between("1", "9") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_plain, text).otherwise(_matching(name, _DECIMAL))
+
+
+def parse_date(name: str) -> Column:
     """A real calendar day written as YYYY-MM-DD."""
-    return _matching(text, _ISO_DAY).try_cast("date")
+    return _matching(name, _ISO_DAY).try_cast("date")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """A finite decimal number, with optional sign and exponent but without separators."""
-    number = _matching(text, _DECIMAL).try_cast("double")
-    return F.when(is_finite(number), number)
+    number = _decimal_text(name).try_cast("double")
+    # Zero times infinity is NaN. Unlike a `when`, this form lets Spark parse the text only once.
+    return nan_to_null(number + 0 * number)
 
 
-def parse_volume(text: Column | str) -> Column:
+def parse_volume(name: str) -> Column:
     """A decimal number truncated toward zero, provided that it fits in 64 bits."""
-    digits = _matching(text, _DECIMAL)
+    digits = _decimal_text(name)
     number = digits.try_cast("double")
     return F.when(F.abs(number) < _EXACT_IN_DOUBLE, number.try_cast("long")).when(
         F.abs(number) < _BEYOND_64_BITS, digits.try_cast("decimal(38,18)").try_cast("long")

@@ -7,12 +7,12 @@ The indicators are never laid out as columns. A row has exactly one that is set,
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import EmptyInputError
-from barloom.functions.statistics import varies
 from barloom.operators.features import chronological_split, is_train
 from barloom.operators.ordering import number_rows
 from barloom.schemas import FEATURES, STOCK, TARGET
@@ -31,14 +31,17 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """Measure `features` in one pass."""
-        means = [F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in features]
-        scales = [F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in features]
-        return cls(features, *train.agg(F.array(*means), F.array(*scales), F.count("*")).first())
+        figures = [F.array(*map(f, features)) for f in (F.avg, F.stddev_pop, F.min, F.max)]
+        row_count, means, deviations, lowest, highest = train.agg(F.count("*"), *figures).first()
+        # Rounding can leave the deviation of a constant column slightly above zero.
+        is_constant = np.equal(lowest, highest)
+        means, scales = np.where(is_constant, lowest, means), np.where(is_constant, 1.0, deviations)
+        return cls(features, means.tolist(), scales.tolist(), row_count)
 
     def standardize(self) -> list[Column]:
         """The z-score of each feature, named `z_<feature>`."""
         return [
-            ((F.col(name) - mean) / (scale or 1.0)).alias(f"z_{name}")
+            ((F.col(name) - mean) / scale).alias(f"z_{name}")
             for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         ]
 

@@ -1,8 +1,9 @@
 """Gini decision trees and forests on the features and one indicator per ticker.
 
-MLlib's trees store a dense array of all inputs for every row and gather the whole model in one
-process. With an indicator per ticker both grow beyond any machine, so trees are grown here by
-aggregating rows per node (`levels`), and a forest's small nodes are finished in tasks (`subtrees`).
+MLlib's trees hold a dense array of all inputs for every row, and gather the whole model in one
+process. With an indicator per ticker the first grows with the square of the data, and a deep
+forest outgrows its training rows. Here a row takes 25 bytes (`records`), Spark aggregates the
+tallies of large nodes (`levels`), and small nodes are shuffled to tasks that finish them (`forest`).
 """
 
 from barloom.models.trees.forest import Forest, random_forest

@@ -1,0 +1,212 @@
+"""A tree, and what one task does for it: send rows to their nodes and tally the possible splits.
+
+Random draws are hashes of the seed, the tree and the node or row. A retried task therefore draws
+the same again, and a node gets the same split whether its rows lie in one task or in many.
+"""
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+from barloom.models.trees.records import BINS
+from barloom.schemas import FEATURES
+
+# The children of node n are 2n (left) and 2n + 1 (right).
+ROOT = 1
+MAX_DEPTH = 62
+
+# A node's rows, those among them that train, their summed weight, and the part of it labelled 1.
+TALLIES = ("size", "rows", "weight", "ups")
+
+# A row's kind is twice its weight plus its label. Rows are counted by kind, and this matrix turns
+# such counts into tallies.
+_MAX_WEIGHT = 7
+_TALLIES_OF_KIND = np.array(
+    [(1, weight > 0, weight, weight * up) for weight in range(_MAX_WEIGHT + 1) for up in (0, 1)],
+    dtype=float,
+)
+_KINDS = len(_TALLIES_OF_KIND)
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(_MAX_WEIGHT)])
+
+Members = dict[int, np.ndarray]
+
+
+def gini_gain(weight, ups, left_weight, left_ups):
+    """The fall in row-weighted Gini impurity from a split, for Spark columns or NumPy arrays."""
+    right_weight = weight - left_weight
+    contrast = left_ups / left_weight - (ups - left_ups) / right_weight
+    return contrast * contrast * left_weight * right_weight * 2 / weight
+
+
+def _uniform(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    """Numbers in [0, 1) that look random, from the SplitMix64 finaliser."""
+    mixed = keys.astype(np.uint64) + salt
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return (mixed >> 11).astype(np.int64) / 2**53
+
+
+class Candidates(NamedTuple):
+    """Possible splits. Left go the rows up to `bin` of a feature, or those of an indicator."""
+
+    node: np.ndarray
+    input: np.ndarray
+    bin: np.ndarray
+    left: np.ndarray
+    whole: np.ndarray
+
+
+@dataclass
+class Tree:
+    """A tree as far as it has grown. With a `seed` it draws its rows and inputs, as in a forest."""
+
+    number: int
+    max_depth: int
+    min_leaf: int
+    seed: int | None = None
+    input_count: int = 0
+    tallies: dict[int, np.ndarray] = field(default_factory=dict)
+    splits: dict[int, tuple[int, int, float]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1:
+            raise ValueError(f"A tree needs a depth of 0 to {MAX_DEPTH} and at least 1 row per leaf")
+
+    def may_split(self, node: int) -> bool:
+        """Whether the node is shallow enough, large enough and has both labels."""
+        _, rows, weight, ups = self.tallies[node].tolist()
+        return node >> self.max_depth == 0 and rows >= 2 * self.min_leaf and 0 < ups < weight
+
+    def score(self, node: int) -> float:
+        """The share of label 1 among the node's training rows; NaN if it has none."""
+        *_, weight, ups = self.tallies[node].tolist()
+        return ups / weight if weight else math.nan
+
+    def best_splits(self, found: Candidates) -> tuple[Candidates, np.ndarray]:
+        """Each node's valid candidate with the highest gain, the first of equals, and that gain."""
+        rows = found.left[:, 1]
+        valid = np.flatnonzero(np.minimum(rows, found.whole[:, 1] - rows) >= self.min_leaf)
+        gain = gini_gain(*found.whole[valid, 2:].T, *found.left[valid, 2:].T)
+        ranking = np.lexsort((-gain, found.node[valid]))
+        leads = np.diff(found.node[valid[ranking]], prepend=0) > 0
+        best = ranking[leads & (gain[ranking] > 0)]
+        return Candidates(*(column[valid[best]] for column in found)), gain[best]
+
+    def add_split(self, node: int, input_no: int, bin_no: int, gain: float, left: Iterable) -> None:
+        """Record a split and the tallies of both children."""
+        self.splits[node] = (input_no, bin_no, gain)
+        self.tallies[2 * node] = np.asarray(left)
+        self.tallies[2 * node + 1] = self.tallies[node] - left
+
+
+class Sample:
+    """Records ordered by stock, as one tree sees them. Its members are row numbers by node."""
+
+    def __init__(self, records: np.ndarray, bins: np.ndarray, tree: Tree):
+        self.tree, self.bins = tree, bins
+        self.own_input = np.ascontiguousarray(records["own_input"])
+        weight = records["is_train"].astype(np.int16)
+        if tree.seed is not None:
+            draws = 1 + round(math.sqrt(tree.input_count))
+            self.salts = np.random.SeedSequence([tree.seed, tree.number]).generate_state(draws, "u8")
+            chance = _uniform(records["row_key"], self.salts[:1])
+            weight *= (chance >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int16)
+        self.kind = 2 * weight + records["label"]
+        self.cells = bins * np.int16(_KINDS) + self.kind
+        self.rows = np.flatnonzero((weight > 0) | ~records["is_train"])
+
+    def tally(self, rows: np.ndarray) -> np.ndarray:
+        """The `TALLIES` of these rows."""
+        return np.bincount(self.kind[rows], minlength=_KINDS) @ _TALLIES_OF_KIND
+
+    def children(self, node: int, rows: np.ndarray) -> Members:
+        """Divide the rows of a split node."""
+        input_no, bin_no, _ = self.tree.splits[node]
+        if input_no < len(FEATURES):
+            is_left = self.bins[input_no].take(rows) <= bin_no
+            return {2 * node: rows.compress(is_left), 2 * node + 1: rows.compress(~is_left)}
+        start, end = rows.searchsorted(self._first_rows(np.array([input_no, input_no + 1])))
+        return {2 * node: rows[start:end].copy(), 2 * node + 1: np.delete(rows, slice(start, end))}
+
+    def leaves(self, depth: int = MAX_DEPTH) -> Members:
+        """Send all rows down the tree as it stands, or down to `depth`."""
+        pending, ends = {ROOT: self.rows}, {}
+        while pending:
+            node, rows = pending.popitem()
+            if len(rows) and node in self.tree.splits and node >> depth == 0:
+                pending |= self.children(node, rows)
+            elif len(rows):
+                ends[node] = rows
+        return ends
+
+    def scores(self, leaves: Members) -> np.ndarray:
+        """The score of each record's leaf; NaN for a training row that the tree did not draw."""
+        scores = np.full(len(self.kind), np.nan)
+        for node, rows in leaves.items():
+            scores[rows] = self.tree.score(node)
+        return scores
+
+    def candidates(self, members: Members) -> tuple[Candidates, Candidates]:
+        """The splits of these nodes on the features and on the indicators offered to each."""
+        nodes, groups = np.array(list(members)), list(members.values())
+        whole = np.array([self.tree.tallies[node] for node in members])
+        offered = self._offered_inputs(nodes)
+
+        is_first_draw = np.diff(offered, prepend=-1) > 0
+        place, draw = np.nonzero(is_first_draw & (offered < len(FEATURES)))
+        features = offered[place, draw]
+        counts = [
+            np.bincount(self.cells[feature].take(groups[at]), minlength=BINS * _KINDS)
+            for at, feature in zip(place.tolist(), features.tolist(), strict=True)
+        ]
+        per_bin = np.reshape(counts, (-1, _KINDS)) @ _TALLIES_OF_KIND
+        left = per_bin.reshape(-1, BINS, len(TALLIES)).cumsum(axis=1).reshape(per_bin.shape)
+        place, bins = place.repeat(BINS), np.tile(np.arange(BINS), len(features))
+        on_features = Candidates(nodes[place], features.repeat(BINS), bins, left, whole[place])
+
+        # A stock's rows are a run within each group, so only those of offered stocks are read.
+        limits = self._first_rows(np.stack([offered, offered + 1], axis=1))
+        runs = np.array([rows.searchsorted(limit) for rows, limit in zip(groups, limits, strict=True)])
+        place, draw = np.nonzero(runs[:, 1] - runs[:, 0] >= self.tree.min_leaf)
+        starts, ends = runs[place, :, draw].T + np.cumsum([0, *map(len, groups)])[place]
+        run = np.repeat(np.arange(len(place)), ends - starts)
+        rows = np.concatenate(groups)[np.arange(len(run)) + (ends - np.cumsum(ends - starts))[run]]
+        counts = np.bincount(run * _KINDS + self.kind[rows], minlength=len(place) * _KINDS)
+        left = counts.reshape(-1, _KINDS) @ _TALLIES_OF_KIND
+        return on_features, Candidates(nodes[place], offered[place, draw], 0 * draw, left, whole[place])
+
+    def grow(self, root: int) -> Members:
+        """Grow the tree below a node whose rows are all in this sample; return the leaves."""
+        level, ends = {root: self.rows}, {}
+        self.tree.tallies.setdefault(root, self.tally(self.rows))
+        while level:
+            ends |= level
+            if not (open_nodes := {n: rows for n, rows in level.items() if self.tree.may_split(n)}):
+                break
+            found = Candidates(*map(np.concatenate, zip(*self.candidates(open_nodes), strict=True)))
+            best, gains = self.tree.best_splits(found)
+            level = {}
+            for node, *split in zip(best.node.tolist(), best.input, best.bin, gains, best.left):
+                self.tree.add_split(node, *split)
+                level |= self.children(node, ends.pop(node))
+        return ends
+
+    def _first_rows(self, inputs: np.ndarray) -> np.ndarray:
+        return self.own_input.searchsorted(inputs.astype(self.own_input.dtype))
+
+    def _offered_inputs(self, nodes: np.ndarray) -> np.ndarray:
+        """A row of rising input numbers per node: all, or about the square root of their number."""
+        if self.tree.seed is None:
+            present = self.own_input[np.diff(self.own_input, prepend=0) > 0]
+            return np.tile(np.concatenate([np.arange(len(FEATURES)), present]), (len(nodes), 1))
+        drawn = _uniform(nodes[:, None], self.salts[1:]) * self.tree.input_count
+        return np.sort(drawn.astype(np.int64))
+
+
+def samples(records: np.ndarray, trees: Iterable[Tree]) -> Iterable[Sample]:
+    """The records as each of the trees sees them, one at a time."""
+    bins = np.ascontiguousarray(records["bins"].T)
+    return (Sample(records, bins, tree) for tree in trees)

@@ -15,6 +15,7 @@ from barloom.functions.parsing import parse_date, parse_number, parse_volume
 from barloom.functions.text import normalize_ticker
 from barloom.operators.ingest import require_columns
 from barloom.operators.lookups import attach_company
+from barloom.operators.skew import with_group_figures
 from barloom.schemas import RAW_BARS, RAW_FIELDS, RAW_PRICES, RAW_VALUES, TYPED_BARS
 
 # The rules as reports name them, in the order in which they apply.
@@ -78,6 +79,21 @@ def dedupe_bars(typed: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
     )
 
 
+def drop_incomplete(typed: DataFrame) -> DataFrame:
+    """The typed bars that have all eight fields."""
+    return typed.where(~is_incomplete())
+
+
+def drop_nonpositive(complete: DataFrame) -> DataFrame:
+    """The complete bars whose five prices are above zero."""
+    return complete.where(~has_nonpositive_price())
+
+
+def drop_bad_ranges(complete: DataFrame) -> DataFrame:
+    """The complete bars whose open and close lie within low to high, ends included."""
+    return complete.where(~has_bad_range())
+
+
 def judge_first_copies(raw: DataFrame) -> DataFrame:
     """The first copy of each raw bar, with `copies` and its `reject_reason` if it has one.
 
@@ -97,27 +113,13 @@ def clean_bars(raw: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def judge_all_copies(typed: DataFrame) -> DataFrame:
-    """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats.
-
-    Only repeated keys are joined back, and adaptive execution splits a flood of copies over tasks.
-    """
-    # As one struct the key also matches where a field is null.
-    key = F.struct(*COPY_KEY).alias("copy_key")
-    repeated = (
-        typed.groupBy(*COPY_KEY)
-        .agg(F.min("row_id").alias("lowest_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(key, "lowest_id")
-    )
+    """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats."""
     is_duplicate = F.col("row_id") > F.col("lowest_id")
-    return (
-        typed.select("*", key)
-        .join(repeated, "copy_key", "left")
-        .select(
-            *typed.columns,
-            F.when(is_duplicate, DUPLICATE).otherwise(value_fault()).alias("reject_reason"),
-            F.when(is_duplicate, F.col("lowest_id")).alias("first_row_id"),
-        )
+    grouped = with_group_figures(typed, COPY_KEY, "row_id", min_size=2, lowest_id=F.min("row_id"))
+    return grouped.select(
+        *typed.columns,
+        F.when(is_duplicate, DUPLICATE).otherwise(value_fault()).alias("reject_reason"),
+        F.when(is_duplicate, F.col("lowest_id")).alias("first_row_id"),
     )
 
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import with_group_figures
 from barloom.session import checkpoint
 
 
@@ -21,22 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _with_lowest_parent(links: DataFrame) -> DataFrame:
+    return with_group_figures(links, ["node"], "parent", lowest=F.min("parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent to that parent's own lowest parent."""
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(above, "parent", "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    """Hang each node's higher neighbours under the lowest of itself and its neighbours."""
+    neighbours = _with_lowest_parent(links.union(links.select("parent", "node")))
+    return neighbours.where(F.col("parent") > F.col("node")).select(
+        F.col("parent").alias("node"), F.least("node", "lowest").alias("parent")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, under its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_lowest_parents(links), "node")
-    return joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
+    moved = _with_lowest_parent(links).select(child.alias("node"), F.col("lowest").alias("parent"))
+    return moved.distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

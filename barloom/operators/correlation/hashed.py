@@ -23,6 +23,7 @@ from barloom.operators.correlation.tiles import (
     pack_returns,
     unpack,
 )
+from barloom.operators.skew import with_group_figures
 from barloom.session import checkpoint
 
 _DAYS_PER_YEAR = 366
@@ -105,10 +106,10 @@ def approx_correlated_pairs(
 
     bucket = ["year", "band", "hash"]
     members = hashed.select("*", F.posexplode("hashes").alias("band", "hash"))
-    shared = members.groupBy(*bucket).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block_stocks)
+    sized = with_group_figures(members, bucket, "ticker", stocks=F.count("*"))
+    shared, blocks = sized.where(F.col("stocks") > 1), F.ceil(F.col("stocks") / block_stocks)
     columns = f"{PAIR_COLUMNS}, year int"
-    return map_tiles(members.join(shared, bucket), blocks, close_pairs, columns, bucket).select(
+    return map_tiles(shared, blocks, close_pairs, columns, bucket).select(
         "year",
         F.least("ticker_a", "ticker_b").alias("ticker_a"),
         F.greatest("ticker_a", "ticker_b").alias("ticker_b"),

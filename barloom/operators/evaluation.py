@@ -16,6 +16,7 @@ from barloom.functions.statistics import varies
 from barloom.functions.text import display_name
 from barloom.operators.lookups import UNKNOWN_SECTOR
 from barloom.operators.ordering import running_totals
+from barloom.operators.skew import with_group_figures
 
 METRICS = ("accuracy", "precision", "recall", "f1")
 DECIMALS = 4
@@ -137,59 +138,54 @@ def _thresholds(forecasts: DataFrame, by: str) -> DataFrame:
     """Per group and distinct score: its class sizes, and running totals by falling score.
 
     One model may hold most of the scores, so the totals run through all groups in balanced
-    ranges. `_group_figures` has what a group must subtract for those before it.
+    ranges, and a group must subtract what those before it contributed.
     """
     counts = _scored(forecasts).groupBy(by, "score").agg(*_class_sizes())
     order = [F.col(by), F.desc("score")]
     return running_totals(counts, order, points=F.lit(1), hits="positives", alarms="negatives")
 
 
-def _group_figures() -> list[Column]:
-    return [
-        F.sum("positives").alias("all_positives"),
-        F.sum("negatives").alias("all_negatives"),
-        (F.min("points") - 1).alias("earlier_points"),
-        F.min(F.col("hits") - F.col("positives")).alias("earlier_hits"),
-        F.min(F.col("alarms") - F.col("negatives")).alias("earlier_alarms"),
-    ]
-
-
 def roc_curve(forecasts: DataFrame) -> DataFrame:
     """Each model's false and true positive rates at every distinct score, from the origin on."""
-    thresholds = _thresholds(forecasts, "model")
-    models = thresholds.groupBy("model").agg(*_group_figures())
-
-    def point(number: Column, threshold: Column, alarms: Column, hits: Column) -> list[Column]:
-        return [
-            F.col("model"),
-            number.cast("long").alias("point_no"),
-            threshold.cast("double").alias("threshold"),
-            F.try_divide(alarms, "all_negatives").alias("fpr"),
-            F.try_divide(hits, "all_positives").alias("tpr"),
-        ]
-
-    def own(name: str) -> Column:
-        return F.col(name) - F.col(f"earlier_{name}")
-
-    origins = models.select(*point(F.lit(0), F.lit(None), F.lit(0), F.lit(0)))
-    steps = point(own("points"), F.col("score"), own("alarms"), own("hits"))
-    return origins.unionByName(thresholds.join(models, "model").select(*steps))
+    thresholds = with_group_figures(
+        _thresholds(forecasts, "model"),
+        ["model"],
+        spread_by="points",
+        all_positives=F.sum("positives"),
+        all_negatives=F.sum("negatives"),
+        earlier_points=F.min("points") - 1,
+        earlier_hits=F.min(F.col("hits") - F.col("positives")),
+        earlier_alarms=F.min(F.col("alarms") - F.col("negatives")),
+    )
+    own = {name: F.col(name) - F.col(f"earlier_{name}") for name in ("points", "hits", "alarms")}
+    with_origin = F.when(own["points"] == 1, F.lit([0, 1])).otherwise(F.array(own["points"]))
+    is_origin = F.col("point_no") == 0
+    return thresholds.withColumn("point_no", F.explode(with_origin)).select(
+        "model",
+        "point_no",
+        F.when(~is_origin, F.col("score")).alias("threshold"),
+        F.try_divide(F.when(is_origin, 0).otherwise(own["alarms"]), "all_negatives").alias("fpr"),
+        F.try_divide(F.when(is_origin, 0).otherwise(own["hits"]), "all_positives").alias("tpr"),
+    )
 
 
 def roc_area(forecasts: DataFrame, by: str = "model") -> DataFrame:
     """Per group: its class sizes and the exact, unrounded `auc`, null if a class is absent."""
-    # Twice the pairs in which the positive ranks higher, a tie counting once. In decimals the
-    # subtraction of earlier groups stays exact, however many rows they have.
-    negatives = F.col("negatives").cast("decimal(18,0)")
-    doubled_wins = F.sum(negatives * (2 * F.col("hits") - F.col("positives")))
-    groups = _thresholds(forecasts, by).groupBy(by).agg(doubled_wins.alias("wins"), *_group_figures())
-    all_negatives = F.col("all_negatives").cast("decimal(18,0)")
-    wins = (F.col("wins") - all_negatives * (2 * F.col("earlier_hits"))).cast("double")
-    return groups.select(
-        by,
-        F.col("all_positives").alias("positives"),
-        F.col("all_negatives").alias("negatives"),
-        F.try_divide(wins, 2.0 * F.col("all_positives") * F.col("all_negatives")).alias("auc"),
+    # A pair scores 2 if the positive ranks higher and 1 on a tie. In decimals the subtraction of
+    # earlier groups stays exact, however many rows they have.
+    positives, negatives = F.col("positives"), F.col("negatives")
+    exact_negatives = negatives.cast("decimal(18,0)")
+    own_and_earlier = F.sum(exact_negatives * (2 * F.col("hits") - positives))
+    earlier = F.sum(exact_negatives) * (2 * F.min(F.col("hits") - positives))
+    most_possible = 2.0 * F.sum(positives) * F.sum(negatives)
+    return (
+        _thresholds(forecasts, by)
+        .groupBy(by)
+        .agg(
+            F.sum(positives).alias("positives"),
+            F.sum(negatives).alias("negatives"),
+            F.try_divide((own_and_earlier - earlier).cast("double"), most_possible).alias("auc"),
+        )
     )
 
 

@@ -58,7 +58,10 @@ def ingest_bars(
     end: datetime.date | None = None,
 ) -> DataFrame:
     """The vendor's bars of the requested tickers, from `start` up to but excluding `end`."""
-    return _delivered(vendor, start, end).join(requested_tickers(watchlist), "ticker", "left_semi")
+    # Adaptive execution splits a heavily delivered ticker over tasks only if the other side of
+    # the join does not come straight from an aggregate.
+    requested = requested_tickers(watchlist).hint("rebalance")
+    return _delivered(vendor, start, end).join(requested, "ticker", "left_semi")
 
 
 def download_coverage(

@@ -1,0 +1,37 @@
+"""Giving rows the figures of their group when one group may hold much of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 64
+
+
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, min_size: int = 1, **figures: Column
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without a task per group.
+
+    Groups are aggregated before the shuffle, and joined back under a salt hashed from the column
+    `spread_by`. A group notes in a bit mask which salts its rows use, so only a large group is
+    copied many times. Groups below `min_size` rows stay out of the join and get null figures.
+    Null keys are equal. Reads `rows` twice.
+    """
+    # As one struct the key also matches where a field is null.
+    salted = rows.withColumns(
+        {"_key": F.struct(*keys), "_salt": F.pmod(F.hash(spread_by), F.lit(_SALTS))}
+    )
+    groups = (
+        salted.groupBy(*keys)
+        .agg(
+            F.count("*").alias("_size"),
+            F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
+        .where(F.col("_size") >= min_size)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("_salts", "_salt") == 1)
+        .select(F.struct(*keys).alias("_key"), "_salt", *figures)
+    )
+    return salted.join(groups, ["_key", "_salt"], "left").select(*rows.columns, *figures)

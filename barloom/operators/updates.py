@@ -89,25 +89,36 @@ def restated_bars(updates: DataFrame, stored: DataFrame, stocks: DataFrame) -> D
     )
 
 
-def _stack(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners and the stored bars of their stocks, told apart by `is_update`."""
-    history = stored.join(winners.select("stock_id").distinct(), "stock_id", "left_semi")
-    history = history.select(*FACT_KEY, *FACT_VALUES, F.lit(False).alias("is_update"))
-    marked = winners.withColumn("is_update", F.lit(True))
-    return marked.unionByName(history, allowMissingColumns=True)
+def last_bars(bars: DataFrame, count: int) -> DataFrame:
+    """Each stock's latest `count` bars. Spark drops the others before the shuffle."""
+    recency = F.row_number().over(whole_series().orderBy(F.desc("trade_date")))
+    return bars.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
 
 
-def merged_series(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The series of the updated stocks, in which winners replace or add to the stored bars."""
+def _stack(history: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored bars and winners in one table, told apart by `is_update`."""
+    stored = history.select(*FACT_KEY, *FACT_VALUES, F.lit(False).alias("is_update"))
+    return winners.withColumn("is_update", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+
+
+def merged_series(stored: DataFrame, winners: DataFrame, lead_in: int) -> DataFrame:
+    """The series of the updated stocks, in which winners replace or add to the stored bars.
+
+    A series begins `lead_in` bars before its first winner; older bars cannot be affected.
+    """
+    starts = winners.groupBy("stock_id").agg(F.min("trade_date").alias("first_update"))
+    history, is_older = stored.join(starts, "stock_id"), F.col("trade_date") < F.col("first_update")
+    reached = last_bars(history.where(is_older), lead_in).unionByName(history.where(~is_older))
     next_date = F.lead("trade_date").over(whole_series().orderBy("trade_date", "is_update"))
-    stacked = _stack(stored, winners).withColumn("next_date", next_date)
+    stacked = _stack(reached, winners).withColumn("next_date", next_date)
     return stacked.where(~F.col("trade_date").eqNullSafe(F.col("next_date"))).drop("next_date")
 
 
-def extended_series(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The series of the updated stocks: their stored bars, then the winners of later days."""
+def extended_series(recent: DataFrame, winners: DataFrame) -> DataFrame:
+    """The series of the updated stocks: their `last_bars`, then the winners of later days."""
+    history = recent.join(winners.select("stock_id").distinct(), "stock_id", "left_semi")
     stored_until = F.max(F.when(~F.col("is_update"), F.col("trade_date"))).over(whole_series())
-    stacked = _stack(stored, winners).withColumn("stored_until", stored_until)
+    stacked = _stack(history, winners).withColumn("stored_until", stored_until)
     is_later = F.isnull("stored_until") | (F.col("trade_date") > F.col("stored_until"))
     return stacked.where(~F.col("is_update") | is_later).drop("stored_until")
 

@@ -65,7 +65,8 @@ def refresh_features(table: KeyedTable, star: Star, feed: DataFrame) -> DataFram
     A winner reaches the label of the bar before it and the features of the 19 bars after it.
     Only these are written; those among them that are no longer featured are deleted.
     """
-    series = updates.merged_series(star.daily_prices, checkpoint(updates.latest_versions(feed)))
+    winners = checkpoint(updates.latest_versions(feed))
+    series = updates.merged_series(star.daily_prices, winners, lead_in=features.LOOKBACK + 1)
     is_affected = updates.near_marked_bar("is_update", before=features.LOOKBACK, after=1)
     affected = checkpoint(
         features.with_features(series.withColumn("is_affected", is_affected))

@@ -9,21 +9,20 @@ from barloom.queries.forecasts import CALLS_SQL
 from barloom.queries.updates import MERGED_BARS_SQL, WINNERS_SQL
 from barloom.schemas import FEATURES
 from barloom.session import work_folder
-from barloom.sources.tables import read_star, read_table
-from barloom.streaming.cleaning import CleanBars
-from barloom.streaming.feeds import StreamJob, replay
-from barloom.streaming.forecasts import ModelAccuracy
-from barloom.streaming.prices import LatestClose, LiveFeatures, MonthlySummary, QualityAlerts
+from barloom.sources.tables import read_table
+from barloom.streaming.catalogue import STREAM_JOBS
+from barloom.streaming.feeds import replay
 
 
-def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    job.catch_up(replay(read_table(job.spark, data_dir, table), f"{job.folder}/feed"))
+def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job = STREAM_JOBS[name](spark, data_dir, work_folder(spark, name))
+    job.catch_up(replay(read_table(spark, data_dir, job.feed_table), f"{job.folder}/feed"))
     return job.table.read()
 
 
 def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw bars as they arrive, keeping a quarantine and failure counts beside them."""
-    return _backfill(CleanBars(spark, work_folder(spark, "clean-bars")), data_dir, "raw_bars")
+    return _backfill(spark, data_dir, "clean_bars")
 
 
 STREAM_CLEAN_BARS_SQL = KEPT_BARS_SQL
@@ -31,8 +30,7 @@ STREAM_CLEAN_BARS_SQL = KEPT_BARS_SQL
 
 def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each stock's latest close current from the update feed."""
-    job = LatestClose(read_table(spark, data_dir, "stocks"), work_folder(spark, "latest-close"))
-    return _backfill(job, data_dir, "price_updates")
+    return _backfill(spark, data_dir, "latest_close")
 
 
 STREAM_LATEST_CLOSE_SQL = f"""
@@ -44,8 +42,7 @@ QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each stock's monthly figures current from a feed with late and corrected bars."""
-    job = MonthlySummary(read_table(spark, data_dir, "stocks"), work_folder(spark, "monthly"))
-    return _backfill(job, data_dir, "price_updates")
+    return _backfill(spark, data_dir, "monthly")
 
 
 STREAM_MONTHLY_SUMMARY_SQL = f"""
@@ -58,8 +55,7 @@ FROM ({WINNERS_SQL}) JOIN stocks USING (stock_id) GROUP BY ALL
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the model features of bars as they arrive, continuing each stock's history."""
-    job = LiveFeatures(read_star(spark, data_dir), work_folder(spark, "live-features"))
-    return _backfill(job, data_dir, "price_updates")
+    return _backfill(spark, data_dir, "features")
 
 
 STREAM_FEATURES_SQL = f"""
@@ -76,8 +72,7 @@ FROM featured SEMI JOIN (FROM arrivals JOIN stocks USING (stock_id)) USING (tick
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep alerts on incoming bars with no volume, a move above 50% or a gap above five days."""
-    job = QualityAlerts(read_star(spark, data_dir), work_folder(spark, "alerts"))
-    return _backfill(job, data_dir, "price_updates")
+    return _backfill(spark, data_dir, "alerts")
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""
@@ -95,7 +90,7 @@ UNION ALL SELECT ticker, trade_date, 'date_gap_above_5_calendar_days', prev_date
 
 def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each model's weekly accuracy current as forecast outcomes arrive."""
-    return _backfill(ModelAccuracy(spark, work_folder(spark, "accuracy")), data_dir, "forecast_log")
+    return _backfill(spark, data_dir, "accuracy")
 
 
 STREAM_MODEL_ACCURACY_SQL = f"""

@@ -6,7 +6,7 @@ on what was written rather than computing it again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.errors import MissingInputError
@@ -44,12 +44,17 @@ def write_stage(frame: DataFrame, path: str) -> DataFrame:
     return read_stage(frame.sparkSession, path, frame.schema)
 
 
+def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader for CSV that we wrote ourselves. It fails on another header or a malformed line."""
+    reader = spark.read.format("csv").schema(schema).options(**CSV_FORMAT, multiLine=True)
+    # With a null marker of its own, the reader keeps a quoted empty text apart from a null.
+    return reader.options(nullValue="\0", enforceSchema=False, mode="FAILFAST")
+
+
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV output; fails unless it was written to the end."""
     _require_complete(spark, path)
-    # With a null marker of its own, the reader keeps a quoted empty text apart from a null.
-    reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue="\0")
-    return reader.csv(path, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST")
+    return csv_reader(spark, schema).load(path)
 
 
 def write_result(frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ class CleanBars(StreamJob):
     late with a lower `row_id` thus turns the stored one into a duplicate, and withdraws it.
     """
 
+    feed_table = "raw_bars"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

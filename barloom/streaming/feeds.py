@@ -29,10 +29,14 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A job that turns each batch of a feed into upserts on keyed tables below `folder`."""
+    """A job that turns each batch of a feed into upserts on keyed tables below `folder`.
 
-    output_mode = "update"
+    The feed has the schema of the input table `feed_table`, and `table` is the job's result.
+    """
+
+    feed_table: str
     table: KeyedTable
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

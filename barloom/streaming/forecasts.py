@@ -13,6 +13,8 @@ _COLUMNS = (
 class ModelAccuracy(StreamJob):
     """Keeps `table`, each model's confusion counts and accuracy per week."""
 
+    feed_table = "forecast_log"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("weekly_accuracy", _COLUMNS, ["model", "week_start"])

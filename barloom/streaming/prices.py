@@ -21,6 +21,8 @@ _BAR = ["ticker", "trade_date"]
 class LatestClose(StreamJob):
     """Keeps `table`, each stock's latest close. The state is one message per stock."""
 
+    feed_table = "price_updates"
+
     def __init__(self, stocks: DataFrame, folder: str):
         super().__init__(stocks.sparkSession, folder)
         self.tickers = stocks.select(*STOCK)
@@ -37,6 +39,8 @@ class LatestClose(StreamJob):
 class _DerivedFromWinners(StreamJob):
     """A job whose `table` depends on neighbouring bars, and which therefore stores all winners."""
 
+    feed_table = "price_updates"
+
     def __init__(self, stocks: DataFrame, folder: str, name: str, columns: str, keys: list[str]):
         super().__init__(stocks.sparkSession, folder)
         self.tickers = stocks.select(*STOCK)
@@ -92,7 +96,7 @@ class LiveFeatures(_DerivedFromWinners):
     def __init__(self, star: Star, folder: str):
         columns = ", ".join(["ticker string, trade_date date", *[f"{n} double" for n in FEATURES]])
         super().__init__(star.stocks, folder, "features", columns, _BAR)
-        self.history = star.daily_prices
+        self.history = checkpoint(updates.last_bars(star.daily_prices, features.LOOKBACK))
 
     def derive(self, winners: DataFrame) -> DataFrame:
         is_affected = updates.near_marked_bar("is_fresh", before=features.LOOKBACK)
@@ -115,7 +119,7 @@ class QualityAlerts(_DerivedFromWinners):
     def derive(self, winners: DataFrame) -> DataFrame:
         is_affected = F.col("is_update") & updates.near_marked_bar("is_fresh", before=1)
         return (
-            updates.with_failed_checks(updates.merged_series(self.history, winners))
+            updates.with_failed_checks(updates.merged_series(self.history, winners, lead_in=1))
             .withColumn("is_affected", is_affected)
             .where("is_affected")
             .withColumn("check_name", F.explode_outer("failed_checks"))

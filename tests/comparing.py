@@ -1,5 +1,7 @@
 """Comparing a Spark result with what DuckDB or pandas computes from the same rows."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,21 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of `frame`, or of some of its columns."""
     chosen = frame.select(*columns) if columns else frame
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def in_date_order(frame: DataFrame, column: str) -> list:
+    """One column of a single stock's rows."""
+    return [row[column] for row in frame.orderBy("trade_date").collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The ROC area by its definition, from every pair of a positive and a negative."""
+    margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
+    return (np.sign(margins).mean() + 1) / 2
