@@ -7,18 +7,27 @@ The indicators are never laid out as columns. A row has exactly one that is set,
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import EmptyInputError
+from barloom.functions.statistics import varies
 from barloom.operators.features import chronological_split, is_train
 from barloom.operators.ordering import number_rows
 from barloom.schemas import FEATURES, STOCK, TARGET
 from barloom.session import checkpoint
 
 
+def measure_columns(rows: DataFrame, columns: Sequence[str], *figures: Column) -> list[tuple]:
+    """Aggregates of `value`, which stands for each of `columns` in turn; none without rows.
+
+    One group per column keeps the aggregate narrow enough for Spark to compile.
+    """
+    cells = rows.select(*columns, F.posexplode(F.array(*columns)).alias("position", "value"))
+    return [row[1:] for row in sorted(cells.groupBy("position").agg(*figures).collect())]
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The means and population standard deviations of training rows; 1 for a constant column."""
@@ -31,12 +40,12 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """Measure `features` in one pass."""
-        figures = [F.array(*map(f, features)) for f in (F.avg, F.stddev_pop, F.min, F.max)]
-        row_count, means, deviations, lowest, highest = train.agg(F.count("*"), *figures).first()
         # Rounding can leave the deviation of a constant column slightly above zero.
-        is_constant = np.equal(lowest, highest)
-        means, scales = np.where(is_constant, lowest, means), np.where(is_constant, 1.0, deviations)
-        return cls(features, means.tolist(), scales.tolist(), row_count)
+        mean = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
+        scale = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
+        measured = measure_columns(train, features, mean, scale, F.count("*"))
+        means, scales, counts = zip(*(measured or [(None, 1.0, 0)] * len(features)), strict=True)
+        return cls(features, means, scales, counts[0])
 
     def standardize(self) -> list[Column]:
         """The z-score of each feature, named `z_<feature>`."""

@@ -114,11 +114,12 @@ def clean_bars(raw: DataFrame, companies: DataFrame) -> DataFrame:
 
 def judge_all_copies(typed: DataFrame) -> DataFrame:
     """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats."""
+    faulted = typed.withColumn("fault", value_fault())
+    grouped = with_group_figures(faulted, COPY_KEY, "row_id", min_size=2, lowest_id=F.min("row_id"))
     is_duplicate = F.col("row_id") > F.col("lowest_id")
-    grouped = with_group_figures(typed, COPY_KEY, "row_id", min_size=2, lowest_id=F.min("row_id"))
     return grouped.select(
         *typed.columns,
-        F.when(is_duplicate, DUPLICATE).otherwise(value_fault()).alias("reject_reason"),
+        F.when(is_duplicate, DUPLICATE).otherwise(F.col("fault")).alias("reject_reason"),
         F.when(is_duplicate, F.col("lowest_id")).alias("first_row_id"),
     )
 

@@ -29,7 +29,7 @@ from barloom.session import checkpoint
 _DAYS_PER_YEAR = 366
 # Hashes are made long enough for buckets of about this many stocks, if unrelated stocks
 # correlate this much through the market.
-_BUCKET_STOCKS = 64
+_BUCKET_STOCKS = 256
 _MARKET_CORRELATION = 0.3
 # Days that only one stock has widen a pair's angle; the bands allow for this much of its cosine.
 _OVERLAP_ALLOWANCE = 0.95
@@ -60,7 +60,6 @@ def _views(stocks: pa.RecordBatch) -> Iterator[np.ndarray]:
     owners, days, values = unpack(stocks)
     series = np.full((len(stocks), _DAYS_PER_YEAR), np.nan)
     series[owners, days % _DAYS_PER_YEAR] = values
-    series -= np.nanmedian(series, axis=1, keepdims=True)
     limit = _DAMPING * np.nanmedian(np.abs(series), axis=1, keepdims=True)
     limit[limit == 0] = np.inf
     for view in (series, np.clip(series, -limit, limit)):
