@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import nan_to_null
+from barloom.functions.text import empty_to_null
 
 _ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
@@ -18,8 +19,9 @@ _BEYOND_64_BITS = 1e19
 
 
 def _matching(name: str, pattern: str) -> Column:
-    """The text without outer white space if all of it matches `pattern`, otherwise empty."""
-    return F.regexp_extract(name, rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z", 1)
+    """The text without outer white space if all of it matches `pattern`, otherwise null."""
+    padded = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+    return empty_to_null(F.regexp_extract(name, padded, 1))
 
 
 def _decimal_text(name: str) -> Column:
@@ -29,7 +31,8 @@ def _decimal_text(name: str) -> Column:
     nearly every price the cost of the pattern.
     """
     text = F.col(name)
-    is_plain = F.substring(text, 1, 1).between("1", "9") & F.substring(text, -1, 1).between("0", "9")
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    is_plain = first.between("1", "9") & last.between("0", "9")
     return F.when(is_plain, text).otherwise(_matching(name, _DECIMAL))
 
 

@@ -14,6 +14,13 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def median(value: str) -> Column:
+    """The exact median of a small group, such as one stock. Sorting it beats Spark's `median`."""
+    ordered = F.sort_array(F.collect_list(F.col(value).cast("double")))
+    count = F.count(value)
+    return (F.get(ordered, F.floor((count - 1) / 2)) + F.get(ordered, F.floor(count / 2))) / 2
+
+
 def _spread_measure(value: str, needed: int, measure: Column) -> Column:
     """`measure`, but null below `needed` values and 0 if all of them are equal."""
     return F.when(F.count(value) >= needed, F.when(varies(value), measure).otherwise(0.0))

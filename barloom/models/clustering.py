@@ -1,5 +1,7 @@
 """Grouping stocks of similar mean return and volatility by k-means."""
 
+from collections.abc import Iterator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -23,20 +25,26 @@ def cluster_return_profiles(
     There are fewer than `clusters` only if there are fewer distinct profiles.
     """
     profiles = checkpoint(return_moments(returns).where(F.col("return_days") >= min_returns))
-    wanted = min(clusters, profiles.select(*_PROFILE).distinct().count())
-    if wanted < 2:
-        return profiles.select("ticker", *_PROFILE, F.lit(1).alias("cluster_no"))
+    distinct = profiles.select(*_PROFILE).distinct().count()
+    if distinct <= clusters:
+        attempts = [profiles.withColumn("prediction", F.concat_ws(" ", *_PROFILE))]
+    else:
+        attempts = _k_means_starts(profiles, clusters, seed)
+    for assigned in attempts:
+        firsts = assigned.groupBy("prediction").agg(F.min("ticker").alias("ticker")).collect()
+        if len(firsts) == min(clusters, distinct):
+            in_order = [row.prediction for row in sorted(firsts, key=lambda row: row.ticker)]
+            groups = F.lit(in_order).cast("array<string>")
+            number = F.array_position(groups, F.col("prediction").cast("string")).cast("int")
+            return assigned.select("ticker", *_PROFILE, number.alias("cluster_no"))
+    raise BarloomError(f"No k-means start ended with {clusters} non-empty clusters")
 
+
+def _k_means_starts(profiles: DataFrame, clusters: int, seed: int) -> Iterator[DataFrame]:
+    """Converged assignments from one seed after another, as a start can leave a cluster empty."""
     position = F.array(*Scaler.fit(profiles, _PROFILE).standardize())
     points = profiles.withColumn("features", array_to_vector(position))
     # One outlier can take all the draws of a seeding step, so there is a step for each centre.
-    k_means = KMeans(k=wanted, initSteps=wanted, maxIter=_MAX_ITERATIONS, tol=1e-3)
-    # A start can end with an empty cluster; another seed is then tried.
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-3)
     for attempt in range(_MAX_RESTARTS):
-        assigned = k_means.setSeed(seed + attempt).fit(points).transform(points)
-        firsts = assigned.groupBy("prediction").agg(F.min("ticker").alias("ticker")).collect()
-        if len(firsts) == wanted:
-            in_order = [row.prediction for row in sorted(firsts, key=lambda row: row.ticker)]
-            number = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
-            return assigned.select("ticker", *_PROFILE, number.alias("cluster_no"))
-    raise BarloomError(f"No k-means start ended with {wanted} non-empty clusters")
+        yield k_means.setSeed(seed + attempt).fit(points).transform(points)

@@ -3,7 +3,7 @@
 MLlib's trees hold a dense array of all inputs for every row, and gather the whole model in one
 process. With an indicator per ticker the first grows with the square of the data, and a deep
 forest outgrows its training rows. Here a row takes 25 bytes (`records`), Spark aggregates the
-tallies of large nodes (`levels`), and small nodes are shuffled to tasks that finish them (`forest`).
+tallies of large nodes (`levels`), and tasks finish the small nodes of a forest (`forest`).
 """
 
 from barloom.models.trees.forest import Forest, random_forest

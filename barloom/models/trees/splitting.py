@@ -5,11 +5,12 @@ the same again, and a node gets the same split whether its rows lie in one task
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from barloom.models.trees.records import BINS
 from barloom.schemas import FEATURES
@@ -32,9 +33,10 @@ _KINDS = len(_TALLIES_OF_KIND)
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(_MAX_WEIGHT)])
 
 Members = dict[int, np.ndarray]
+Values = TypeVar("Values", Column, np.ndarray)
 
 
-def gini_gain(weight, ups, left_weight, left_ups):
+def gini_gain(weight: Values, ups: Values, left_weight: Values, left_ups: Values) -> Values:
     """The fall in row-weighted Gini impurity from a split, for Spark columns or NumPy arrays."""
     right_weight = weight - left_weight
     contrast = left_ups / left_weight - (ups - left_ups) / right_weight
@@ -49,8 +51,16 @@ def _uniform(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
     return (mixed >> 11).astype(np.int64) / 2**53
 
 
+class Split(NamedTuple):
+    """Left go the rows up to `bin` of a feature, or the rows of an indicator's own stock."""
+
+    input: int
+    bin: int
+    gain: float
+
+
 class Candidates(NamedTuple):
-    """Possible splits. Left go the rows up to `bin` of a feature, or those of an indicator."""
+    """Possible splits in parallel arrays, with the tallies of the left part and the whole node."""
 
     node: np.ndarray
     input: np.ndarray
@@ -69,11 +79,15 @@ class Tree:
     seed: int | None = None
     input_count: int = 0
     tallies: dict[int, np.ndarray] = field(default_factory=dict)
-    splits: dict[int, tuple[int, int, float]] = field(default_factory=dict)
+    splits: dict[int, Split] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1:
-            raise ValueError(f"A tree needs a depth of 0 to {MAX_DEPTH} and at least 1 row per leaf")
+            raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, and min_leaf at least 1")
+
+    def size(self, node: int) -> int:
+        """The number of rows that reach the node, test rows included."""
+        return int(self.tallies[node][0])
 
     def may_split(self, node: int) -> bool:
         """Whether the node is shallow enough, large enough and has both labels."""
@@ -95,9 +109,9 @@ class Tree:
         best = ranking[leads & (gain[ranking] > 0)]
         return Candidates(*(column[valid[best]] for column in found)), gain[best]
 
-    def add_split(self, node: int, input_no: int, bin_no: int, gain: float, left: Iterable) -> None:
+    def add_split(self, node: int, split: Split, left: Sequence[float]) -> None:
         """Record a split and the tallies of both children."""
-        self.splits[node] = (input_no, bin_no, gain)
+        self.splits[node] = split
         self.tallies[2 * node] = np.asarray(left)
         self.tallies[2 * node + 1] = self.tallies[node] - left
 
@@ -110,8 +124,9 @@ class Sample:
         self.own_input = np.ascontiguousarray(records["own_input"])
         weight = records["is_train"].astype(np.int16)
         if tree.seed is not None:
-            draws = 1 + round(math.sqrt(tree.input_count))
-            self.salts = np.random.SeedSequence([tree.seed, tree.number]).generate_state(draws, "u8")
+            # One salt for the bootstrap, and one for each input that a node draws.
+            seeds = np.random.SeedSequence([tree.seed, tree.number])
+            self.salts = seeds.generate_state(1 + round(math.sqrt(tree.input_count)), np.uint64)
             chance = _uniform(records["row_key"], self.salts[:1])
             weight *= (chance >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int16)
         self.kind = 2 * weight + records["label"]
@@ -149,50 +164,60 @@ class Sample:
             scores[rows] = self.tree.score(node)
         return scores
 
-    def candidates(self, members: Members) -> tuple[Candidates, Candidates]:
-        """The splits of these nodes on the features and on the indicators offered to each."""
+    def candidates(self, members: Members) -> list[Candidates]:
+        """The splits of these nodes on the features, and on the indicators, offered to each."""
         nodes, groups = np.array(list(members)), list(members.values())
         whole = np.array([self.tree.tallies[node] for node in members])
         offered = self._offered_inputs(nodes)
+        found = (self._feature_splits(groups, offered), self._indicator_splits(groups, offered))
+        return [Candidates(nodes[group], *split, whole[group]) for group, *split in found]
 
+    def grow(self, root: int) -> Members:
+        """Grow the tree below a node whose rows are all in this sample; return the leaves."""
+        tree = self.tree
+        tree.tallies.setdefault(root, self.tally(self.rows))
+        leaves = {root: self.rows}
+        newest = [root]
+        while open_nodes := {node: leaves[node] for node in newest if tree.may_split(node)}:
+            columns = zip(*self.candidates(open_nodes), strict=True)
+            best, gains = tree.best_splits(Candidates(*map(np.concatenate, columns)))
+            splits, newest = map(Split, best.input, best.bin, gains), []
+            for node, split, left in zip(best.node.tolist(), splits, best.left, strict=True):
+                tree.add_split(node, split, left)
+                leaves |= self.children(node, leaves.pop(node))
+                newest += [2 * node, 2 * node + 1]
+        return leaves
+
+    def _feature_splits(self, groups: list[np.ndarray], offered: np.ndarray) -> list[np.ndarray]:
+        """The group, input, bin and left tallies for every bin of every offered feature."""
         is_first_draw = np.diff(offered, prepend=-1) > 0
-        place, draw = np.nonzero(is_first_draw & (offered < len(FEATURES)))
-        features = offered[place, draw]
-        counts = [
-            np.bincount(self.cells[feature].take(groups[at]), minlength=BINS * _KINDS)
-            for at, feature in zip(place.tolist(), features.tolist(), strict=True)
+        group, draw = np.nonzero(is_first_draw & (offered < len(FEATURES)))
+        features = offered[group, draw]
+        histograms = [
+            np.bincount(self.cells[feature].take(groups[position]), minlength=BINS * _KINDS)
+            for position, feature in zip(group.tolist(), features.tolist(), strict=True)
         ]
-        per_bin = np.reshape(counts, (-1, _KINDS)) @ _TALLIES_OF_KIND
+        per_bin = np.reshape(histograms, (-1, _KINDS)) @ _TALLIES_OF_KIND
         left = per_bin.reshape(-1, BINS, len(TALLIES)).cumsum(axis=1).reshape(per_bin.shape)
-        place, bins = place.repeat(BINS), np.tile(np.arange(BINS), len(features))
-        on_features = Candidates(nodes[place], features.repeat(BINS), bins, left, whole[place])
+        bins = np.tile(np.arange(BINS), len(features))
+        return [group.repeat(BINS), features.repeat(BINS), bins, left]
 
-        # A stock's rows are a run within each group, so only those of offered stocks are read.
+    def _indicator_splits(self, groups: list[np.ndarray], offered: np.ndarray) -> list[np.ndarray]:
+        """The same for every offered stock that can fill a leaf.
+
+        A stock's rows form one run within a group, so the rows of other stocks are never read.
+        """
         limits = self._first_rows(np.stack([offered, offered + 1], axis=1))
-        runs = np.array([rows.searchsorted(limit) for rows, limit in zip(groups, limits, strict=True)])
-        place, draw = np.nonzero(runs[:, 1] - runs[:, 0] >= self.tree.min_leaf)
-        starts, ends = runs[place, :, draw].T + np.cumsum([0, *map(len, groups)])[place]
-        run = np.repeat(np.arange(len(place)), ends - starts)
-        rows = np.concatenate(groups)[np.arange(len(run)) + (ends - np.cumsum(ends - starts))[run]]
-        counts = np.bincount(run * _KINDS + self.kind[rows], minlength=len(place) * _KINDS)
+        runs = np.array(list(map(np.ndarray.searchsorted, groups, limits)))
+        group, draw = np.nonzero(runs[:, 1] - runs[:, 0] >= self.tree.min_leaf)
+        group_starts = np.cumsum([0, *map(len, groups)])
+        starts, ends = runs[group, :, draw].T + group_starts[group]
+        run_no = np.repeat(np.arange(len(group)), ends - starts)
+        positions = np.arange(len(run_no)) + (ends - np.cumsum(ends - starts))[run_no]
+        kinds = self.kind[np.concatenate(groups)[positions]]
+        counts = np.bincount(run_no * _KINDS + kinds, minlength=len(group) * _KINDS)
         left = counts.reshape(-1, _KINDS) @ _TALLIES_OF_KIND
-        return on_features, Candidates(nodes[place], offered[place, draw], 0 * draw, left, whole[place])
-
-    def grow(self, root: int) -> Members:
-        """Grow the tree below a node whose rows are all in this sample; return the leaves."""
-        level, ends = {root: self.rows}, {}
-        self.tree.tallies.setdefault(root, self.tally(self.rows))
-        while level:
-            ends |= level
-            if not (open_nodes := {n: rows for n, rows in level.items() if self.tree.may_split(n)}):
-                break
-            found = Candidates(*map(np.concatenate, zip(*self.candidates(open_nodes), strict=True)))
-            best, gains = self.tree.best_splits(found)
-            level = {}
-            for node, *split in zip(best.node.tolist(), best.input, best.bin, gains, best.left):
-                self.tree.add_split(node, *split)
-                level |= self.children(node, ends.pop(node))
-        return ends
+        return [group, offered[group, draw], np.zeros_like(group), left]
 
     def _first_rows(self, inputs: np.ndarray) -> np.ndarray:
         return self.own_input.searchsorted(inputs.astype(self.own_input.dtype))
@@ -206,7 +231,7 @@ class Sample:
         return np.sort(drawn.astype(np.int64))
 
 
-def samples(records: np.ndarray, trees: Iterable[Tree]) -> Iterable[Sample]:
+def samples(records: np.ndarray, trees: Iterable[Tree]) -> Iterator[Sample]:
     """The records as each of the trees sees them, one at a time."""
     bins = np.ascontiguousarray(records["bins"].T)
     return (Sample(records, bins, tree) for tree in trees)

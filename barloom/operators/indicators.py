@@ -76,7 +76,7 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0)
 
 
 def classify_extreme_moves(bars: DataFrame) -> DataFrame:
-    """Moves of the close above 50%: a `split` if the adjusted close stays calm, else unexplained."""
+    """Moves of the close above 50%: the `cause` is a split if the adjusted close stays calm."""
     close, adjusted = F.col("close_price"), F.col("adjusted_close")
     moves = bars.select(
         "ticker",

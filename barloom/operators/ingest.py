@@ -1,6 +1,7 @@
 """Picking the requested bars out of a vendor's delivery. Nothing is cleaned here."""
 
 import datetime
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,14 @@ COLUMN_ALIASES = {"adj close": "adj_close"}
 
 VENDOR_COLUMNS = ("row_id", "symbol", "date", *RAW_VALUES)
 
+# How pandas stores a two-level header in Parquet, as in `('Close', 'ABC')`.
+_TWO_LEVEL_NAME = re.compile(r"^\('([^']*)', '.*'\)$")
+
 
 def normalize_columns(frame: DataFrame) -> DataFrame:
-    """Strip and lower-case the column names, and replace vendor spellings by ours."""
-    names = (name.strip(WHITE_SPACE).lower() for name in frame.columns)
+    """Reduce column names to their first level, strip and lower-case them, and apply aliases."""
+    first_levels = (_TWO_LEVEL_NAME.sub(r"\1", name) for name in frame.columns)
+    names = (name.strip(WHITE_SPACE).lower() for name in first_levels)
     return frame.toDF(*[COLUMN_ALIASES.get(name, name) for name in names])
 
 

@@ -93,7 +93,10 @@ def sector_growth_index(returns: DataFrame) -> DataFrame:
 
 
 def market_beta(returns: DataFrame) -> DataFrame:
-    """The least-squares line of each stock's returns on the mean return of all stocks."""
+    """The least-squares line of each stock's returns on the mean return of all stocks.
+
+    Reads `returns` twice.
+    """
     market = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
     pair = ("daily_return", "market_return")
     market_moves = varies("market_return")

@@ -1,8 +1,4 @@
-"""The standard reports on the star schema. As in SQL, halves round away from zero.
-
-Reports aggregate the fact by `stock_id` first and look up names afterwards, so only one row per
-group meets the dimension.
-"""
+"""The standard reports on the star schema. As in SQL, halves round away from zero."""
 
 from collections.abc import Callable
 
@@ -11,13 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import percent_move
 from barloom.operators.series import previous_bar
-from barloom.sources.tables import Star
-
-
-def _per_stock(star: Star, *figures: Column, by: tuple[Column, ...] = ()) -> DataFrame:
-    """`figures` for each stock with bars, or for each of its periods `by`, under its ticker."""
-    grouped = star.daily_prices.groupBy("stock_id", *by).agg(*figures)
-    return star.stocks.select("stock_id", "ticker").join(grouped, "stock_id").drop("stock_id")
+from barloom.operators.star import Star
 
 
 def _cents(price: Column | str) -> Column:
@@ -30,14 +20,12 @@ def _year_as_text(report: DataFrame) -> DataFrame:
 
 def row_counts(star: Star) -> DataFrame:
     """The number of bars of each stock that has any."""
-    counts = star.daily_prices.groupBy("stock_id").agg(F.count("*").alias("row_count"))
-    return counts.join(star.stocks, "stock_id").select("ticker", "company_name", "row_count")
+    return star.per_stock(F.count("*").alias("row_count"), names=["ticker", "company_name"])
 
 
 def latest_close(star: Star) -> DataFrame:
     """The close on each stock's own last date."""
-    return _per_stock(
-        star,
+    return star.per_stock(
         F.max("trade_date").alias("trade_date"),
         _cents(F.max_by("close_price", "trade_date")).alias("close_price"),
     )
@@ -45,8 +33,7 @@ def latest_close(star: Star) -> DataFrame:
 
 def stock_summary(star: Star) -> DataFrame:
     """Each stock's mean, lowest and highest close and its mean volume."""
-    return _per_stock(
-        star,
+    return star.per_stock(
         _cents(F.avg("close_price")).alias("avg_close_price"),
         _cents(F.min("close_price")).alias("min_close_price"),
         _cents(F.max("close_price")).alias("max_close_price"),
@@ -57,14 +44,13 @@ def stock_summary(star: Star) -> DataFrame:
 def yearly_close(star: Star) -> DataFrame:
     """Each stock's mean close per calendar year, partial years included."""
     mean_close = _cents(F.avg("close_price")).alias("avg_close_price")
-    return _year_as_text(_per_stock(star, mean_close, by=(F.year("trade_date").alias("year"),)))
+    return _year_as_text(star.per_stock(mean_close, by=[F.year("trade_date").alias("year")]))
 
 
 def price_range(star: Star) -> DataFrame:
     """Each stock's lowest and highest close, and their difference before rounding."""
     lowest, highest = F.min("close_price"), F.max("close_price")
-    return _per_stock(
-        star,
+    return star.per_stock(
         _cents(lowest).alias("min_close"),
         _cents(highest).alias("max_close"),
         _cents(highest - lowest).alias("price_range"),
@@ -73,8 +59,7 @@ def price_range(star: Star) -> DataFrame:
 
 def date_coverage(star: Star) -> DataFrame:
     """Each stock's first and last date and its trading days, of which each has one bar."""
-    return _per_stock(
-        star,
+    return star.per_stock(
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.count("*").alias("trading_days"),
@@ -119,8 +104,7 @@ def top_losses(star: Star, count: int = 10) -> DataFrame:
 
 def quarterly_close(star: Star) -> DataFrame:
     """Each stock's trading days, mean close and mean volume per calendar quarter."""
-    quarters = _per_stock(
-        star,
+    quarters = star.per_stock(
         F.count("*").alias("trading_days"),
         _cents(F.avg("close_price")).alias("avg_close_price"),
         F.round(F.avg("volume")).alias("avg_volume"),
@@ -131,25 +115,22 @@ def quarterly_close(star: Star) -> DataFrame:
 
 def sector_summary(star: Star) -> DataFrame:
     """Each sector's stocks, bars, price level and volume. Means weigh every bar equally."""
-    per_stock = star.daily_prices.groupBy("stock_id").agg(
+    per_stock = star.per_stock(
         F.count("*").alias("bars"),
         F.sum("close_price").alias("close_sum"),
         F.sum(F.col("volume").cast("double")).alias("volume_sum"),
         F.min("close_price").alias("lowest"),
         F.max("close_price").alias("highest"),
+        names=["sector"],
     )
     bars = F.sum("bars")
-    return (
-        per_stock.join(star.stocks, "stock_id")
-        .groupBy("sector")
-        .agg(
-            F.count("*").alias("stock_count"),
-            bars.alias("total_trading_days"),
-            _cents(F.sum("close_sum") / bars).alias("avg_close_price"),
-            F.round(F.sum("volume_sum") / bars).alias("avg_daily_volume"),
-            _cents(F.min("lowest")).alias("sector_min_price"),
-            _cents(F.max("highest")).alias("sector_max_price"),
-        )
+    return per_stock.groupBy("sector").agg(
+        F.count("*").alias("stock_count"),
+        bars.alias("total_trading_days"),
+        _cents(F.sum("close_sum") / bars).alias("avg_close_price"),
+        F.round(F.sum("volume_sum") / bars).alias("avg_daily_volume"),
+        _cents(F.min("lowest")).alias("sector_min_price"),
+        _cents(F.max("highest")).alias("sector_max_price"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -42,10 +42,14 @@ def rolling_volume(bars: DataFrame, length: int = 30) -> DataFrame:
     return bars.select("ticker", "trade_date", "volume", mean)
 
 
+def adjusted_return() -> Column:
+    """The percent change of the adjusted close since the previous bar."""
+    return relative_change("adjusted_close", previous("adjusted_close")) * 100
+
+
 def adjusted_returns(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`daily_return`, the percent change of the adjusted close, from each stock's second bar on."""
-    change = relative_change("adjusted_close", previous("adjusted_close")) * 100
-    returns = bars.select(*STOCK, *keep, "trade_date", change.alias("daily_return"))
+    """The `adjusted_return` as `daily_return`, from each stock's second bar on."""
+    returns = bars.select(*STOCK, *keep, "trade_date", adjusted_return().alias("daily_return"))
     return returns.where(F.isnotnull("daily_return"))
 
 

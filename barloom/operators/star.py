@@ -1,6 +1,9 @@
-"""Building the star schema, a stock dimension and a daily price fact, from cleaned bars."""
+"""The star schema, a stock dimension and a daily price fact, and building it from cleaned bars."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.cleaning import dedupe_bars
@@ -9,6 +12,31 @@ from barloom.operators.ordering import running_totals
 from barloom.schemas import FACT_VALUES, RAW_VALUES, STOCKS
 
 
+class Star(NamedTuple):
+    """The stock dimension and the daily price fact.
+
+    The dimension grows with the data, so it never gets a broadcast hint: Spark broadcasts it while
+    it is small, and otherwise shuffles on `stock_id`, which per-stock steps then reuse.
+    """
+
+    stocks: DataFrame
+    daily_prices: DataFrame
+
+    def bars(self) -> DataFrame:
+        """Every bar with the ticker, company name and sector of its stock."""
+        return self.daily_prices.join(self.stocks, "stock_id")
+
+    def per_stock(
+        self, *figures: Column, by: Sequence[Column] = (), names: Sequence[str] = ("ticker",)
+    ) -> DataFrame:
+        """`figures` for each stock with bars, or for each of its periods `by`, under its `names`.
+
+        The fact is aggregated first, so only one row per group meets the dimension.
+        """
+        grouped = self.daily_prices.groupBy("stock_id", *by).agg(*figures)
+        return grouped.join(self.stocks, "stock_id").select(*names, *grouped.columns[1:])
+
+
 def loadable_bars(cleaned: DataFrame) -> DataFrame:
     """One bar per ticker and date: where several files hold it, the one that arrived first."""
     return dedupe_bars(cleaned, key=("ticker", "date"))

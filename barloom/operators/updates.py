@@ -98,7 +98,8 @@ def last_bars(bars: DataFrame, count: int) -> DataFrame:
 def _stack(history: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored bars and winners in one table, told apart by `is_update`."""
     stored = history.select(*FACT_KEY, *FACT_VALUES, F.lit(False).alias("is_update"))
-    return winners.withColumn("is_update", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    marked = winners.withColumn("is_update", F.lit(True))
+    return marked.unionByName(stored, allowMissingColumns=True)
 
 
 def merged_series(stored: DataFrame, winners: DataFrame, lead_in: int) -> DataFrame:

@@ -11,10 +11,10 @@ from barloom.errors import EmptyInputError
 from barloom.functions.statistics import total
 from barloom.operators import distributions, profiles, reports, series
 from barloom.operators.correlation import return_correlation
+from barloom.operators.star import Star
 from barloom.plans.layout import Layout
 from barloom.session import checkpoint, run_together
 from barloom.sources.outputs import write_result, write_stage
-from barloom.sources.tables import Star
 
 # Beyond this many stocks their tickers no longer fit in one text value of the key findings; the
 # per-stock summary lists them in any case.
@@ -87,7 +87,7 @@ def control_totals(
 
 
 def export_chart_tables(star: Star, companies: DataFrame, out: Layout) -> dict[str, DataFrame]:
-    """Store and return the eleven chart tables. The curves and boxes drawn on them are stored too."""
+    """Store and return the eleven chart tables; also store the curves and boxes drawn on them."""
     bars = star.bars()
     returns = checkpoint(series.adjusted_returns(bars))
     monthly = series.monthly_returns(returns)

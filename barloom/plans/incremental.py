@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from barloom.operators import constraints, features, updates
 from barloom.operators.ordering import number_rows
+from barloom.operators.star import Star
 from barloom.plans.layout import Layout
 from barloom.schemas import DAILY_PRICES, FACT_KEY, FEATURED_BARS
 from barloom.session import checkpoint, run_together
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import write_stage
-from barloom.sources.tables import Star
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:

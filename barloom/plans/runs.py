@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from barloom.errors import StageError
 from barloom.operators.ingest import DEFAULT_START
+from barloom.operators.star import Star
 from barloom.plans import exports, learning, preparation
 from barloom.plans.layout import Layout
 from barloom.session import small_table
 from barloom.sources import files
 from barloom.sources.landing import read_landed_bars
-from barloom.sources.tables import Star, read_star, read_table, read_vendor_bars
+from barloom.sources.tables import read_star, read_table, read_vendor_bars
 
 log = logging.getLogger(__name__)
 

@@ -82,7 +82,8 @@ SELECT * EXCLUDE (row_id) FROM ({CLEAN_BARS_SQL})
 def rejected_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every raw bar that cleaning drops, and list each with the first rule it fails."""
     out = output_layout(spark, out_dir, "quarantine")
-    return preparation.quarantine_rejected_bars(read_table(spark, data_dir, "raw_bars"), out).select(
+    raw = read_table(spark, data_dir, "raw_bars")
+    return preparation.quarantine_rejected_bars(raw, out).select(
         "row_id",
         "source_file",
         F.col("ticker").alias("raw_ticker"),

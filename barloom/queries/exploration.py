@@ -154,7 +154,8 @@ WITH ranges AS (
     FROM ({RETURNS_SQL}) GROUP BY ticker
 ), bins AS (
     SELECT ticker, low, span / 80 AS width, unnest(range(1, 81))::INT AS bin_no,
-           [if(margin > 0, 41, least(floor((r - low) / span * 80) + 1, 80)) FOR r IN returns] AS hits
+           [if(margin > 0, 41, least(floor((r - low) / span * 80) + 1, 80))
+            FOR r IN returns] AS hits
     FROM ranges
 )
 SELECT ticker, bin_no, low + (bin_no - 1) * width AS bin_low, low + bin_no * width AS bin_high,
@@ -189,7 +190,9 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.approx_return_quantiles(read_returns(spark, data_dir, keep=["sector"]))
 
 
-def export_chart_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_chart_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the tables behind the exploratory charts, and return a control total of each."""
     out = output_layout(spark, out_dir, "charts")
     companies = read_table(spark, data_dir, "companies")

@@ -161,7 +161,7 @@ FROM ({RETURNS_SQL}) GROUP BY sector, trade_date
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each stock moves with the mean return of all stocks."""
-    return market.market_beta(read_returns(spark, data_dir))
+    return market.market_beta(checkpoint(read_returns(spark, data_dir)))
 
 
 MARKET_BETA_SQL = f"""

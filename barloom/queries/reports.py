@@ -17,7 +17,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.row_counts(read_star(spark, data_dir))
 
 
-ROW_COUNTS_SQL = f"SELECT ticker, company_name, count(*) AS row_count FROM ({BARS_SQL}) GROUP BY ALL"
+ROW_COUNTS_SQL = f"""
+SELECT ticker, company_name, count(*) AS row_count FROM ({BARS_SQL}) GROUP BY ALL
+"""
 
 
 def latest_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ FROM (SELECT unnest({list(_VIOLATIONS_SQL)}) AS constraint_name, count(*) AS row
 
 def rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the update feed that may not be merged, each with the reason."""
-    rejected = updates.rejected_updates(_feed(spark, data_dir), read_table(spark, data_dir, "stocks"))
+    stocks = read_table(spark, data_dir, "stocks")
+    rejected = updates.rejected_updates(_feed(spark, data_dir), stocks)
     return rejected.select("update_id", *FACT_KEY, "reject_reason")
 
 
@@ -96,7 +97,9 @@ WHERE old_value <> new_value
 """
 
 
-def upsert_daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_daily_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the update feed into a copy of the price table; return it with each bar's `change`."""
     out = output_layout(spark, out_dir, "upsert")
     stocks, stored = read_star(spark, data_dir)
@@ -113,7 +116,8 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None
 
 UPSERT_DAILY_PRICES_SQL = f"""
 SELECT coalesce(price_id, coalesce(max(price_id) OVER (), 0)
-                + row_number() OVER (PARTITION BY price_id ORDER BY stock_id, trade_date)) AS price_id,
+                + row_number() OVER (PARTITION BY price_id ORDER BY stock_id, trade_date))
+           AS price_id,
        merged.* EXCLUDE (is_winner),
        CASE WHEN kept.price_id IS NULL THEN 'inserted'
             WHEN {" OR ".join(f"merged.{name} <> kept.{name}" for name in FACT_VALUES)}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from barloom.errors import IntegrityError
+from barloom.session import small_table
 from barloom.sources import files
 
 # After this many folders of changes the next upsert writes the whole table, to keep reads short.
@@ -78,15 +79,15 @@ class KeyedTable:
     def _combine(self, versions: Sequence[_Version]) -> DataFrame:
         """A whole version with the sets of changes after it; the latest counts for each key."""
         if not versions:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*columns).where(F.lit(False))
+            return small_table(self.spark, [], self.schema)
         stored = self._scan(versions[:1]).select(*self.schema.names)
         if len(versions) == 1:
             return stored
         changes = self._scan(versions[1:])
         if len(versions) > 2:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_removed", F.col("_removed") | (F.col("_version") < newest))
+            is_superseded = F.col("_version") < newest
+            changes = changes.withColumn("_removed", F.col("_removed") | is_superseded)
         return self._overlay(stored, changes)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,29 +1,13 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
 from barloom.errors import MissingInputError
+from barloom.operators.star import Star
 from barloom.sources import files
 
 
-class Star(NamedTuple):
-    """The stock dimension and the daily price fact."""
-
-    stocks: DataFrame
-    daily_prices: DataFrame
-
-    def bars(self) -> DataFrame:
-        """Every bar with the ticker, company name and sector of its stock.
-
-        The dimension grows with the data, so there is no broadcast hint: Spark broadcasts it
-        while it is small, and otherwise shuffles on `stock_id`, which per-stock windows reuse.
-        """
-        return self.daily_prices.join(self.stocks, "stock_id")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where the table of that name lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -54,3 +38,16 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars joined to their stocks."""
     return read_star(spark, data_dir).bars()
+
+
+def save_bucketed(star: Star, prefix: str, buckets: int) -> Star:
+    """Copy the star into the new catalog tables `<prefix>_stocks` and `<prefix>_daily_prices`.
+
+    Both are bucketed by stock, so that joining them, per-stock windows and per-stock aggregates
+    need no shuffle at all. That repays the copy for a star that many jobs read.
+    """
+    spark = star.stocks.sparkSession
+    for name, table in star._asdict().items():
+        writer = table.repartition(buckets, "stock_id").write.format("parquet")
+        writer.bucketBy(buckets, "stock_id").sortBy("stock_id").saveAsTable(f"{prefix}_{name}")
+    return Star(*(spark.table(f"{prefix}_{name}") for name in Star._fields))

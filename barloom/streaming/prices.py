@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import features, updates
+from barloom.operators.star import Star
 from barloom.schemas import FACT_KEY, FEATURES, PRICE_UPDATES, STOCK
 from barloom.session import checkpoint, run_together
-from barloom.sources.tables import Star
 from barloom.streaming.feeds import StreamJob
 
 _BAR = ["ticker", "trade_date"]
@@ -26,7 +26,9 @@ class LatestClose(StreamJob):
     def __init__(self, stocks: DataFrame, folder: str):
         super().__init__(stocks.sparkSession, folder)
         self.tickers = stocks.select(*STOCK)
-        columns = "ticker string, trade_date date, close_price double, volume bigint, update_id bigint"
+        columns = (
+            "ticker string, trade_date date, close_price double, volume bigint, update_id bigint"
+        )
         self.table = self._table("latest_close", columns, ["ticker"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:

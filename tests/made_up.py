@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom import schemas
-from barloom.sources.tables import Star
+from barloom.operators.star import Star
 
-VENDOR_BARS = StructType().add("row_id", LongType()).add("symbol", StringType())
-VENDOR_BARS = StructType([*VENDOR_BARS, *schemas.LANDED_BARS[:-1]])
+VENDOR_BARS = StructType(
+    [schemas.RAW_BARS["row_id"], StructField("symbol", StringType()), *schemas.LANDED_BARS[:-1]]
+)
 SCHEMAS = {**schemas.TABLES, "vendor_bars": VENDOR_BARS}
 
 HEADER = "date,open,high,low,close,adj_close,volume,ticker"
@@ -124,7 +125,8 @@ def _awkward_star(random: np.random.Generator) -> dict[str, list[tuple]]:
             volume = odd_volumes.get(n % 97, int(random.integers(10**5, 10**6)))
             if close is not None:
                 adjusted = close / 3 if ticker == "SPLIT" and n < 60 else close
-                bars.append((10**12 + 3 * len(bars), stock_id, day(n), *values(close, volume, adjusted)))
+                price_id = 10**12 + 3 * len(bars)
+                bars.append((price_id, stock_id, day(n), *values(close, volume, adjusted)))
     return {"stocks": stocks, "daily_prices": bars}
 
 
@@ -172,7 +174,7 @@ def _awkward_raw_files() -> list[tuple]:
 def _awkward_vendor_bars(random: np.random.Generator) -> list[tuple]:
     bars = [
         (symbol, day(n - 5), *values(close, int(random.integers(1, 10**6))))
-        for symbol in ("AAA", "B/B.Ü", 'C,"C', "aaa", "UNASKED")
+        for symbol in ("AAA", "B/B.Ü", 'C,"C', "L" * 300, "aaa", "UNASKED")
         for n, close in enumerate(compound(random.normal(0, 0.02, 80)))
     ]
     bars += [
@@ -225,7 +227,8 @@ def _awkward_forecasts(random: np.random.Generator) -> list[tuple]:
         ][forecast_id % 5]
         prediction = None if forecast_id % 31 == 0 else int(noise > 0.5)
         stock_id = LARGE_ID - 7 * int(random.integers(-2, 8))
-        rows.append((forecast_id, model, stock_id, day(230 + forecast_id % 61), label, prediction, score))
+        date = day(230 + forecast_id % 61)
+        rows.append((forecast_id, model, stock_id, date, label, prediction, score))
     return rows
 
 
@@ -233,6 +236,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     """All nine input tables, small but with every kind of odd row, in no particular order."""
     random = np.random.default_rng(7)
     star_tables = _awkward_star(random)
+    requests = ["AAA", " aaa\xa0", "b/b.ü", 'c,"c', "l" * 300, "ABSENT", "", "\t", None]
     tables = {
         **star_tables,
         "raw_bars": _awkward_raw_bars(random),
@@ -240,7 +244,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "vendor_bars": _awkward_vendor_bars(random),
         "price_updates": _awkward_updates(random, star_tables),
         "forecast_log": _awkward_forecasts(random),
-        "watchlist": [(t,) for t in ("AAA", " aaa\xa0", "b/b.ü", 'c,"c', "ABSENT", "", "\t", None)],
+        "watchlist": list(zip(requests)),
         "companies": [
             ("AAA", 'Alpha, "the first"', 'Ships, "Ports"', "Alpha"),
             ("BBB", None, None, None),

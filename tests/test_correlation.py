@@ -69,7 +69,8 @@ def test_hashing_finds_nearly_all_close_pairs_and_only_those(spark):
     # A third of the pairs have an outlier on a day that the partner lacks.
     matrix[:50, 7], matrix[150:200, 7] = random.choice([-300, 300], 50), np.nan
     exact = pd.DataFrame(matrix.T).corr(min_periods=200).to_numpy()
-    expected = {(f"T{a:03d}", f"T{b:03d}"): exact[a, b] for a, b in np.argwhere(exact >= 0.9) if a < b}
+    close_pairs = np.argwhere(np.triu(exact, 1) >= 0.9)
+    expected = {(f"T{a:03d}", f"T{b:03d}"): exact[a, b] for a, b in close_pairs}
     planted = expected.keys() & {(f"T{n:03d}", f"T{n + 150:03d}") for n in range(150)}
 
     rows = correlation.approx_correlated_pairs(returns_of(spark, matrix), block_stocks=16).collect()

@@ -4,8 +4,9 @@ import pytest
 
 from barloom.errors import IntegrityError
 from barloom.operators import constraints, features, updates
+from barloom.operators.star import Star
 from barloom.plans import incremental
-from barloom.sources.tables import Star, read_star, read_table
+from barloom.sources.tables import read_star, read_table
 from tests.comparing import assert_same_rows, tuples
 from tests.made_up import day, star, table, update
 
@@ -50,7 +51,8 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, prices, out
 
     prices.initialize(stored.daily_prices)
     incremental.upsert_daily_prices(prices, feed, stored.stocks, out)
-    assert_same_rows(featured.read(), features.build_features(Star(stored.stocks, prices.read()).bars()))
+    rebuilt = features.build_features(Star(stored.stocks, prices.read()).bars())
+    assert_same_rows(featured.read(), rebuilt)
 
 
 def test_a_row_that_loses_a_feature_is_deleted(spark, out):

@@ -23,7 +23,8 @@ def test_running_totals_carry_across_ranges(rows):
     order = [F.col("group"), F.desc("id")]
     expected = rows.toPandas().sort_values(["group", "id"], ascending=[True, False])
     expected = expected.assign(position=range(1, 3001), total=expected.value.cumsum())
-    assert_same_rows(ordering.running_totals(rows, order, position=F.lit(1), total="value"), expected)
+    found = ordering.running_totals(rows, order, position=F.lit(1), total="value")
+    assert_same_rows(found, expected)
 
 
 def test_numbering_no_rows_gives_none(rows):

@@ -64,7 +64,8 @@ def test_mllib_classifiers_can_join_the_comparison(awkward_rows):
         "with_probability": comparison.mllib_classifier(LogisticRegression(maxIter=10)),
         "with_margin": comparison.mllib_classifier(LinearSVC(maxIter=10)),
     }
-    found = dict(list(comparison.score_models(awkward_rows, challengers).toPandas().groupby("model")))
+    predictions = comparison.score_models(awkward_rows, challengers).toPandas()
+    found = dict(list(predictions.groupby("model")))
     assert found.keys() == {comparison.BASELINE, *challengers}
     assert set(map(len, found.values())) == {awkward_rows.where(~is_train()).count()}
     assert all(pairwise_auc(found[name].label, found[name].score) > 0.6 for name in challengers)

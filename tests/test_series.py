@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import distributions, features, indicators, market, profiles, reports, series
 from barloom.schemas import FEATURES, TARGET
-from barloom.sources.tables import read_bars, read_star
+from barloom.sources.tables import read_bars, read_star, save_bucketed
 from tests.comparing import assert_same_rows, in_date_order, plan_of, tuples
 from tests.made_up import compound, day, star
 
@@ -65,6 +65,19 @@ def test_features_and_split_shuffle_each_table_once(
     assert plan_of(split).count("Exchange hashpartitioning") == shuffles
 
 
+def test_a_bucketed_star_needs_no_shuffle(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain = read_star(spark, awkward_dir)
+    featured = features.build_features(save_bucketed(plain, "bucketed", 4).bars())
+    assert "Exchange" not in plan_of(featured)
+    assert_same_rows(featured, features.build_features(plain.bars()))
+
+
+def test_movers_are_cut_to_ten_before_the_shuffle_by_date(spark, awkward_dir):
+    plan = plan_of(market.daily_top_movers(read_bars(spark, awkward_dir)))
+    assert "row_number(), 10, Partial" in plan
+
+
 def test_a_report_reads_only_its_columns(spark, awkward_dir):
     plan = plan_of(reports.price_range(read_star(spark, awkward_dir)))
     assert "struct<stock_id:bigint,close_price:double>" in plan

@@ -44,7 +44,7 @@ def test_a_flood_of_copies_is_split_over_tasks(rows):
 
 
 def test_the_curve_of_a_dominant_model_is_split_over_tasks(rows):
-    log = rows.select(F.lit("m").alias("model"), (rows.id % 2).alias("label"), rows.id.alias("score"))
+    log = rows.selectExpr("'m' AS model", "id % 2 AS label", "id AS score")
     sizes = rows_per_task(evaluation.roc_curve(log))
     assert sizes.sum() == ROWS + 1
     assert sizes.max() < sizes.sum() / 3

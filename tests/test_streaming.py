@@ -1,4 +1,4 @@
-"""Streaming jobs under late rows, crashes and restarts. The faulty bars are made up for the tests."""
+"""Streaming jobs under late rows and crashes. The faulty bars are made up for the tests."""
 
 from pathlib import Path
 from unittest.mock import patch
