@@ -12,6 +12,7 @@ from barloom.functions.numeric import percent_move
 from barloom.functions.statistics import pearson, varies
 from barloom.functions.windows import following, previous
 from barloom.operators.ordering import number_rows
+from barloom.operators.star import Star
 from barloom.schemas import STOCK
 from barloom.session import small_table
 
@@ -24,11 +25,12 @@ def market_calendar(dated: DataFrame) -> DataFrame:
     return F.broadcast(small_table(dated.sparkSession, rows, schema))
 
 
-def missing_trading_days(bars: DataFrame) -> DataFrame:
+def missing_trading_days(star: Star) -> DataFrame:
     """The runs of market days between two bars of a stock on which it has none."""
-    calendar = market_calendar(bars)
+    calendar = market_calendar(star.daily_prices)
     gaps = (
-        bars.join(calendar, "trade_date")
+        star.bars()
+        .join(calendar, "trade_date")
         .select(
             "ticker",
             (previous("day_no") + 1).alias("first_no"),

@@ -14,7 +14,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from barloom.functions.numeric import relative_change
 from barloom.functions.windows import in_date_order, previous, trailing
 from barloom.schemas import STOCK
-from barloom.session import shuffle_width
 
 
 def previous_bar(bars: DataFrame) -> DataFrame:
@@ -81,5 +80,4 @@ def map_series(
 
     needed = bars.select(*dict.fromkeys(["stock_id", "trade_date", *keep, *reads]))
     fields = [*needed.select(*keep).schema, *[StructField(name, DoubleType()) for name in adds]]
-    spread = needed.repartition(shuffle_width(bars.sparkSession), "stock_id")
-    return spread.groupBy("stock_id").applyInArrow(one_stock, StructType(fields))
+    return needed.groupBy("stock_id").applyInArrow(one_stock, StructType(fields))

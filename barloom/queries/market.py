@@ -6,7 +6,7 @@ from barloom.models import clustering
 from barloom.operators import indicators, market
 from barloom.queries.common import BARS_SQL, RETURNS_SQL, SERIES_WINDOW_SQL, read_returns
 from barloom.session import checkpoint
-from barloom.sources.tables import read_bars
+from barloom.sources.tables import read_bars, read_star
 
 _NUMBERED_SQL = f"""
 SELECT ticker, trade_date, close_price, row_number() OVER series AS bar_no,
@@ -116,7 +116,7 @@ FROM ({_PAIRED_SQL}) WHERE close_move_pct <> 0 QUALIFY mover_rank <= 10
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of market days on which a listed stock has no bar, to request them again."""
-    return market.missing_trading_days(read_bars(spark, data_dir))
+    return market.missing_trading_days(read_star(spark, data_dir))
 
 
 MISSING_TRADING_DAYS_SQL = f"""

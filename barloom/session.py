@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,12 +41,19 @@ def build_session(
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the duration of a `with` block."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barloom-"))
     return context.getCheckpointDir()
@@ -76,10 +84,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for a step that computes much on few bytes.
 
-    Adaptive execution sizes partitions by bytes and would give such a step too few tasks.
+    Adaptive execution sizes partitions by bytes and would give such a step too few tasks, while
+    Spark's default of 200 is far too many for a single machine.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def small_table(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom import schemas
 from barloom.errors import MissingInputError
 from barloom.operators.star import Star
+from barloom.session import shuffle_width
 from barloom.sources import files
 
 
@@ -36,8 +37,12 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars joined to their stocks."""
-    return read_star(spark, data_dir).bars()
+    """The stored bars joined to their stocks, partitioned for per-stock work.
+
+    The one shuffle comes before the join, so it serves that too and carries no names.
+    """
+    stocks, daily_prices = read_star(spark, data_dir)
+    return Star(stocks, daily_prices.repartition(shuffle_width(spark), "stock_id")).bars()
 
 
 def save_bucketed(star: Star, prefix: str, buckets: int) -> Star:

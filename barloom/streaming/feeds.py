@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barloom.session import shuffle_width
+from barloom.session import SHUFFLE_PARTITIONS, session_setting, shuffle_width
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import write_stage
 
@@ -53,14 +53,16 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `feed` at an interval such as "1 minute", or else until it has no more rows."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        # The first start fixes the number of state partitions for the life of the checkpoint.
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, str(shuffle_width(self.spark))):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that `feed` holds now, and return when it is stored."""
