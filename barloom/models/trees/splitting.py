@@ -101,9 +101,10 @@ class Tree:
 
     def best_splits(self, found: Candidates) -> tuple[Candidates, np.ndarray]:
         """Each node's valid candidate with the highest gain, the first of equals, and that gain."""
-        rows = found.left[:, 1]
-        valid = np.flatnonzero(np.minimum(rows, found.whole[:, 1] - rows) >= self.min_leaf)
-        gain = gini_gain(*found.whole[valid, 2:].T, *found.left[valid, 2:].T)
+        _, rows, weight, ups = found.whole.T
+        _, left_rows, left_weight, left_ups = found.left.T
+        valid = np.flatnonzero(np.minimum(left_rows, rows - left_rows) >= self.min_leaf)
+        gain = gini_gain(weight[valid], ups[valid], left_weight[valid], left_ups[valid])
         ranking = np.lexsort((-gain, found.node[valid]))
         leads = np.diff(found.node[valid[ranking]], prepend=0) > 0
         best = ranking[leads & (gain[ranking] > 0)]
@@ -130,7 +131,9 @@ class Sample:
             chance = _uniform(records["row_key"], self.salts[:1])
             weight *= (chance >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int16)
         self.kind = 2 * weight + records["label"]
+        # Per feature, the cell of each row in a histogram over bins and kinds.
         self.cells = bins * np.int16(_KINDS) + self.kind
+        # Training rows that the tree did not draw play no part.
         self.rows = np.flatnonzero((weight > 0) | ~records["is_train"])
 
     def tally(self, rows: np.ndarray) -> np.ndarray:

@@ -55,14 +55,14 @@ def flag_zero_volume(volume: Column) -> Column:
     return volume == 0
 
 
-def flag_extreme_returns(move_pct: Column) -> Column:
-    """Whether a move is strictly above 50% in either direction; false without a move."""
-    return F.coalesce(F.abs(move_pct) > MAX_MOVE_PCT, F.lit(False))
+def flag_extreme_returns(move_pct: Column, limit: float = MAX_MOVE_PCT) -> Column:
+    """Whether a move is strictly above `limit` in either direction; false without a move."""
+    return F.coalesce(F.abs(move_pct) > limit, F.lit(False))
 
 
-def flag_date_gaps(gap_days: Column) -> Column:
-    """Whether the previous bar is more than five days old; false without one."""
-    return F.coalesce(gap_days > MAX_GAP_DAYS, F.lit(False))
+def flag_date_gaps(gap_days: Column, limit: int = MAX_GAP_DAYS) -> Column:
+    """Whether the previous bar is more than `limit` days old; false without one."""
+    return F.coalesce(gap_days > limit, F.lit(False))
 
 
 def _audit_rows(counts: dict[str, tuple[Column, Column]]) -> Column:

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a stored table replayed in batches. Each returns its final table."""
+"""The streaming jobs, run over a stored table that is replayed in batches.
+
+Each returns its final table. Called again with the same `out_dir`, it resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +17,25 @@ from barloom.streaming.catalogue import STREAM_JOBS
 from barloom.streaming.feeds import replay
 
 
-def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    job = STREAM_JOBS[name](spark, data_dir, work_folder(spark, name))
+def _backfill(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    job = STREAM_JOBS[name](spark, data_dir, out_dir or work_folder(spark, name))
     job.catch_up(replay(read_table(spark, data_dir, job.feed_table), f"{job.folder}/feed"))
     return job.table.read()
 
 
-def stream_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean raw bars as they arrive, keeping a quarantine and failure counts beside them."""
-    return _backfill(spark, data_dir, "clean_bars")
+    return _backfill(spark, data_dir, out_dir, "clean_bars")
 
 
 STREAM_CLEAN_BARS_SQL = KEPT_BARS_SQL
 
 
-def stream_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each stock's latest close current from the update feed."""
-    return _backfill(spark, data_dir, "latest_close")
+    return _backfill(spark, data_dir, out_dir, "latest_close")
 
 
 STREAM_LATEST_CLOSE_SQL = f"""
@@ -40,9 +45,11 @@ QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)
 """
 
 
-def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each stock's monthly figures current from a feed with late and corrected bars."""
-    return _backfill(spark, data_dir, "monthly")
+    return _backfill(spark, data_dir, out_dir, "monthly")
 
 
 STREAM_MONTHLY_SUMMARY_SQL = f"""
@@ -53,9 +60,9 @@ FROM ({WINNERS_SQL}) JOIN stocks USING (stock_id) GROUP BY ALL
 """
 
 
-def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the model features of bars as they arrive, continuing each stock's history."""
-    return _backfill(spark, data_dir, "features")
+    return _backfill(spark, data_dir, out_dir, "features")
 
 
 STREAM_FEATURES_SQL = f"""
@@ -70,9 +77,11 @@ FROM featured SEMI JOIN (FROM arrivals JOIN stocks USING (stock_id)) USING (tick
 """
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep alerts on incoming bars with no volume, a move above 50% or a gap above five days."""
-    return _backfill(spark, data_dir, "alerts")
+    return _backfill(spark, data_dir, out_dir, "alerts")
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""
@@ -88,9 +97,11 @@ UNION ALL SELECT ticker, trade_date, 'date_gap_above_5_calendar_days', prev_date
 """
 
 
-def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_accuracy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each model's weekly accuracy current as forecast outcomes arrive."""
-    return _backfill(spark, data_dir, "accuracy")
+    return _backfill(spark, data_dir, out_dir, "accuracy")
 
 
 STREAM_MODEL_ACCURACY_SQL = f"""

@@ -17,9 +17,6 @@ from barloom.errors import IntegrityError
 from barloom.session import small_table
 from barloom.sources import files
 
-# After this many folders of changes the next upsert writes the whole table, to keep reads short.
-MAX_CHANGE_SETS = 16
-
 _MARKER = "_PUBLISHED"
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
@@ -31,12 +28,18 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table in which newer rows replace all older rows of the same non-null `keys`."""
+    """A stored table in which newer rows replace all older rows of the same non-null `keys`.
+
+    Files are sorted by `sort_by`, so that a filter on those columns skips most of each file. After
+    `max_change_sets` folders of changes, an upsert writes the whole table to keep reads short.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    sort_by: Sequence[str] = ()
+    max_change_sets: int = 64
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the version of that number."""
@@ -64,14 +67,15 @@ class KeyedTable:
         if number < latest:
             raise IntegrityError(f"{self.path} is already beyond version {number}")
         earlier = self._in_effect(before=number)
-        new = _Version(number, is_whole=not 0 < len(earlier) <= MAX_CHANGE_SETS)
+        new = _Version(number, is_whole=not 0 < len(earlier) <= self.max_change_sets)
         changes = rows.select(
             *self.schema.names,
             (F.lit(False) if remove_if is None else remove_if).alias("_removed"),
             F.lit(number).cast("long").alias("_version"),
         )
         content = self._overlay(self._combine(earlier), changes) if new.is_whole else changes
-        content.write.mode("overwrite").parquet(self._folder(new))
+        ordered = content.sortWithinPartitions(*self.sort_by) if self.sort_by else content
+        ordered.write.mode("overwrite").parquet(self._folder(new))
         if check:
             check(self._combine([new] if new.is_whole else [*earlier, new]))
         files.write_text(self.spark, f"{self._folder(new)}/{_MARKER}", "")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from barloom.functions.dates import is_any_day
 from barloom.operators import cleaning
 from barloom.schemas import RAW_BARS, RAW_FIELDS, TYPED_BARS
 from barloom.session import checkpoint, run_together, small_table
@@ -27,7 +28,7 @@ class CleanBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.first_copies = self._table("first_copies", _FIRST_COPIES, ["row_id"])
+        self.first_copies = self._table("first_copies", _FIRST_COPIES, ["row_id"], sort_by=["date"])
         self.table = self._table("cleaned_bars", TYPED_BARS, ["row_id"])
         self.quarantine = self._table("quarantine", _QUARANTINE, ["row_id"])
         self.failure_counts = self._table("failure_counts", _COUNTS, ["check_name"])
@@ -54,8 +55,11 @@ class CleanBars(StreamJob):
     def _changed_verdicts(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The judged rows of the batch, and the rows that it displaces, which `was_stored`."""
         key = F.struct(*cleaning.COPY_KEY).alias("copy_key")
+        # The calendar bounds this list, and it lets the scan skip the stored rows of other days.
+        days = [row.date for row in batch.select("date").dropna().distinct().collect()]
         rivals = (
             self.first_copies.read(before=batch_id)
+            .where(F.isnull("date") | is_any_day("date", days))
             .select("*", key, F.lit(True).alias("was_stored"))
             .join(batch.select(key).distinct(), "copy_key", "left_semi")
             .drop("copy_key")

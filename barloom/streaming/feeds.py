@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from barloom.session import SHUFFLE_PARTITIONS, session_setting, shuffle_width
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.outputs import write_stage
+from barloom.sources.outputs import is_complete, read_stage, write_stage
 
 
 def read_feed(
@@ -22,9 +22,14 @@ def read_feed(
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Feed a stored table to a streaming job, through `folder`, as for a backfill."""
+    """Feed a stored table to a streaming job, through `folder`, as for a backfill.
+
+    The files are written once, so that a restarted job recognises those it has already read.
+    """
     spark = table.sparkSession
-    parts = write_stage(table.repartition(batches * shuffle_width(spark)), folder).inputFiles()
+    if not is_complete(spark, folder):
+        write_stage(table.repartition(batches * shuffle_width(spark)), folder)
+    parts = read_stage(spark, folder, table.schema).inputFiles()
     return read_feed(spark, folder, table.schema, max(1, math.ceil(len(parts) / batches)))
 
 
@@ -68,6 +73,8 @@ class StreamJob(ABC):
         """Process all that `feed` holds now, and return when it is stored."""
         self.start(feed).awaitTermination()
 
-    def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def _table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> KeyedTable:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, f"{self.folder}/{name}", struct, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", struct, keys, sort_by)

@@ -1,5 +1,7 @@
 """Upserts on stored tables."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +23,8 @@ def upsert(table, *rows, **options):
     table.upsert(small_table(table.spark, rows, COLUMNS), F.isnull("value"), **options)
 
 
-def test_upserts_and_deletions_survive_a_rewrite_of_the_whole_table(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+def test_upserts_and_deletions_survive_a_rewrite_of_the_whole_table(table):
+    table = replace(table, max_change_sets=2)
     assert tuples(table.read()) == []
     expected = {}
     for changes in ({1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: None, 3: "e"}, {3: None}, {1: "f"}):

@@ -88,9 +88,13 @@ def test_a_repeated_batch_is_counted_once(spark, out):
     assert tuples(weeks)[0] == ("m", day(4), 1, 0, 1, 0, 0.5)
 
 
-def test_a_replay_arrives_in_several_batches(spark, out):
+def test_a_replay_arrives_in_several_batches_and_only_once(spark, out):
     log = table(spark, "forecast_log", [(n, "m", 1, day(0), 1, 1, None) for n in range(300)])
     query = ModelAccuracy(spark, out.root).start(replay(log, f"{out.root}/feed"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == 300
+
+    restarted = ModelAccuracy(spark, out.root)
+    restarted.catch_up(replay(log, f"{out.root}/feed"))
+    assert tuples(restarted.table.read(), "tp") == [(300,)]
