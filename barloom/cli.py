@@ -72,6 +72,7 @@ def _run(args: argparse.Namespace) -> None:
         start=args.start,
         end=args.end,
         strict=args.strict,
+        skip_charts=args.skip_charts,
         raw_from_input=args.raw_from_input,
         star_from_input=args.star_from_input,
     )
@@ -107,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=datetime.date.fromisoformat, default=DEFAULT_START, help="first date")
     option("--end", type=datetime.date.fromisoformat, help="first date not to ingest")
     option("--strict", action="store_true", help="fail on an empty ticker or a refused file")
+    option("--skip-charts", nargs="+", default=(), help="chart tables to leave out")
     option("--raw-from-input", action="store_true", help="clean the raw_bars table of --data")
     option("--star-from-input", action="store_true", help="use the star schema of --data")
 

@@ -35,7 +35,7 @@ def running_totals(
     def carried_in(name: str) -> Column:
         earlier = range(max(subtotals, default=0))
         steps = [subtotals[number][name] if number in subtotals else 0 for number in earlier]
-        return F.lit(list(accumulate(steps, initial=0)))[F.col("_range")]
+        return F.expr(f"array({', '.join(map(str, accumulate(steps, initial=0)))})[_range]")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: carried_in(name) + F.sum(value).over(so_far) for name, value in amounts.items()}

@@ -15,8 +15,9 @@ def with_group_figures(
 
     Groups are aggregated before the shuffle, and joined back under a salt hashed from the column
     `spread_by`. A group notes in a bit mask which salts its rows use, so only a large group is
-    copied many times. Groups below `min_size` rows stay out of the join and get null figures.
-    Null keys are equal. Reads `rows` twice.
+    copied many times; adaptive execution splits a share that is still too large. Groups below
+    `min_size` rows stay out of the join and get null figures. Null keys are equal. Reads `rows`
+    twice.
     """
     # As one struct the key also matches where a field is null.
     salted = rows.withColumns(

@@ -1,6 +1,6 @@
 """The stages that export from the star schema: chart tables, reports and the summary."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -86,8 +86,13 @@ def control_totals(
     return reduce(DataFrame.unionByName, totals)
 
 
-def export_chart_tables(star: Star, companies: DataFrame, out: Layout) -> dict[str, DataFrame]:
-    """Store and return the eleven chart tables; also store the curves and boxes drawn on them."""
+def export_chart_tables(
+    star: Star, companies: DataFrame, out: Layout, skip: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Store and return the eleven chart tables; also store the curves and boxes drawn on them.
+
+    `return_correlation` has a row for every two stocks. With very many, name it in `skip`.
+    """
     bars = star.bars()
     returns = checkpoint(series.adjusted_returns(bars))
     monthly = series.monthly_returns(returns)
@@ -113,8 +118,11 @@ def export_chart_tables(star: Star, companies: DataFrame, out: Layout) -> dict[s
     def export(name: str) -> tuple[str, DataFrame]:
         return name, write_stage(builders[name](), out.chart(name))
 
-    stored = dict(run_together(bars.sparkSession, [partial(export, name) for name in builders]))
-    return {name: stored[name] for name in CHART_VALUES}
+    if unknown := set(skip) - builders.keys():
+        raise ValueError(f"Unknown chart tables: {', '.join(sorted(unknown))}")
+    writes = [partial(export, name) for name in builders if name not in skip]
+    stored = run_together(bars.sparkSession, writes)
+    return {name: table for name, table in stored if name in CHART_VALUES}
 
 
 def run_reports(

@@ -35,10 +35,14 @@ ALL_STAGES = DATA_STAGES + ML_STAGES
 class Run:
     """Stages that read the input tables in `data_dir` and write below `out`.
 
-    `tickers` replaces the watchlist table, and `start` and `end` limit the ingested dates. With
-    `strict`, a ticker without bars or a file without the required columns fails its stage.
-    Where earlier stages are left out, `raw_from_input` cleans the `raw_bars` table of `data_dir`
-    in place of the landing folder, and `star_from_input` works on its star schema.
+    Attributes:
+        tickers: Tickers to ingest in place of those in the watchlist table.
+        start: The first date to ingest.
+        end: The first date not to ingest.
+        strict: Fail on a ticker without bars, or a file without the required columns.
+        skip_charts: Chart tables to leave out.
+        raw_from_input: Clean the `raw_bars` table of `data_dir` in place of the landing folder.
+        star_from_input: Work on the star schema of `data_dir` in place of the loaded one.
     """
 
     spark: SparkSession
@@ -48,6 +52,7 @@ class Run:
     start: datetime.date = DEFAULT_START
     end: datetime.date | None = None
     strict: bool = False
+    skip_charts: Sequence[str] = ()
     raw_from_input: bool = False
     star_from_input: bool = False
 
@@ -131,7 +136,8 @@ class Run:
         return {"daily_prices": star.daily_prices}
 
     def _charts(self) -> dict[str, DataFrame]:
-        return exports.export_chart_tables(self._star(), self._input("companies"), self.out)
+        companies = self._input("companies")
+        return exports.export_chart_tables(self._star(), companies, self.out, self.skip_charts)
 
     def _reports(self) -> dict[str, DataFrame]:
         return exports.run_reports(self._star(), self.out)

@@ -53,6 +53,15 @@ def test_a_catalogue_of_sql_texts_is_exported_in_order_and_overwritten(spark, ou
     assert list(read_export(out.report("bars")).ticker) == ["A", "B", "C"]
 
 
+def test_chart_tables_can_be_left_out_and_overlays_are_stored(spark, out):
+    tables, companies = star(spark, {"A": [1, 2, 3]}), table(spark, "companies", [])
+    skipped = exports.CHART_VALUES.keys() - {"mean_close"}
+    assert list(exports.export_chart_tables(tables, companies, out, skipped)) == ["mean_close"]
+    stored = {path.name: len(pd.read_parquet(path)) for path in Path(out.chart("")).iterdir()}
+    overlays = {"return_density": 1000, "return_moments": 1, "monthly_return_box": 1}
+    assert stored == {"mean_close": 1, **overlays}
+
+
 def test_a_run_stops_at_a_failure_and_resumes_there(spark, awkward_dir, out, monkeypatch):
     run = Run(spark, awkward_dir, out, tickers=["aaa"], start=day(10), end=day(40))
     stages = ["ingest", "clean", "load", "summary"]
