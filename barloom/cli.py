@@ -25,7 +25,7 @@ from barloom.streaming.feeds import read_feed
 log = logging.getLogger(__name__)
 
 _STAGE_GROUPS = {"all": ALL_STAGES, "data": DATA_STAGES, "ml": ML_STAGES}
-_RESULT_HELP = "export all rows as CSV to OUT/reports/NAME; without it, the first rows are shown"
+_RESULT_HELP = "the result goes to OUT/reports/NAME as CSV instead of being shown"
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -56,7 +56,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    _deliver(available_queries()[args.name](build_session(args.master), args.data), args)
+    query = available_queries()[args.name]
+    stores_outputs = "out_dir" in inspect.signature(query).parameters
+    options = {"out_dir": args.out} if stores_outputs else {}
+    _deliver(query(build_session(args.master), args.data, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -114,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", _query, "run a ready-made query")
     option("name", choices=sorted(available_queries()), metavar="name", help="see the list command")
-    option("--out", help=_RESULT_HELP)
+    option("--out", help=f"folder for all that the query stores; {_RESULT_HELP}")
 
     option = command("sql", _sql, "run Spark SQL on the views stocks and daily_prices")
     option("text")

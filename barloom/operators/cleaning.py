@@ -1,6 +1,6 @@
 """The hard quality rules, which decide whether a raw bar is kept.
 
-A row is charged to the first rule it fails. Duplicates are judged before values, so a faulty
+A row is charged to the first rule it fails. Duplicates are screened before values, so a faulty
 first copy also removes a sound later one, and copies in different files do not meet.
 """
 
@@ -94,7 +94,7 @@ def drop_bad_ranges(complete: DataFrame) -> DataFrame:
     return complete.where(~has_bad_range())
 
 
-def judge_first_copies(raw: DataFrame) -> DataFrame:
+def screen_first_copies(raw: DataFrame) -> DataFrame:
     """The first copy of each raw bar, with `copies` and its `reject_reason` if it has one.
 
     The cleaned bars and all audit counts follow from this one table.
@@ -102,17 +102,17 @@ def judge_first_copies(raw: DataFrame) -> DataFrame:
     return dedupe_bars(coerce_types(raw)).withColumn("reject_reason", value_fault())
 
 
-def kept_bars(judged: DataFrame) -> DataFrame:
-    """The judged bars that pass every rule."""
-    return judged.where(F.isnull("reject_reason")).select(*TYPED_BARS.names)
+def kept_bars(screened: DataFrame) -> DataFrame:
+    """The screened bars that pass every rule."""
+    return screened.where(F.isnull("reject_reason")).select(*TYPED_BARS.names)
 
 
 def clean_bars(raw: DataFrame, companies: DataFrame) -> DataFrame:
     """The typed raw bars that pass every rule, with their company's name."""
-    return attach_company(kept_bars(judge_first_copies(raw)), companies)
+    return attach_company(kept_bars(screen_first_copies(raw)), companies)
 
 
-def judge_all_copies(typed: DataFrame) -> DataFrame:
+def screen_all_copies(typed: DataFrame) -> DataFrame:
     """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats."""
     faulted = typed.withColumn("fault", value_fault())
     grouped = with_group_figures(faulted, COPY_KEY, "row_id", min_size=2, lowest_id=F.min("row_id"))
@@ -126,5 +126,5 @@ def judge_all_copies(typed: DataFrame) -> DataFrame:
 
 def rejected_bars(raw: DataFrame) -> DataFrame:
     """The raw bars that cleaning drops, as they came, with `reject_reason` and `first_row_id`."""
-    rejected = judge_all_copies(coerce_types(raw)).where(F.isnotnull("reject_reason"))
+    rejected = screen_all_copies(coerce_types(raw)).where(F.isnotnull("reject_reason"))
     return rejected.select("row_id", "source_file", "raw.*", "reject_reason", "first_row_id")

@@ -1,6 +1,6 @@
 """Audits of the cleaning rules, and the advisory rules that flag a bar but keep it.
 
-`judged` is the result of `cleaning.judge_first_copies`, and `kept` that of `cleaning.kept_bars`.
+`screened` is the result of `cleaning.screen_first_copies`, and `kept` that of `cleaning.kept_bars`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -74,8 +74,8 @@ def _audit_rows(counts: dict[str, tuple[Column, Column]]) -> Column:
     return as_rows(_AUDIT_COLUMNS, rows)
 
 
-def _failures_by_file(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("source_file").agg(
+def _failures_by_file(screened: DataFrame) -> DataFrame:
+    return screened.groupBy("source_file").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - 1).alias(DUPLICATE),
         *[F.count_if(F.col("reject_reason") == rule).alias(rule) for rule in HARD_RULES[1:]],
@@ -92,9 +92,9 @@ def _hard_rule_rows(file_count: Column) -> Column:
     return _audit_rows(counts)
 
 
-def audit_by_file(judged: DataFrame) -> DataFrame:
+def audit_by_file(screened: DataFrame) -> DataFrame:
     """Five rows per file: how many rows each hard rule saw and dropped."""
-    audit = _failures_by_file(judged).select("source_file", _hard_rule_rows(F.lit(1)))
+    audit = _failures_by_file(screened).select("source_file", _hard_rule_rows(F.lit(1)))
     return audit.drop("description")
 
 
@@ -124,11 +124,11 @@ def suspect_bars(kept: DataFrame) -> DataFrame:
     return advisory_flags(kept).where(flagged)
 
 
-def validation_report(judged: DataFrame) -> DataFrame:
-    """One row for each of the eight rules over the whole data set. Reads `judged` repeatedly."""
+def validation_report(screened: DataFrame) -> DataFrame:
+    """One row for each of the eight rules over the whole data set. Reads `screened` repeatedly."""
     totals = [total(name).alias(name) for name in ("raw_rows", *HARD_RULES)]
-    hard = _failures_by_file(judged).agg(F.count("*").alias("files"), *totals)
-    advisory = advisory_flags(kept_bars(judged)).agg(
+    hard = _failures_by_file(screened).agg(F.count("*").alias("files"), *totals)
+    advisory = advisory_flags(kept_bars(screened)).agg(
         F.count("*").alias("bars"),
         F.count("gap_days").alias("later_bars"),
         F.count_if("zero_volume").alias(ZERO_VOLUME),

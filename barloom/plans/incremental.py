@@ -63,7 +63,8 @@ def refresh_features(table: KeyedTable, star: Star, feed: DataFrame) -> DataFram
     """Update the featured bars of `star` with the winners of `feed`; return the upserted rows.
 
     A winner reaches the label of the bar before it and the features of the 19 bars after it.
-    Only these are written; those among them that are no longer featured are deleted.
+    Only these are written; those among them that are no longer featured are deleted. `star` must
+    hold all earlier feeds, and may or may not hold this one yet.
     """
     winners = checkpoint(updates.latest_versions(feed))
     series = updates.merged_series(star.daily_prices, winners, lead_in=features.LOOKBACK + 1)

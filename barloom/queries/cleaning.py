@@ -14,8 +14,8 @@ from barloom.sources.outputs import write_stage
 from barloom.sources.tables import read_table
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.judge_first_copies(read_table(spark, data_dir, "raw_bars"))
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.screen_first_copies(read_table(spark, data_dir, "raw_bars"))
 
 
 def _number_sql(name: str) -> str:
@@ -36,7 +36,7 @@ SELECT row_id, source_file, raw.ticker AS raw_ticker, raw.date AS raw_date,
 FROM raw_bars AS raw
 """
 
-_JUDGED_SQL = f"""
+_SCREENED_SQL = f"""
 SELECT *, min(row_id) OVER (PARTITION BY source_file, ticker, date) AS lowest_id,
        CASE WHEN row_id > lowest_id THEN 'duplicate_ticker_date'
             WHEN ticker IS NULL OR date IS NULL OR volume IS NULL
@@ -49,7 +49,7 @@ FROM ({_TYPED_SQL})
 
 KEPT_BARS_SQL = f"""
 SELECT row_id, source_file, date, open, high, low, close, adj_close, volume, ticker
-FROM ({_JUDGED_SQL}) WHERE reject_reason IS NULL
+FROM ({_SCREENED_SQL}) WHERE reject_reason IS NULL
 """
 
 
@@ -96,20 +96,20 @@ def rejected_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None
 REJECTED_BARS_SQL = f"""
 SELECT row_id, source_file, raw_ticker, raw_date, reject_reason,
        nullif(lowest_id, row_id) AS first_row_id
-FROM ({_JUDGED_SQL}) WHERE reject_reason IS NOT NULL
+FROM ({_SCREENED_SQL}) WHERE reject_reason IS NOT NULL
 """
 
 
 def audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, how many rows each hard rule saw and dropped."""
-    return quality.audit_by_file(_judged(spark, data_dir))
+    return quality.audit_by_file(_screened(spark, data_dir))
 
 
 AUDIT_BY_FILE_SQL = f"""
 WITH steps AS (
     SELECT source_file, list_position({list(cleaning.HARD_RULES)}, reject_reason) AS failed_at,
            unnest({list(cleaning.HARD_RULES)}) AS check_name, unnest([1, 2, 3, 4]) AS step
-    FROM ({_JUDGED_SQL})
+    FROM ({_SCREENED_SQL})
 )
 SELECT source_file, check_name, count(*) FILTER (coalesce(failed_at, 4) >= step) AS rows_evaluated,
        count(*) FILTER (failed_at = step) AS rows_failed,
@@ -122,7 +122,7 @@ SELECT DISTINCT source_file, 'schema_required_columns_present', 8, 0, 'raise_if_
 
 def flag_suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bars to review: no volume, a move above 50%, or a gap of more than five days."""
-    kept = cleaning.kept_bars(_judged(spark, data_dir))
+    kept = cleaning.kept_bars(_screened(spark, data_dir))
     return quality.suspect_bars(checkpoint(kept.select(*quality.ADVISORY_INPUTS)))
 
 
@@ -139,7 +139,7 @@ FLAG_SUSPECT_BARS_SQL = f"FROM ({_FLAGS_SQL}) WHERE zero_volume OR extreme_retur
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars audited against the five hard and the three advisory rules."""
-    return quality.validation_report(checkpoint(_judged(spark, data_dir)))
+    return quality.validation_report(checkpoint(_screened(spark, data_dir)))
 
 
 _RULES_SQL = ", ".join(f"('{n}', '{act}', $${text}$$)" for n, (act, text) in quality.RULES.items())
@@ -162,7 +162,7 @@ LEFT JOIN counts USING (check_name) GROUP BY ALL
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's cleaned bars: their number, date span, mean close and mean volume."""
-    return quality.quality_report(cleaning.kept_bars(_judged(spark, data_dir)))
+    return quality.quality_report(cleaning.kept_bars(_screened(spark, data_dir)))
 
 
 QUALITY_REPORT_SQL = f"""

@@ -11,7 +11,7 @@ from barloom.sources.tables import read_star, read_table
 
 _VALUES = ", ".join(FACT_VALUES)
 
-_JUDGED_UPDATES_SQL = f"""
+_SCREENED_UPDATES_SQL = f"""
 SELECT *, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in (*FACT_KEY, *FACT_VALUES))}
                     THEN 'null_required_values'
                WHEN {" OR ".join(f"NOT isfinite({name})" for name in FACT_PRICES)}
@@ -26,7 +26,7 @@ FROM price_updates
 """
 
 WINNERS_SQL = f"""
-FROM ({_JUDGED_UPDATES_SQL}) WHERE reject_reason IS NULL
+FROM ({_SCREENED_UPDATES_SQL}) WHERE reject_reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY stock_id, trade_date
                            ORDER BY published_at DESC, update_id DESC) = 1
 """
@@ -77,7 +77,7 @@ def rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECTED_UPDATES_SQL = f"""
 SELECT update_id, stock_id, trade_date, reject_reason
-FROM ({_JUDGED_UPDATES_SQL}) WHERE reject_reason IS NOT NULL
+FROM ({_SCREENED_UPDATES_SQL}) WHERE reject_reason IS NOT NULL
 """
 
 

@@ -19,7 +19,7 @@ _COUNTS = "check_name string, rows_failed bigint"
 class CleanBars(StreamJob):
     """Keeps the cleaned `table`, the `quarantine` and the `failure_counts` of the hard rules.
 
-    Each batch is judged together with the stored first copies of its bars. A row that arrives
+    Each batch is screened together with the stored first copies of its bars. A row that arrives
     late with a lower `row_id` thus turns the stored one into a duplicate, and withdraws it.
     """
 
@@ -37,11 +37,11 @@ class CleanBars(StreamJob):
         return cleaning.coerce_types(feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = self._changed_verdicts(checkpoint(batch), batch_id)
+        outcomes = self._changed_outcomes(checkpoint(batch), batch_id)
         was_stored, is_rejected = F.col("was_stored"), F.isnotnull("reject_reason")
-        first_copies = verdicts.where(was_stored | F.isnull("first_row_id"))
-        cleaned = verdicts.where(was_stored | ~is_rejected)
-        rejected = verdicts.where(is_rejected)
+        first_copies = outcomes.where(was_stored | F.isnull("first_row_id"))
+        cleaned = outcomes.where(was_stored | ~is_rejected)
+        rejected = outcomes.where(is_rejected)
         originals = rejected.select("row_id", "source_file", "raw.*", "reject_reason")
         counts = self._updated_counts(rejected, batch_id)
         writes = [
@@ -52,8 +52,8 @@ class CleanBars(StreamJob):
         ]
         run_together(self.spark, writes)
 
-    def _changed_verdicts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The judged rows of the batch, and the rows that it displaces, which `was_stored`."""
+    def _changed_outcomes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The screened rows of the batch, and the rows that it displaces, which `was_stored`."""
         key = F.struct(*cleaning.COPY_KEY).alias("copy_key")
         # The calendar bounds this list, and it lets the scan skip the stored rows of other days.
         days = [row.date for row in batch.select("date").dropna().distinct().collect()]
@@ -65,8 +65,8 @@ class CleanBars(StreamJob):
             .drop("copy_key")
         )
         contenders = checkpoint(rivals).unionByName(batch.withColumn("was_stored", F.lit(False)))
-        judged = cleaning.judge_all_copies(contenders)
-        return checkpoint(judged.where(~F.col("was_stored") | F.isnotnull("first_row_id")))
+        screened = cleaning.screen_all_copies(contenders)
+        return checkpoint(screened.where(~F.col("was_stored") | F.isnotnull("first_row_id")))
 
     def _updated_counts(self, rejected: DataFrame, batch_id: int) -> DataFrame:
         """A displaced row now counts as a duplicate, and no longer for a fault of its own."""

@@ -119,9 +119,10 @@ class QualityAlerts(_DerivedFromWinners):
         self.history = star.daily_prices
 
     def derive(self, winners: DataFrame) -> DataFrame:
+        series = updates.merged_series(self.history, checkpoint(winners), lead_in=1)
         is_affected = F.col("is_update") & updates.near_marked_bar("is_fresh", before=1)
         return (
-            updates.with_failed_checks(updates.merged_series(self.history, winners, lead_in=1))
+            updates.with_failed_checks(series)
             .withColumn("is_affected", is_affected)
             .where("is_affected")
             .withColumn("check_name", F.explode_outer("failed_checks"))

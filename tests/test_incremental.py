@@ -43,16 +43,19 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(
     assert tuples(quarantine, "update_id", "reject_reason") == reasons
 
 
-def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, prices, out):
+def test_features_refreshed_feed_by_feed_equal_a_full_rebuild(spark, awkward_dir, prices, out):
     stored, feed = read_star(spark, awkward_dir), read_table(spark, awkward_dir, "price_updates")
+    first, second = feed.where("update_id < 450"), feed.where("update_id >= 450")
     featured = incremental.feature_table(spark, out.keyed_table("features"))
     featured.initialize(features.build_features(stored.bars()))
-    incremental.refresh_features(featured, stored, feed)
-
     prices.initialize(stored.daily_prices)
-    incremental.upsert_daily_prices(prices, feed, stored.stocks, out)
-    rebuilt = features.build_features(Star(stored.stocks, prices.read()).bars())
-    assert_same_rows(featured.read(), rebuilt)
+
+    incremental.refresh_features(featured, stored, first)
+    for messages in (first, second):
+        incremental.upsert_daily_prices(prices, messages, stored.stocks, out)
+    merged = Star(stored.stocks, prices.read())
+    incremental.refresh_features(featured, merged, second)
+    assert_same_rows(featured.read(), features.build_features(merged.bars()))
 
 
 def test_a_row_that_loses_a_feature_is_deleted(spark, out):
