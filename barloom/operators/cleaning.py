@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from barloom.functions.parsing import parse_date, parse_number, parse_volume
 from barloom.functions.text import normalize_ticker
 from barloom.operators.ingest import require_columns
+from barloom.operators.joins import with_group_figures
 from barloom.operators.lookups import attach_company
-from barloom.operators.skew import with_group_figures
 from barloom.schemas import RAW_BARS, RAW_FIELDS, RAW_PRICES, RAW_VALUES, TYPED_BARS
 
 # The rules as reports name them, in the order in which they apply.

@@ -1,10 +1,14 @@
 """Connected components of an undirected graph, on Spark and inside one task."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.skew import with_group_figures
+from barloom.operators.joins import with_group_figures
 from barloom.session import checkpoint
 
 
@@ -16,12 +20,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = checkpoint(links.where(F.col("node") != F.col("parent")).distinct())
+    links = links.where(F.col("node") != F.col("parent")).distinct()
+    links = checkpoint(links.mapInArrow(_contract_batches, links.schema))
     while not _forms_stars(links):
         links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links
 
 
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of links by stars that connect the same nodes, which saves passes."""
+    for batch in batches:
+        nodes = pa.chunked_array(batch.columns).unique().sort()
+        ends = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+        lowest = local_components(len(nodes), *ends)
+        stars = pa.record_batch({"node": nodes, "parent": nodes.take(lowest)})
+        yield stars.filter(lowest != np.arange(len(nodes)))
+
+
 def _with_lowest_parent(links: DataFrame) -> DataFrame:
     return with_group_figures(links, ["node"], "parent", lowest=F.min("parent"))
 

@@ -23,7 +23,7 @@ from barloom.operators.correlation.tiles import (
     pack_returns,
     unpack,
 )
-from barloom.operators.skew import with_group_figures
+from barloom.operators.joins import with_group_figures
 from barloom.session import checkpoint
 
 _DAYS_PER_YEAR = 366

@@ -14,9 +14,9 @@ from barloom.functions.numeric import is_finite, ratio_or_zero, round_half_even
 from barloom.functions.reshape import as_rows
 from barloom.functions.statistics import varies
 from barloom.functions.text import display_name
+from barloom.operators.joins import with_group_figures
 from barloom.operators.lookups import UNKNOWN_SECTOR
 from barloom.operators.ordering import running_totals
-from barloom.operators.skew import with_group_figures
 
 METRICS = ("accuracy", "precision", "recall", "f1")
 DECIMALS = 4

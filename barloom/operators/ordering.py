@@ -10,10 +10,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.session import checkpoint
+from barloom.session import checkpoint, shuffle_width
 
-# The longest sequence that is left to a plain window.
-MAX_WINDOW_ROWS = 1_000_000
+# The longest sequence that is left to a plain window: about a century of trading days.
+MAX_WINDOW_ROWS = 25_000
 
 
 def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -21,6 +21,11 @@ def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """Deal the ranges out in turn for a window; hashing them would give some tasks several."""
+    return ranged.repartitionById(shuffle_width(ranged.sparkSession), "_range")
+
+
 def running_totals(
     frame: DataFrame, order: Sequence[Column | str], **amounts: Column | str
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def running_totals(
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: carried_in(name) + F.sum(value).over(so_far) for name, value in amounts.items()}
-    return ranged.withColumns(totals).drop("_range")
+    return _task_per_range(ranged).withColumns(totals).drop("_range")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -72,6 +77,5 @@ def with_predecessor(
         .select((F.col("_range") + 1).alias("_range"), "last.*")
     )
     in_range = F.lag(row).over(Window.partitionBy("_range", group).orderBy(*order))
-    return ranged.join(F.broadcast(handed_on), ["_range", group], "left").select(
-        *frame.columns, F.coalesce(in_range, "_handed_on").alias("previous")
-    )
+    linked = _task_per_range(ranged).join(F.broadcast(handed_on), ["_range", group], "left")
+    return linked.select(*frame.columns, F.coalesce(in_range, "_handed_on").alias("previous"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.cleaning import dedupe_bars
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.lookups import attach_company, attach_sector
 from barloom.operators.ordering import running_totals
 from barloom.schemas import FACT_VALUES, RAW_VALUES, STOCKS
@@ -46,7 +47,7 @@ def repeated_across_files(cleaned: DataFrame, loadable: DataFrame) -> DataFrame:
     """The cleaned bars that `loadable_bars` left out."""
     contested = loadable.where(F.col("copies") > 1)
     winners = contested.select("ticker", "date", F.col("row_id").alias("loaded_row_id"))
-    rivals = cleaned.join(winners, ["ticker", "date"])
+    rivals = cleaned.join(broadcast_if_small(winners), ["ticker", "date"])
     return rivals.where(F.col("row_id") != F.col("loaded_row_id"))
 
 

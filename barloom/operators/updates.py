@@ -1,7 +1,8 @@
 """Resolving the feed of new and corrected bars against the stored price table.
 
 Of all valid versions of a stock's day, the one published last is the *winner*; the higher
-`update_id` breaks a tie. Arrival order and repeated messages therefore never matter.
+`update_id` breaks a tie. Arrival order and repeated messages therefore never matter. Functions
+that take `winners` read them more than once, so they should be checkpointed.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from barloom.functions.numeric import is_finite, percent_move
 from barloom.functions.reshape import as_rows
 from barloom.functions.windows import in_date_order, previous, whole_series
 from barloom.operators import cleaning, quality
+from barloom.operators.joins import broadcast_if_small
 from barloom.schemas import FACT_KEY, FACT_PRICES, FACT_VALUES, PRICE_UPDATES
 
 NOT_FINITE = "non_finite_prices"
@@ -64,9 +66,12 @@ def _beside_stored(winners: DataFrame, stored: DataFrame, how: str) -> DataFrame
 
 def classify_changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that alter the table, with their `change` and, if stored, their `price_id`."""
+    # An outer join cannot broadcast the winners, so this one spares the table a shuffle.
+    keys = broadcast_if_small(winners.select(*FACT_KEY))
+    touched = stored.join(keys, list(FACT_KEY), "left_semi")
     is_new = F.isnull("price_id")
     return (
-        _beside_stored(winners, stored, "left")
+        _beside_stored(winners, touched, "left")
         .where(is_new | (F.col("old") != F.struct(*FACT_VALUES)))
         .withColumn("change", F.when(is_new, INSERTED).otherwise(UPDATED))
         .select("price_id", *FACT_KEY, *FACT_VALUES, "change")
@@ -95,6 +100,11 @@ def last_bars(bars: DataFrame, count: int) -> DataFrame:
     return bars.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
 
 
+def _first_updates(winners: DataFrame) -> DataFrame:
+    starts = winners.groupBy("stock_id").agg(F.min("trade_date").alias("first_update"))
+    return broadcast_if_small(starts)
+
+
 def _stack(history: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored bars and winners in one table, told apart by `is_update`."""
     stored = history.select(*FACT_KEY, *FACT_VALUES, F.lit(False).alias("is_update"))
@@ -107,8 +117,8 @@ def merged_series(stored: DataFrame, winners: DataFrame, lead_in: int) -> DataFr
 
     A series begins `lead_in` bars before its first winner; older bars cannot be affected.
     """
-    starts = winners.groupBy("stock_id").agg(F.min("trade_date").alias("first_update"))
-    history, is_older = stored.join(starts, "stock_id"), F.col("trade_date") < F.col("first_update")
+    history = stored.join(_first_updates(winners), "stock_id")
+    is_older = F.col("trade_date") < F.col("first_update")
     reached = last_bars(history.where(is_older), lead_in).unionByName(history.where(~is_older))
     next_date = F.lead("trade_date").over(whole_series().orderBy("trade_date", "is_update"))
     stacked = _stack(reached, winners).withColumn("next_date", next_date)
@@ -117,7 +127,7 @@ def merged_series(stored: DataFrame, winners: DataFrame, lead_in: int) -> DataFr
 
 def extended_series(recent: DataFrame, winners: DataFrame) -> DataFrame:
     """The series of the updated stocks: their `last_bars`, then the winners of later days."""
-    history = recent.join(winners.select("stock_id").distinct(), "stock_id", "left_semi")
+    history = recent.join(_first_updates(winners), "stock_id")
     stored_until = F.max(F.when(~F.col("is_update"), F.col("trade_date"))).over(whole_series())
     stacked = _stack(history, winners).withColumn("stored_until", stored_until)
     is_later = F.isnull("stored_until") | (F.col("trade_date") > F.col("stored_until"))

@@ -32,7 +32,7 @@ def upsert_daily_prices(
     merge that fails or stops leaves the earlier table in place and can simply be run again.
     """
     spark, stored = table.spark, table.read()
-    winners = updates.winning_updates(feed, stocks)
+    winners = checkpoint(updates.winning_updates(feed, stocks))
     rejected = updates.rejected_updates(feed, stocks)
     steps = [
         lambda: checkpoint(updates.classify_changes(winners, stored)),

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.functions.dates import is_any_day
 from barloom.operators import cleaning
+from barloom.operators.joins import broadcast_if_small
 from barloom.schemas import RAW_BARS, RAW_FIELDS, TYPED_BARS
 from barloom.session import checkpoint, run_together, small_table
 from barloom.streaming.feeds import StreamJob
@@ -57,11 +58,12 @@ class CleanBars(StreamJob):
         key = F.struct(*cleaning.COPY_KEY).alias("copy_key")
         # The calendar bounds this list, and it lets the scan skip the stored rows of other days.
         days = [row.date for row in batch.select("date").dropna().distinct().collect()]
+        touched = broadcast_if_small(batch.select(*cleaning.COPY_KEY).distinct()).select(key)
         rivals = (
             self.first_copies.read(before=batch_id)
             .where(F.isnull("date") | is_any_day("date", days))
             .select("*", key, F.lit(True).alias("was_stored"))
-            .join(batch.select(key).distinct(), "copy_key", "left_semi")
+            .join(touched, "copy_key", "left_semi")
             .drop("copy_key")
         )
         contenders = checkpoint(rivals).unionByName(batch.withColumn("was_stored", F.lit(False)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import features, updates
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.star import Star
 from barloom.schemas import FACT_KEY, FEATURES, PRICE_UPDATES, STOCK
 from barloom.session import checkpoint, run_together
@@ -61,10 +62,11 @@ class _DerivedFromWinners(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = checkpoint(batch)
+        touched = broadcast_if_small(fresh.select(*FACT_KEY))
         others = (
             self.winners.read(before=batch_id)
-            .join(fresh.select("stock_id").distinct(), "stock_id", "left_semi")
-            .join(fresh, list(FACT_KEY), "left_anti")
+            .join(touched, "stock_id", "left_semi")
+            .join(touched, list(FACT_KEY), "left_anti")
         )
         winners = others.withColumn("is_fresh", F.lit(False)).unionByName(
             fresh.withColumn("is_fresh", F.lit(True))
@@ -102,7 +104,7 @@ class LiveFeatures(_DerivedFromWinners):
 
     def derive(self, winners: DataFrame) -> DataFrame:
         is_affected = updates.near_marked_bar("is_fresh", before=features.LOOKBACK)
-        series = updates.extended_series(self.history, winners)
+        series = updates.extended_series(self.history, checkpoint(winners))
         return (
             features.with_features(series.withColumn("is_affected", is_affected))
             .where("is_affected")

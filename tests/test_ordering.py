@@ -35,11 +35,13 @@ def test_a_hot_group_is_split_and_still_finds_every_predecessor(rows):
     previous = F.lag(F.struct("id", "value")).over(Window.partitionBy("group").orderBy("id"))
     split = ordering.with_predecessor(rows, "group", ["id"], ["value"], max_window_rows=100)
     assert tuples(split) == tuples(rows.withColumn("previous", previous))
-    tasks = split.where("group = 'hot'").groupBy(F.spark_partition_id()).agg(F.count("previous"))
-    assert len(tasks.collect()) > 1
+    tasks = split.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < len(tasks) / 4
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_batch", ["2", "10000"])
+def test_components_of_long_chains_and_a_hub(spark, configure, links_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     nodes = np.random.default_rng(1).permutation(100).tolist()
     chain, ring, hub = nodes[:50], nodes[50:70], nodes[70:99]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((hub[0], n) for n in hub)]

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import cleaning, evaluation, ingest
-from barloom.operators.skew import with_group_figures
+from barloom.operators import cleaning, evaluation, ingest, joins, quality
 from barloom.schemas import RAW_BARS
 from tests.comparing import plan_of, tuples
 from tests.made_up import VENDOR_BARS, day, raw_bar, values
@@ -32,10 +31,29 @@ def rows_per_task(frame):
 
 def test_group_figures_match_null_keys_and_skip_small_groups(rows):
     nullable = rows.withColumn("key", F.nullif("key", F.lit("HOT")))
-    found = with_group_figures(nullable, ["key"], "id", min_size=2, highest=F.max("id"))
+    found = joins.with_group_figures(nullable, ["key"], "id", min_size=2, highest=F.max("id"))
     assert tuples(found.groupBy("highest").count()) == [(None, ROWS / 2), (ROWS - 2, ROWS / 2)]
 
 
+def test_only_a_table_measured_as_small_is_broadcast(rows, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    few = rows.where("id < 100")
+    wordy = few.withColumn("key", F.repeat("key", 100))
+    for side, is_small in ((few, True), (wordy, False), (rows, False)):
+        plan = plan_of(rows.join(joins.broadcast_if_small(side), "id"))
+        assert ("BroadcastHashJoin" in plan) == is_small
+
+
+def test_one_ticker_and_day_in_very_many_files_is_split_over_tasks(rows):
+    files = rows.withColumn("name", F.col("id").cast("string"))
+    raw = filled(files, RAW_BARS, raw_bar(0), row_id="id", source_file="name")
+    flags = quality.advisory_flags(cleaning.kept_bars(cleaning.screen_first_copies(raw)))
+    sizes = rows_per_task(flags.where("gap_days = 0"))
+    assert sizes.sum() == ROWS - 1
+    assert sizes.max() < sizes.sum() / 3
+
+
 def test_a_flood_of_copies_is_split_over_tasks(rows):
     raw = filled(rows, RAW_BARS, raw_bar(0), row_id="id", ticker="key")
     sizes = rows_per_task(cleaning.rejected_bars(raw))
