@@ -6,6 +6,8 @@ that take `winners` read them more than once, so they should be checkpointed.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ UNKNOWN_STOCK = "unknown_stock"
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# Where a bar of a merged series comes from, oldest first.
+STORED, EARLIER_WINNER, WINNER = range(3)
+
 
 def _value_fault() -> Column:
     all_finite = is_finite(F.greatest(*map(F.abs, FACT_PRICES)))
@@ -33,6 +38,10 @@ def _value_fault() -> Column:
     )
 
 
+def _sound(updates: DataFrame) -> DataFrame:
+    return updates.where(F.isnull(_value_fault()))
+
+
 def rejected_updates(updates: DataFrame, stocks: DataFrame) -> DataFrame:
     """The invalid messages, each with the first `reject_reason` that applies."""
     reason = F.coalesce(_value_fault(), F.when(F.isnull("ticker"), UNKNOWN_STOCK))
@@ -49,9 +58,8 @@ def latest_versions(updates: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFr
     As an aggregate it collapses repeats before the shuffle, and works on streams too.
     """
     ranking = [name for name in ("trade_date", "published_at", "update_id") if name not in key]
-    sound = updates.where(F.isnull(_value_fault()))
-    latest = sound.groupBy(*key).agg(F.max(F.struct(*ranking, *FACT_VALUES)).alias("latest"))
-    return latest.select(*key, "latest.*")
+    latest = F.max(F.struct(*ranking, *FACT_VALUES)).alias("latest")
+    return _sound(updates).groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
 def winning_updates(updates: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -100,44 +108,38 @@ def last_bars(bars: DataFrame, count: int) -> DataFrame:
     return bars.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
 
 
-def _first_updates(winners: DataFrame) -> DataFrame:
-    starts = winners.groupBy("stock_id").agg(F.min("trade_date").alias("first_update"))
-    return broadcast_if_small(starts)
-
+def merged_series(
+    stored: DataFrame, winners: DataFrame, lead_in: int, earlier_winners: DataFrame | None = None
+) -> DataFrame:
+    """The series of the stocks of `winners`, each bar with its `origin`; the newest origin counts.
 
-def _stack(history: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored bars and winners in one table, told apart by `is_update`."""
-    stored = history.select(*FACT_KEY, *FACT_VALUES, F.lit(False).alias("is_update"))
-    marked = winners.withColumn("is_update", F.lit(True))
-    return marked.unionByName(stored, allowMissingColumns=True)
-
-
-def merged_series(stored: DataFrame, winners: DataFrame, lead_in: int) -> DataFrame:
-    """The series of the updated stocks, in which winners replace or add to the stored bars.
-
-    A series begins `lead_in` bars before its first winner; older bars cannot be affected.
+    A series begins `lead_in` bars before the stock's first winner. Older bars cannot be affected,
+    and Spark drops them before the shuffle.
     """
-    history = stored.join(_first_updates(winners), "stock_id")
-    is_older = F.col("trade_date") < F.col("first_update")
-    reached = last_bars(history.where(is_older), lead_in).unionByName(history.where(~is_older))
-    next_date = F.lead("trade_date").over(whole_series().orderBy("trade_date", "is_update"))
-    stacked = _stack(reached, winners).withColumn("next_date", next_date)
-    return stacked.where(~F.col("trade_date").eqNullSafe(F.col("next_date"))).drop("next_date")
-
-
-def extended_series(recent: DataFrame, winners: DataFrame) -> DataFrame:
-    """The series of the updated stocks: their `last_bars`, then the winners of later days."""
-    history = recent.join(_first_updates(winners), "stock_id")
-    stored_until = F.max(F.when(~F.col("is_update"), F.col("trade_date"))).over(whole_series())
-    stacked = _stack(history, winners).withColumn("stored_until", stored_until)
-    is_later = F.isnull("stored_until") | (F.col("trade_date") > F.col("stored_until"))
-    return stacked.where(~F.col("is_update") | is_later).drop("stored_until")
+    layers = {STORED: stored, EARLIER_WINNER: earlier_winners, WINNER: winners}
+    stacked = (
+        bars.select(*FACT_KEY, *FACT_VALUES, F.lit(origin).alias("origin"))
+        for origin, bars in layers.items()
+        if bars is not None
+    )
+    starts = winners.groupBy("stock_id").agg(F.min("trade_date").alias("first_update"))
+    # All days from the first winner on share rank 1.
+    going_back = whole_series().orderBy(F.least("trade_date", "first_update").desc())
+    next_date = F.lead("trade_date").over(whole_series().orderBy("trade_date", "origin"))
+    return (
+        reduce(DataFrame.unionByName, stacked)
+        .join(broadcast_if_small(starts), "stock_id")
+        .withColumn("rank", F.dense_rank().over(going_back))
+        .where(F.col("rank") <= lead_in + 1)
+        .withColumn("is_replaced", next_date.eqNullSafe(F.col("trade_date")))
+        .where(~F.col("is_replaced"))
+        .drop("first_update", "rank", "is_replaced")
+    )
 
 
-def near_marked_bar(mark: str, before: int, after: int = 0) -> Column:
-    """Whether `mark` holds on this bar, or up to that many bars before or after it."""
-    marked = F.coalesce(mark, F.lit(False))
-    return F.max(marked).over(in_date_order().rowsBetween(-before, after))
+def near_winner(before: int, after: int = 0) -> Column:
+    """Whether this bar of a `merged_series`, or one that far before or after it, is a winner."""
+    return F.max("origin").over(in_date_order().rowsBetween(-before, after)) == WINNER
 
 
 def with_failed_checks(series: DataFrame) -> DataFrame:
@@ -152,13 +154,27 @@ def with_failed_checks(series: DataFrame) -> DataFrame:
     return series.withColumns({"prev_date": previous("trade_date"), "failed_checks": failed})
 
 
-def monthly_summary(bars: DataFrame, *further: Column) -> DataFrame:
-    """Per stock and calendar month: its bars, their mean, lowest and highest close, and volume."""
-    return bars.groupBy("stock_id", F.trunc("trade_date", "month").alias("month")).agg(
-        F.count("*").alias("trading_days"),
-        F.avg("close_price").alias("avg_close_price"),
-        F.min("close_price").alias("min_close_price"),
-        F.max("close_price").alias("max_close_price"),
-        F.sum("volume").alias("total_volume"),
-        *further,
+def monthly_summary(updates: DataFrame) -> DataFrame:
+    """Per stock and calendar month: the number, closes and volume of its winners.
+
+    A month has a slot for each day, which holds that day's winner. So a single aggregate of
+    bounded size does the job, and it works on streams too.
+    """
+    version = "struct(published_at, update_id, close_price, volume)"
+    slots = [F.expr(f"max({version}) FILTER (WHERE day_of_month = {day})") for day in range(1, 32)]
+    months = (
+        _sound(updates)
+        .withColumn("day_of_month", F.dayofmonth("trade_date"))
+        .groupBy("stock_id", F.trunc("trade_date", "month").alias("month"))
+        .agg(F.array_compact(F.array(*slots)).alias("winners"))
+    )
+    closes, days = F.col("winners.close_price"), F.size("winners").cast("long")
+    return months.select(
+        "stock_id",
+        "month",
+        days.alias("trading_days"),
+        (F.aggregate(closes, F.lit(0.0), add) / days).alias("avg_close_price"),
+        F.array_min(closes).alias("min_close_price"),
+        F.array_max(closes).alias("max_close_price"),
+        F.aggregate("winners.volume", F.lit(0).cast("long"), add).alias("total_volume"),
     )

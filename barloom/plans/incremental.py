@@ -68,7 +68,7 @@ def refresh_features(table: KeyedTable, star: Star, feed: DataFrame) -> DataFram
     """
     winners = checkpoint(updates.latest_versions(feed))
     series = updates.merged_series(star.daily_prices, winners, lead_in=features.LOOKBACK + 1)
-    is_affected = updates.near_marked_bar("is_update", before=features.LOOKBACK, after=1)
+    is_affected = updates.near_winner(before=features.LOOKBACK, after=1)
     affected = checkpoint(
         features.with_features(series.withColumn("is_affected", is_affected))
         .where("is_affected")

@@ -1,132 +1,128 @@
 """Tables that follow the feed of new and corrected bars.
 
-Spark's state holds the winning version of each bar, so a batch reaches `store` as the current
-winners of the bars it mentions. Only the figures that depend on those are written again.
+Spark's state holds the winning versions, so a batch reaches `store` as the current winners of
+the keys it mentions. Only the figures that depend on those are written again.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import features, updates
-from barloom.operators.joins import broadcast_if_small
 from barloom.operators.star import Star
 from barloom.schemas import FACT_KEY, FEATURES, PRICE_UPDATES, STOCK
 from barloom.session import checkpoint, run_together
 from barloom.streaming.feeds import StreamJob
 
-_BAR = ["ticker", "trade_date"]
 
-
-class LatestClose(StreamJob):
-    """Keeps `table`, each stock's latest close. The state is one message per stock."""
+class _PriceJob(StreamJob):
+    """A job whose `table` names stocks by ticker. Messages on unknown stocks never reach it."""
 
     feed_table = "price_updates"
+    table_name: str
+    columns: str
+    keys = ("ticker", "trade_date")
 
     def __init__(self, stocks: DataFrame, folder: str):
         super().__init__(stocks.sparkSession, folder)
         self.tickers = stocks.select(*STOCK)
-        columns = (
-            "ticker string, trade_date date, close_price double, volume bigint, update_id bigint"
-        )
-        self.table = self._table("latest_close", columns, ["ticker"])
+        self.table = self._table(self.table_name, self.columns, self.keys)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._upsert(batch, batch_id)
+
+    def _upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
+        self.table.upsert(rows.join(self.tickers, "stock_id"), remove_if, batch_id)
+
+
+class LatestClose(_PriceJob):
+    """Keeps each stock's latest close. The state is one message per stock."""
+
+    table_name = "latest_close"
+    columns = "ticker string, trade_date date, close_price double, volume bigint, update_id bigint"
+    keys = ("ticker",)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return updates.latest_versions(feed, key=["stock_id"])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.join(self.tickers, "stock_id"), version=batch_id)
 
+class MonthlySummary(_PriceJob):
+    """Keeps each stock's monthly figures. A superseded version leaves no trace in them."""
 
-class _DerivedFromWinners(StreamJob):
-    """A job whose `table` depends on neighbouring bars, and which therefore stores all winners."""
+    table_name = "monthly_summary"
+    columns = (
+        "ticker string, month date, trading_days bigint, avg_close_price double, "
+        "min_close_price double, max_close_price double, total_volume bigint"
+    )
+    keys = ("ticker", "month")
 
-    feed_table = "price_updates"
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return updates.monthly_summary(feed)
 
-    def __init__(self, stocks: DataFrame, folder: str, name: str, columns: str, keys: list[str]):
-        super().__init__(stocks.sparkSession, folder)
-        self.tickers = stocks.select(*STOCK)
+
+class _SeriesJob(_PriceJob):
+    """A job whose rows depend on up to `lead_in` earlier bars, of `history` or of past batches."""
+
+    lead_in: int
+
+    def __init__(self, stocks: DataFrame, history: DataFrame, folder: str):
+        super().__init__(stocks, folder)
+        self.history = history
         self.winners = self._table("winners", PRICE_UPDATES, FACT_KEY)
-        self.table = self._table(name, columns, keys)
 
     @abstractmethod
-    def derive(self, winners: DataFrame) -> DataFrame:
-        """The rows to write, from all winners of the stocks that have an `is_fresh` one.
-
-        A row with `is_gone` deletes its key.
-        """
+    def derive(self, series: DataFrame) -> DataFrame:
+        """The rows of `table` for each bar of a merged series; `is_gone` if the bar has none."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return updates.latest_versions(feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(batch)
-        touched = broadcast_if_small(fresh.select(*FACT_KEY))
-        others = (
-            self.winners.read(before=batch_id)
-            .join(touched, "stock_id", "left_semi")
-            .join(touched, list(FACT_KEY), "left_anti")
-        )
-        winners = others.withColumn("is_fresh", F.lit(False)).unionByName(
-            fresh.withColumn("is_fresh", F.lit(True))
-        )
-        rows = self.derive(winners).join(self.tickers, "stock_id")
+        fresh, earlier = checkpoint(batch), self.winners.read(before=batch_id)
+        series = updates.merged_series(self.history, fresh, self.lead_in, earlier)
+        is_affected = (F.col("origin") != updates.STORED) & updates.near_winner(self.lead_in)
+        rows = self.derive(series.withColumn("is_affected", is_affected)).where("is_affected")
         writes = [
             lambda: self.winners.upsert(fresh, version=batch_id),
-            lambda: self.table.upsert(rows, remove_if=F.col("is_gone"), version=batch_id),
+            lambda: self._upsert(rows, batch_id, remove_if=F.col("is_gone")),
         ]
         run_together(self.spark, writes)
 
 
-class MonthlySummary(_DerivedFromWinners):
-    """Keeps `table`, each stock's monthly figures. A superseded version leaves no trace in them."""
+class LiveFeatures(_SeriesJob):
+    """Keeps the features of the bars that continue each stock's stored history."""
 
-    def __init__(self, stocks: DataFrame, folder: str):
-        columns = (
-            "ticker string, month date, trading_days bigint, avg_close_price double, "
-            "min_close_price double, max_close_price double, total_volume bigint"
-        )
-        super().__init__(stocks, folder, "monthly_summary", columns, ["ticker", "month"])
-
-    def derive(self, winners: DataFrame) -> DataFrame:
-        months = updates.monthly_summary(winners, F.max("is_fresh").alias("is_fresh"))
-        return months.where("is_fresh").withColumn("is_gone", F.lit(False))
+    table_name = "features"
+    columns = "ticker string, trade_date date, " + ", ".join(f"{name} double" for name in FEATURES)
+    lead_in = features.LOOKBACK
 
+    def __init__(self, star: Star, folder: str):
+        recent = checkpoint(updates.last_bars(star.daily_prices, self.lead_in))
+        super().__init__(star.stocks, recent, folder)
+        self.ends = recent.groupBy("stock_id").agg(F.max("trade_date").alias("stored_until"))
 
-class LiveFeatures(_DerivedFromWinners):
-    """Keeps `table`, the features of the bars that continue each stock's history in `star`."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        is_later = F.isnull("stored_until") | (F.col("trade_date") > F.col("stored_until"))
+        super().store(batch.join(self.ends, "stock_id", "left").where(is_later), batch_id)
 
-    def __init__(self, star: Star, folder: str):
-        columns = ", ".join(["ticker string, trade_date date", *[f"{n} double" for n in FEATURES]])
-        super().__init__(star.stocks, folder, "features", columns, _BAR)
-        self.history = checkpoint(updates.last_bars(star.daily_prices, features.LOOKBACK))
+    def derive(self, series: DataFrame) -> DataFrame:
+        return features.with_features(series).withColumn("is_gone", features.lacks_features())
 
-    def derive(self, winners: DataFrame) -> DataFrame:
-        is_affected = updates.near_marked_bar("is_fresh", before=features.LOOKBACK)
-        series = updates.extended_series(self.history, checkpoint(winners))
-        return (
-            features.with_features(series.withColumn("is_affected", is_affected))
-            .where("is_affected")
-            .withColumn("is_gone", features.lacks_features())
-        )
 
+class QualityAlerts(_SeriesJob):
+    """Keeps the advisory rules that incoming bars fail. A late bar can withdraw an alert."""
 
-class QualityAlerts(_DerivedFromWinners):
-    """Keeps `table`, the advisory rules that incoming bars fail. Later bars can withdraw one."""
+    table_name = "alerts"
+    columns = "ticker string, trade_date date, check_name string, prev_date date"
+    lead_in = 1
 
     def __init__(self, star: Star, folder: str):
-        columns = "ticker string, trade_date date, check_name string, prev_date date"
-        super().__init__(star.stocks, folder, "alerts", columns, _BAR)
-        self.history = star.daily_prices
+        super().__init__(star.stocks, star.daily_prices, folder)
 
-    def derive(self, winners: DataFrame) -> DataFrame:
-        series = updates.merged_series(self.history, checkpoint(winners), lead_in=1)
-        is_affected = F.col("is_update") & updates.near_marked_bar("is_fresh", before=1)
+    def derive(self, series: DataFrame) -> DataFrame:
         return (
             updates.with_failed_checks(series)
-            .withColumn("is_affected", is_affected)
-            .where("is_affected")
             .withColumn("check_name", F.explode_outer("failed_checks"))
             .withColumn("is_gone", F.isnull("check_name"))
         )

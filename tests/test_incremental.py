@@ -7,7 +7,7 @@ from barloom.operators import constraints, features, updates
 from barloom.operators.star import Star
 from barloom.plans import incremental
 from barloom.sources.tables import read_star, read_table
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.made_up import day, star, table, update
 
 
@@ -67,6 +67,15 @@ def test_a_row_that_loses_a_feature_is_deleted(spark, out):
     assert tuples(featured.read(), "trade_date") == [(day(19),), (day(20),), (day(22),)]
 
 
+def test_old_history_is_dropped_before_the_one_shuffle(spark):
+    stored = star(spark, {"A": [10] * 50, "UNTOUCHED": [10] * 50}).daily_prices
+    winners = table(spark, "price_updates", [update(1, 1, 48, 11.0)])
+    series = updates.merged_series(stored, winners, lead_in=2)
+    assert "3, Partial" in plan_of(series)
+    closes = [(day(46), 10), (day(47), 10), (day(48), 11), (day(49), 10)]
+    assert tuples(series, "trade_date", "close_price") == closes
+
+
 def test_counts_that_do_not_add_up_fail():
     constraints.reconcile_counts(5, loaded=3, quarantined=2)
     with pytest.raises(IntegrityError, match="3 loaded"):
