@@ -7,6 +7,7 @@ tallies of large nodes (`levels`), and tasks finish the small nodes of a forest
 """
 
 from barloom.models.trees.forest import Forest, random_forest
+from barloom.models.trees.records import pack_records
 from barloom.models.trees.single import decision_tree, tune_decision_tree
 
-__all__ = ["Forest", "decision_tree", "random_forest", "tune_decision_tree"]
+__all__ = ["Forest", "decision_tree", "pack_records", "random_forest", "tune_decision_tree"]

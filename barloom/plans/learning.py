@@ -10,7 +10,7 @@ from barloom.models import comparison
 from barloom.models.inputs import model_rows, with_prediction
 from barloom.models.logistic import LogisticModel, logistic_regression
 from barloom.models.moments import feature_correlation
-from barloom.models.trees import decision_tree, random_forest
+from barloom.models.trees import decision_tree, pack_records, random_forest
 from barloom.operators import evaluation, features
 from barloom.plans.layout import Layout
 from barloom.schemas import FEATURED_BARS
@@ -33,10 +33,12 @@ def train_and_compare_models(
     Stores their test predictions and all evaluation tables, and returns these by name.
     """
     rows = model_rows(read_stage(spark, out.featured_bars, FEATURED_BARS))
-    forest = cache(partial(random_forest, rows))
+    packed = pack_records(rows)
+    # Grown once, while the other models fit, and then asked again for its importances.
+    forest = cache(partial(random_forest, packed))
     classifiers = {
         "logistic_regression": logistic_regression,
-        "decision_tree": lambda _: decision_tree(rows).where(~features.is_train()),
+        "decision_tree": lambda _: decision_tree(packed).where(~features.is_train()),
         "random_forest": lambda _: forest().predictions(),
         **(challengers or {}),
     }

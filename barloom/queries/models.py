@@ -39,7 +39,7 @@ def per_stock_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of one Gini tree of depth 5, for training and test rows alike."""
-    return trees.decision_tree(_rows(spark, data_dir))
+    return trees.decision_tree(trees.pack_records(_rows(spark, data_dir)))
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a forest of 300 trees of depth up to 30."""
-    return trees.random_forest(_rows(spark, data_dir)).predictions()
+    return trees.random_forest(trees.pack_records(_rows(spark, data_dir))).predictions()
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve inputs on which the forest relies most."""
-    return trees.random_forest(_rows(spark, data_dir)).feature_importance()
+    return trees.random_forest(trees.pack_records(_rows(spark, data_dir))).feature_importance()
 
 
 def next_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
