@@ -17,6 +17,10 @@ class EmptyInputError(BarloomError, ValueError):
     """An input has no rows, and the job has no meaningful result without any."""
 
 
+class OccupiedOutputError(BarloomError, FileExistsError):
+    """An output path holds something other than an earlier output."""
+
+
 class IntegrityError(BarloomError, RuntimeError):
     """A load breaks a constraint, or its row counts do not add up."""
 

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, for use on their own or in the staged jobs."""
+"""Transformations from DataFrames to DataFrames, for use on their own or in the staged jobs.
+
+Most are lazy. Those that need a global order, a measured size or several passes run Spark jobs
+when called, and checkpoint into the shared folder.
+"""

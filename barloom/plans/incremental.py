@@ -28,8 +28,8 @@ def upsert_daily_prices(
 ) -> DataFrame:
     """Merge the winners of `feed` into a price table, and return the bars that changed.
 
-    Invalid messages go to quarantine. The merged table is checked before readers see it, so a
-    merge that fails or stops leaves the earlier table in place and can simply be run again.
+    Invalid messages replace the quarantine in `out`. The merged table is checked before readers
+    see it, so a merge that fails or stops leaves the earlier table in place and can be run again.
     """
     spark, stored = table.spark, table.read()
     winners = checkpoint(updates.winning_updates(feed, stocks))
@@ -50,7 +50,7 @@ def upsert_daily_prices(
         checks = [
             lambda: constraints.enforce(constraints.check_constraints(merged, stocks)),
             lambda: constraints.reconcile_counts(
-                merged.count(), stored=stored_rows, inserted=inserted.count()
+                stored_rows + inserted.count(), merged=merged.count()
             ),
         ]
         run_together(spark, checks)

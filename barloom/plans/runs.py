@@ -19,10 +19,9 @@ from barloom.operators.ingest import DEFAULT_START
 from barloom.operators.star import Star
 from barloom.plans import exports, learning, preparation
 from barloom.plans.layout import Layout
-from barloom.session import small_table
 from barloom.sources import files
 from barloom.sources.landing import read_landed_bars
-from barloom.sources.tables import read_star, read_table, read_vendor_bars
+from barloom.sources.tables import read_star, read_table, read_vendor_bars, read_watchlist
 
 log = logging.getLogger(__name__)
 
@@ -111,10 +110,7 @@ class Run:
         return preparation.read_loaded_star(self.spark, self.out.star)
 
     def _ingest(self) -> dict[str, DataFrame]:
-        if self.tickers is None:
-            watchlist = self._input("watchlist")
-        else:
-            watchlist = small_table(self.spark, zip(self.tickers), "ticker string")
+        watchlist = read_watchlist(self.spark, self.data_dir, self.tickers)
         vendor = read_vendor_bars(self.spark, self.data_dir)
         preparation.ingest_vendor_bars(
             vendor, watchlist, self.out, self.start, self.end, self.strict

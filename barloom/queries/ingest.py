@@ -1,6 +1,7 @@
 """From the vendor's delivery and from raw files to rows."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from barloom.plans import preparation
 from barloom.queries.common import output_layout, strip_sql
 from barloom.schemas import RAW_FIELDS, RAW_PRICES
 from barloom.sources import landing, raw_csv
-from barloom.sources.tables import read_table, read_vendor_bars
+from barloom.sources.tables import read_table, read_vendor_bars, read_watchlist
 
 _REQUESTS_SQL = f"""
 SELECT upper({strip_sql("ticker")}) AS ticker, count(*) AS request_count
@@ -28,12 +29,13 @@ def ingest_vendor_bars(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
     start: datetime.date = ingest.DEFAULT_START,
     end: datetime.date | None = None,
 ) -> DataFrame:
-    """Land the watchlist's bars as one raw CSV file per ticker, and return them as read back."""
+    """Land the requested tickers' bars as raw CSV, a file each, and return them as read back."""
     out = output_layout(spark, out_dir, "ingest")
-    watchlist = read_table(spark, data_dir, "watchlist")
+    watchlist = read_watchlist(spark, data_dir, tickers)
     preparation.ingest_vendor_bars(read_vendor_bars(spark, data_dir), watchlist, out, start, end)
     return landing.read_landed_bars(spark, out.landing)
 
@@ -43,7 +45,7 @@ INGEST_VENDOR_BARS_SQL = f"SELECT * EXCLUDE (row_id) FROM ({REQUESTED_BARS_SQL})
 
 def download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the vendor delivered for each requested ticker, and which requests came back empty."""
-    watchlist = read_table(spark, data_dir, "watchlist")
+    watchlist = read_watchlist(spark, data_dir)
     return ingest.download_coverage(read_vendor_bars(spark, data_dir), watchlist)
 
 

@@ -6,10 +6,10 @@ on what was written rather than computing it again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.errors import MissingInputError
+from barloom.errors import MissingInputError, OccupiedOutputError
 from barloom.sources import files
 
 # RFC 4180 quoting, with padding left alone.
@@ -21,6 +21,9 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the names begin that an unfinished write leaves behind.
+_OUTPUT_FILES = ("part-", ".part-", "_temporary", "__magic")
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the job that wrote `path` got as far as committing it."""
@@ -32,6 +35,16 @@ def _require_complete(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"{path} is missing or half-written; run the stage that makes it")
 
 
+def _replacing_output(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites `path`, provided that it holds nothing but a job's own files."""
+    spark = frame.sparkSession
+    if not is_complete(spark, path):
+        for name in files.list_names(spark, path):
+            if not name.startswith(_OUTPUT_FILES):
+                raise OccupiedOutputError(f"{path} is no earlier output: it holds {name}")
+    return frame.write.mode("overwrite")
+
+
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet output; fails unless it was written to the end."""
     _require_complete(spark, path)
@@ -40,7 +53,7 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_stage(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` as Parquet."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing_output(frame, path).parquet(path)
     return read_stage(frame.sparkSession, path, frame.schema)
 
 
@@ -60,5 +73,5 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def write_result(frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as a folder of headed CSV parts, which in turn give its rows in order."""
     ordered = frame.orderBy(*order) if order else frame
-    ordered.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    _replacing_output(ordered, path).options(**CSV_FORMAT).csv(path)
     return read_result(frame.sparkSession, path, frame.schema)

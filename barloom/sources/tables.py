@@ -1,11 +1,13 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
 from barloom.errors import MissingInputError
 from barloom.operators.star import Star
-from barloom.session import shuffle_width
+from barloom.session import shuffle_width, small_table
 from barloom.sources import files
 
 
@@ -31,6 +33,15 @@ def read_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_existing_path(spark, data_dir, "vendor_bars"))
 
 
+def read_watchlist(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """The given tickers, or else those of the stored watchlist."""
+    if tickers is None:
+        return read_table(spark, data_dir, "watchlist")
+    return small_table(spark, zip(tickers), schemas.WATCHLIST)
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """Both tables of the star schema; fails if one is missing."""
     return Star(*(read_table(spark, data_dir, name) for name in Star._fields))

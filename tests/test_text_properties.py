@@ -5,14 +5,20 @@ import io
 import math
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.functions import parsing, text
 from barloom.session import small_table
 
-few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+few_large_examples = settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
 
 
 def evaluate(spark, expression, texts):
