@@ -5,8 +5,9 @@ the same again, and a node gets the same split whether its rows lie in one task
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -85,6 +86,22 @@ class Tree:
         if not 0 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1:
             raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, and min_leaf at least 1")
 
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        """One for the bootstrap, and one for each input that a node draws."""
+        seeds = np.random.SeedSequence([self.seed, self.number])
+        return seeds.generate_state(1 + round(math.sqrt(self.input_count)), np.uint64)
+
+    def draw_rows(self, row_keys: np.ndarray) -> np.ndarray:
+        """How often the bootstrap draws each row."""
+        chance = _uniform(row_keys, self._salts[:1])
+        return (chance >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int16)
+
+    def draw_inputs(self, nodes: Collection[int]) -> np.ndarray:
+        """For each node, about the square root of the number of inputs, in rising order."""
+        drawn = _uniform(np.array(list(nodes))[:, None], self._salts[1:]) * self.input_count
+        return np.sort(drawn.astype(np.int64))
+
     def size(self, node: int) -> int:
         """The number of rows that reach the node, test rows included."""
         return int(self.tallies[node][0])
@@ -125,11 +142,7 @@ class Sample:
         self.own_input = np.ascontiguousarray(records["own_input"])
         weight = records["is_train"].astype(np.int16)
         if tree.seed is not None:
-            # One salt for the bootstrap, and one for each input that a node draws.
-            seeds = np.random.SeedSequence([tree.seed, tree.number])
-            self.salts = seeds.generate_state(1 + round(math.sqrt(tree.input_count)), np.uint64)
-            chance = _uniform(records["row_key"], self.salts[:1])
-            weight *= (chance >= _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int16)
+            weight *= tree.draw_rows(records["row_key"])
         self.kind = 2 * weight + records["label"]
         # Per feature, the cell of each row in a histogram over bins and kinds.
         self.cells = bins * np.int16(_KINDS) + self.kind
@@ -171,14 +184,14 @@ class Sample:
         """The splits of these nodes on the features, and on the indicators, offered to each."""
         nodes, groups = np.array(list(members)), list(members.values())
         whole = np.array([self.tree.tallies[node] for node in members])
-        offered = self._offered_inputs(nodes)
+        offered = self._offered_inputs(members)
         found = (self._feature_splits(groups, offered), self._indicator_splits(groups, offered))
         return [Candidates(nodes[group], *split, whole[group]) for group, *split in found]
 
     def grow(self, root: int) -> Members:
         """Grow the tree below a node whose rows are all in this sample; return the leaves."""
         tree = self.tree
-        tree.tallies.setdefault(root, self.tally(self.rows))
+        tree.tallies[root] = self.tally(self.rows)
         leaves = {root: self.rows}
         newest = [root]
         while open_nodes := {node: leaves[node] for node in newest if tree.may_split(node)}:
@@ -225,13 +238,12 @@ class Sample:
     def _first_rows(self, inputs: np.ndarray) -> np.ndarray:
         return self.own_input.searchsorted(inputs.astype(self.own_input.dtype))
 
-    def _offered_inputs(self, nodes: np.ndarray) -> np.ndarray:
-        """A row of rising input numbers per node: all, or about the square root of their number."""
-        if self.tree.seed is None:
-            present = self.own_input[np.diff(self.own_input, prepend=0) > 0]
-            return np.tile(np.concatenate([np.arange(len(FEATURES)), present]), (len(nodes), 1))
-        drawn = _uniform(nodes[:, None], self.salts[1:]) * self.tree.input_count
-        return np.sort(drawn.astype(np.int64))
+    def _offered_inputs(self, nodes: Collection[int]) -> np.ndarray:
+        """A row of rising input numbers per node: its draw, or all inputs that occur here."""
+        if self.tree.seed is not None:
+            return self.tree.draw_inputs(nodes)
+        present = self.own_input[np.diff(self.own_input, prepend=0) > 0]
+        return np.tile(np.concatenate([np.arange(len(FEATURES)), present]), (len(nodes), 1))
 
 
 def samples(records: np.ndarray, trees: Iterable[Tree]) -> Iterator[Sample]:
