@@ -6,8 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_LISTED_DAYS = 200
 
-def is_any_day(name: str, days: Sequence[datetime.date]) -> Column:
-    """Like `isin`, but sent to Spark as one text; `isin` takes several calls for each date."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{name}` IN ({literals})") if days else F.lit(False)
+
+def covers_days(name: str, days: Sequence[datetime.date]) -> Column:
+    """A scan filter that lets at least these days through: a list of few, or the span of many."""
+    # As text, because a Python date would reach Spark through Java's partly Julian calendar.
+    literals = [f"DATE '{day.isoformat()}'" for day in sorted(days)]
+    if len(literals) > _MAX_LISTED_DAYS:
+        return F.expr(f"`{name}` BETWEEN {literals[0]} AND {literals[-1]}")
+    return F.expr(f"`{name}` IN ({', '.join(literals)})") if literals else F.lit(False)

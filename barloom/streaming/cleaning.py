@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barloom.functions.dates import is_any_day
+from barloom.functions.dates import covers_days
 from barloom.operators import cleaning
 from barloom.operators.joins import broadcast_if_small
 from barloom.schemas import RAW_BARS, RAW_FIELDS, TYPED_BARS
@@ -61,7 +61,7 @@ class CleanBars(StreamJob):
         touched = broadcast_if_small(batch.select(*cleaning.COPY_KEY).distinct()).select(key)
         rivals = (
             self.first_copies.read(before=batch_id)
-            .where(F.isnull("date") | is_any_day("date", days))
+            .where(F.isnull("date") | covers_days("date", days))
             .select("*", key, F.lit(True).alias("was_stored"))
             .join(touched, "copy_key", "left_semi")
             .drop("copy_key")

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.functions import numeric, parsing, statistics, text
+from barloom.functions import dates, numeric, parsing, statistics, text
 from barloom.session import small_table
+from tests.made_up import day
 
 
 def evaluate(spark, expression, inputs, kind="string"):
@@ -63,6 +64,16 @@ def test_csv_fields_split_outside_quotes_only(spark):
     assert evaluate(spark, fields, list(expected)) == expected
 
 
+def test_a_day_filter_never_hides_a_wanted_day(spark):
+    ancient = [datetime.date(1, 1, 1), datetime.date(1582, 10, 10)]
+    wanted = ancient + [day(n) for n in range(0, 600, 2)]
+    probes = [*ancient, day(0), day(1), day(2), day(600)]
+    passing = {0: [], 4: wanted[:4], 300: probes[:-1]}
+    for count, expected in passing.items():
+        found = evaluate(spark, dates.covers_days("x", wanted[:count]), probes, "date")
+        assert [probe for probe in probes if found[probe]] == expected
+
+
 def test_halves_round_to_even_without_a_negative_zero(spark):
     rounded = evaluate(spark, numeric.round_half_even("x", 2), [0.125, 0.375, -0.001], "double")
     assert list(rounded.values()) == [0.12, 0.38, 0.0]
