@@ -19,9 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm import arrays, linking
+from barloom.llm import arrays
 from barloom.llm.columns import digest, document_id, document_text, unwrap_rows, wrap_rows
 from barloom.llm.frames import join_spread, materialize, used_salts
+from barloom.llm.linking import (
+    OUTCOMES,
+    Pairs,
+    Tile,
+    deal_tiles,
+    distinct_items,
+    link_classes,
+    map_tiles,
+)
 
 _BANDS = 32
 _MAX_BAND_ROWS = 8
@@ -99,18 +108,18 @@ class JaccardJoin:
     def _classes(self, documents: DataFrame) -> DataFrame:
         texts = documents.select(document_id().alias("id"), digest(document_text()), document_text())
         sketches = materialize(texts.mapInArrow(self._sketch, _SKETCHES))
-        items = linking.distinct_items(sketches.where("shingles > 0"), "shingles", "signature")
+        items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature")
 
         signed = items.select("item", "signature")
-        tiles = linking.deal_tiles(self._bucket_members(items).join(signed, "item"))
-        pruned = linking.map_tiles(tiles, _BUCKET, self._prune_tile, tiles.drop("signature").schema)
+        tiles = deal_tiles(self._bucket_members(items).join(signed, "item"))
+        pruned = map_tiles(tiles, _BUCKET, self._prune_tile, tiles.drop("signature").schema)
         survivors = materialize(pruned)
 
         wanted = items.drop("salts", "shingles").join(survivors, "item", "semi")
         fetched = texts.join(wanted, ["id", "digest"]).dropDuplicates(["id", "digest"])
         to_verify = survivors.join(fetched.drop("digest"), "item")
-        outcomes = linking.map_tiles(to_verify, _BUCKET, self._verify_tile, linking.OUTCOMES)
-        return linking.link_classes(sketches, items, outcomes)
+        outcomes = map_tiles(to_verify, _BUCKET, self._verify_tile, OUTCOMES)
+        return link_classes(sketches, items, outcomes)
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all shingles, repeats included, and the texts' bounds among them."""
@@ -150,7 +159,7 @@ class JaccardJoin:
         part = F.pmod(F.xxhash64("item"), "reach").alias("part")
         return shared.select(*_BUCKET, "item", "reach", part)
 
-    def _plausible_pairs(self, tile: linking.Tile) -> Iterator[linking.Pairs]:
+    def _plausible_pairs(self, tile: Tile) -> Iterator[Pairs]:
         """The pairs that first agree in this tile's band and survive every step of pruning."""
         size, band = len(tile.rows), tile.shared("band")
         values = arrays.bytes_of(tile.rows["signature"])[0].view(_VALUE)
@@ -169,17 +178,17 @@ class JaccardJoin:
                 first, second, matches = first[stays], second[stays], matches[stays]
             yield first, second
 
-    def _prune_tile(self, tile: linking.Tile) -> pa.RecordBatch:
+    def _prune_tile(self, tile: Tile) -> pa.RecordBatch:
         """The members that are in a plausible pair."""
         is_needed = np.zeros(len(tile.rows), bool)
         for first, second in self._plausible_pairs(tile):
             is_needed[first] = is_needed[second] = True
         return tile.rows.drop_columns("signature").filter(is_needed)
 
-    def _verify_tile(self, tile: linking.Tile) -> pa.RecordBatch:
+    def _verify_tile(self, tile: Tile) -> pa.RecordBatch:
         sizes, overlaps = _set_overlaps(*self._shingles(tile.rows["text"]), tile.left, tile.right)
 
-        def verified(pairs: linking.Pairs) -> linking.Pairs:
+        def verified(pairs: Pairs) -> Pairs:
             first, second = pairs
             common = overlaps[first, second - tile.right.start]
             is_link = common / (sizes[first] + sizes[second] - common) >= self.threshold

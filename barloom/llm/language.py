@@ -13,10 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm import arrays, kneser_ney
+from barloom.llm import arrays
 from barloom.llm.calibration import fit_logistic, sigmoid
 from barloom.llm.columns import document_id, document_text
 from barloom.llm.frames import materialize
+from barloom.llm.kneser_ney import (
+    UNIFORM_BITS,
+    CharacterModel,
+    Grams,
+    build_models,
+    count_grams,
+    probabilities,
+)
 
 UNDETERMINED = "und"
 
@@ -37,7 +45,7 @@ class LanguageIdentifier:
     """Character models by language, with the highest cross-entropy that each one accepts."""
 
     order: int
-    models: Mapping[str, kneser_ney.CharacterModel]
+    models: Mapping[str, CharacterModel]
     limits: Mapping[str, float] = field(default_factory=dict)
     weights: tuple[float, float] = _PRIOR_WEIGHTS
 
@@ -65,14 +73,14 @@ class LanguageIdentifier:
         return texts.mapInArrow(predict_all, schema)
 
     def _judge(self, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
-        grams = kneser_ney.Grams(texts, self.order)
+        grams = Grams(texts, self.order)
         lengths = np.diff(grams.bounds)
         filled = np.flatnonzero(lengths)
         names = [*sorted(self.models), UNDETERMINED]
         # The last two rows stand for guessing, the only rival of a lone language.
-        entropies = np.full((len(names) + 1, len(texts)), float(kneser_ney.UNIFORM_BITS))
+        entropies = np.full((len(names) + 1, len(texts)), float(UNIFORM_BITS))
         models = [self.models[name] for name in names[:-1]]
-        for row, chances in zip(entropies, kneser_ney.probabilities(models, grams.distinct)):
+        for row, chances in zip(entropies, probabilities(models, grams.distinct)):
             bits = np.add.reduceat(-np.log2(chances).take(grams.codes), grams.bounds[filled])
             row[filled] = bits / lengths[filled]
 
@@ -110,13 +118,13 @@ def fit_languages(
     examples = documents.select(F.col("lang").cast("string"), document_text()).dropna()
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     first_model = F.concat(F.when(calibrates, _FINAL).otherwise(_TRIAL), "lang").alias("model")
-    by_fold = kneser_ney.count_grams(examples.select(first_model, "text"), order)
+    by_fold = count_grams(examples.select(first_model, "text"), order)
     # What counts for a trial model counts for the final one too.
     both = F.array_distinct(F.array("model", F.overlay("model", F.lit(_FINAL), 1)))
     counts = by_fold.withColumn("model", F.explode(both)).groupBy("model", "gram")
     counts = materialize(counts.agg(F.sum("count").alias("count")))
 
-    built = kneser_ney.build_models(counts, order, max_grams)
+    built = build_models(counts, order, max_grams)
     trial, final = (
         LanguageIdentifier(order, {key[1:]: model for key, model in built.items() if key[0] == kind})
         for kind in (_TRIAL, _FINAL)

@@ -22,10 +22,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm import linking
 from barloom.llm.arrays import bounds_of, run_bounds
 from barloom.llm.columns import digest
 from barloom.llm.frames import materialize, seeded_sample
+from barloom.llm.linking import (
+    OUTCOMES,
+    Pairs,
+    Tile,
+    deal_tiles,
+    distinct_items,
+    link_classes,
+    map_tiles,
+)
 
 # The pivots are broadcast, so their number and all their components together are bounded. Cells
 # that grow too large as a result are tiled.
@@ -62,16 +70,16 @@ def embedding_near_duplicates(
         F.when(_has_direction(vector), digest(vector)).alias("digest"),
         vector.alias("vector"),
     )
-    items = linking.distinct_items(rows, "vector")
+    items = distinct_items(rows, "vector")
     points = items.select("item", "id", "copies", "vector", F.size("vector").alias("dimensions"))
 
     pivots = embeddings.sparkSession.sparkContext.broadcast(_draw_pivots(points, cell_rows))
     place = partial(_place, pivots, math.sqrt(2 - 2 * threshold))
     schema = f"{points.schema.toDDL()}, home int, visits array<int>"
     placed = materialize(points.mapInArrow(place, schema))
-    tiles = linking.deal_tiles(_cell_members(placed, min(2 * cell_rows, _PART_ROWS)))
-    outcomes = linking.map_tiles(tiles, _CELL, partial(_join_tile, threshold), linking.OUTCOMES)
-    classes = linking.link_classes(rows, items, outcomes).drop("digest")
+    tiles = deal_tiles(_cell_members(placed, min(2 * cell_rows, _PART_ROWS)))
+    outcomes = map_tiles(tiles, _CELL, partial(_join_tile, threshold), OUTCOMES)
+    classes = link_classes(rows, items, outcomes).drop("digest")
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
 
@@ -151,7 +159,7 @@ def _cell_members(placed: DataFrame, part_rows: int) -> DataFrame:
     )
 
 
-def _join_tile(threshold: float, tile: linking.Tile) -> pa.RecordBatch:
+def _join_tile(threshold: float, tile: Tile) -> pa.RecordBatch:
     """Two vectors that visit each other's cells meet twice; the lower cell counts their link."""
     vectors, home = _unit_vectors(tile.rows["vector"]), tile.column("home")
     visits = tile.rows["lower_visits"]
@@ -159,7 +167,7 @@ def _join_tile(threshold: float, tile: linking.Tile) -> pa.RecordBatch:
     made = pc.list_parent_indices(visits).to_numpy() * _MAX_PIVOTS + visits.flatten().to_numpy()
     made = np.append(made, len(home) * _MAX_PIVOTS)
 
-    def counted_here(pairs: linking.Pairs) -> linking.Pairs:
+    def counted_here(pairs: Pairs) -> Pairs:
         resident, other = pairs
         return_visit = resident * _MAX_PIVOTS + home[other]
         is_new = made[made.searchsorted(return_visit)] != return_visit
