@@ -9,214 +9,71 @@ Exact copies are folded first, and a pair is handled only in the first band in w
 Large buckets are tiled. Counting the links among n near copies still takes n² / 2 comparisons.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm import arrays
 from barloom.llm.columns import digest, document_id, document_text, unwrap_rows, wrap_rows
 from barloom.llm.frames import join_spread, materialize, used_salts
-from barloom.llm.linking import (
-    OUTCOMES,
-    Pairs,
-    Tile,
-    deal_tiles,
-    distinct_items,
-    link_classes,
-    map_tiles,
-)
-
-_BANDS = 32
-_MAX_BAND_ROWS = 8
-# The low bits of a minimum are enough to tell it from others; chance matches only prune less.
-_VALUE = np.dtype(np.uint16)
+from barloom.llm.linking import OUTCOMES, deal_tiles, distinct_items, link_classes, map_tiles
+from barloom.llm.minhash import BANDS, VALUE, Similarity
+
+# A tile has two parts, each with about this many documents or shingles, whichever is less.
+_PART_ROWS = 2048
 _PART_SHINGLES = 2**19
-_CELLS_AT_ONCE = 2**22
 
 _BUCKET = ["band", "bucket"]
+_DOCUMENT = ["id", "digest"]
 _SKETCHES = "id long, digest struct<high: long, low: long>, shingles long, signature binary"
 
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """Links the documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
-
-    A text shorter than a shingle is one shingle. A text without words, or with a null id, links
-    with nothing. Repeated rows link with each other, and texts whose lowest id is the same fall
-    into one class.
-
-    Attributes:
-        shingle_words: The number of consecutive words in a shingle.
-        tolerance: The posterior probability below which a pair is dropped, and the most that the
-            chance may be of no band bringing a pair at the threshold together. Shingles are
-            compared by 64-bit hashes, so no link is reported below the threshold.
-        part_rows: A bucket with more documents is tiled. Changes only the cost.
-    """
+def jaccard_join(
+    documents: DataFrame, similarity: Similarity = Similarity(), part_rows: int = _PART_ROWS
+) -> DataFrame:
+    """Per row: `doc_id`, `n_links` to other rows that are similar to it, `class_id` and `kept`.
 
-    threshold: float = 0.8
-    shingle_words: int = 5
-    tolerance: float = 5e-6
-    part_rows: int = 2048
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.part_rows) < 1:
-            raise ValueError("threshold must be above 0 and at most 1, and sizes at least 1")
-        if not self.band_rows:
-            raise ValueError(f"{_BANDS} bands cannot meet this tolerance at so low a threshold")
-
-    @cached_property
-    def band_rows(self) -> int:
-        """The most MinHash values that a band may have within the tolerance."""
-        misses = ((1 - self.threshold**rows) ** _BANDS for rows in range(1, _MAX_BAND_ROWS + 1))
-        return sum(miss <= self.tolerance for miss in misses)
-
-    @cached_property
-    def required_matches(self) -> list[int]:
-        """After each step of `_BANDS` compared values, the fewest matches that keep a pair.
-
-        Under a uniform prior, m matches among n give the similarity a Beta(m + 1, n - m + 1)
-        posterior, whose mass above t is the chance that Binomial(n + 1, t) is at most m.
-        """
-        t, required = self.threshold, []
-        for n in range(_BANDS, _BANDS * self.band_rows + 1, _BANDS):
-            chances = [math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)]
-            required.append(int(np.cumsum(chances).searchsorted(self.tolerance)))
-        return required
-
-    def classes(self, documents: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_links` to other rows, `class_id` and `kept`.
-
-        A class is all that links lead to, and is named by its smallest id, which is `kept`.
-        """
-        return self._classes(documents).drop("digest").withColumnRenamed("id", "doc_id")
-
-    def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
-        """The input without the documents that are not `kept`, and with repeated rows once."""
-        keys = ["id", "digest"]
-        dropped = self._classes(documents).where(~F.col("kept")).select(*keys)
-        rows = wrap_rows(documents, document_id().alias("id"), digest(document_text()))
-        first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(F.to_json("row"))))
-        kept = rows.join(materialize(dropped), keys, "anti").withColumn("first", first == 1)
-        return unwrap_rows(kept.where("first"))
-
-    def _classes(self, documents: DataFrame) -> DataFrame:
-        texts = documents.select(document_id().alias("id"), digest(document_text()), document_text())
-        sketches = materialize(texts.mapInArrow(self._sketch, _SKETCHES))
-        items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature")
-
-        signed = items.select("item", "signature")
-        tiles = deal_tiles(self._bucket_members(items).join(signed, "item"))
-        pruned = map_tiles(tiles, _BUCKET, self._prune_tile, tiles.drop("signature").schema)
-        survivors = materialize(pruned)
-
-        wanted = items.drop("salts", "shingles").join(survivors, "item", "semi")
-        fetched = texts.join(wanted, ["id", "digest"]).dropDuplicates(["id", "digest"])
-        to_verify = survivors.join(fetched.drop("digest"), "item")
-        outcomes = map_tiles(to_verify, _BUCKET, self._verify_tile, OUTCOMES)
-        return link_classes(sketches, items, outcomes)
-
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles, repeats included, and the texts' bounds among them."""
-        words = arrays.Words(texts)
-        counts = np.diff(words.bounds)
-        padding = np.where(counts > 0, np.maximum(self.shingle_words - counts, 0), 0)
-        hashes = np.insert(words.hashes(), words.bounds[1:].repeat(padding), 0)
-        bounds = arrays.bounds_of(counts + padding)
-        starts = arrays.window_starts(bounds, self.shingle_words)
-        return arrays.window_hashes(hashes, self.shingle_words)[starts], starts.searchsorted(bounds)
-
-    def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Multiplying by an odd number permutes the shingles' hashes; each gives one minimum."""
-        size = _BANDS * self.band_rows
-        multipliers = arrays.mix(np.arange(1, size + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        for batch in arrays.slices(batches):
-            shingles, bounds = self._shingles(batch["text"])
-            values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(bounds))
-            minima = [np.minimum.reduceat(values * by, bounds[filled]) for by in multipliers]
-            signatures = np.zeros((len(batch), size), _VALUE)
-            signatures[filled] = np.transpose(minima)
-            packed = arrays.binary_array(signatures.ravel(), size * np.arange(len(batch) + 1))
-            sized = batch.drop_columns("text").append_column("shingles", np.diff(bounds))
-            yield sized.append_column("signature", packed)
-
-    def _bucket_members(self, items: DataFrame) -> DataFrame:
-        """The numbers of the items that share a bucket, in parts of bounded rows and shingles."""
-        width = self.band_rows * _VALUE.itemsize
-        bands = (F.xxhash64(F.substring("signature", n * width + 1, width)) for n in range(_BANDS))
-        members = items.select("item", "shingles", F.posexplode(F.array(*bands)).alias(*_BUCKET))
-        rows = F.count("*")
-        parts = F.ceil(F.greatest(rows / self.part_rows, F.sum("shingles") / _PART_SHINGLES))
-        buckets = members.groupBy(*_BUCKET).agg(
-            rows.alias("rows"), F.least(parts, rows).alias("reach"), used_salts("item")
-        )
-        shared = join_spread(members, buckets.where("rows > 1"), _BUCKET, "item")
-        part = F.pmod(F.xxhash64("item"), "reach").alias("part")
-        return shared.select(*_BUCKET, "item", "reach", part)
-
-    def _plausible_pairs(self, tile: Tile) -> Iterator[Pairs]:
-        """The pairs that first agree in this tile's band and survive every step of pruning."""
-        size, band = len(tile.rows), tile.shared("band")
-        values = arrays.bytes_of(tile.rows["signature"])[0].view(_VALUE)
-        powers = np.full(self.band_rows, arrays.MULTIPLIER).cumprod()
-        earlier = np.ascontiguousarray((values.reshape(size, _BANDS, -1)[:, :band] @ powers).T)
-        steps = values.reshape(size, -1, _BANDS).swapaxes(0, 1)
-
-        def meet_here_first(rows: slice, columns: slice) -> np.ndarray:
-            return (earlier[:, rows, None] != earlier[:, None, columns]).all(axis=0)
-
-        for first, second in tile.pairs_where(meet_here_first):
-            matches = np.zeros(len(first), np.int16)
-            for step, required in zip(steps, self.required_matches, strict=True):
-                matches += (step[first] == step[second]).sum(axis=1, dtype=np.int16)
-                stays = matches >= required
-                first, second, matches = first[stays], second[stays], matches[stays]
-            yield first, second
-
-    def _prune_tile(self, tile: Tile) -> pa.RecordBatch:
-        """The members that are in a plausible pair."""
-        is_needed = np.zeros(len(tile.rows), bool)
-        for first, second in self._plausible_pairs(tile):
-            is_needed[first] = is_needed[second] = True
-        return tile.rows.drop_columns("signature").filter(is_needed)
-
-    def _verify_tile(self, tile: Tile) -> pa.RecordBatch:
-        sizes, overlaps = _set_overlaps(*self._shingles(tile.rows["text"]), tile.left, tile.right)
-
-        def verified(pairs: Pairs) -> Pairs:
-            first, second = pairs
-            common = overlaps[first, second - tile.right.start]
-            is_link = common / (sizes[first] + sizes[second] - common) >= self.threshold
-            return first[is_link], second[is_link]
-
-        return tile.outcomes(map(verified, self._plausible_pairs(tile)))
-
-
-def _set_overlaps(
-    elements: np.ndarray, bounds: np.ndarray, left: slice, right: slice
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each run's number of distinct elements, and how many each left run shares with each right.
-
-    The overlaps are products of incidence matrices over the elements that occur in several runs.
+    A class is all that links lead to, and is named by its smallest id, which is `kept`. A text
+    without words, or with a null id, links with nothing. Repeated rows link with each other, and
+    texts whose lowest id is the same fall into one class. `part_rows` changes only the cost.
     """
-    sets = len(bounds) - 1
-    order = elements.argsort()
-    numbered = arrays.run_numbers(arrays.run_bounds(elements[order]))
-    cells = np.sort(numbered * sets + arrays.run_numbers(bounds)[order])
-    element, owner = np.divmod(cells[arrays.run_bounds(cells)[:-1]], sets)
-    sizes, owners = np.bincount(owner, minlength=sets), np.diff(arrays.run_bounds(element))
-    owner, shared = owner[(owners > 1).repeat(owners)], arrays.bounds_of(owners[owners > 1])
-
-    overlaps = np.zeros((left.stop - left.start, right.stop - right.start))
-    step = max(1, _CELLS_AT_ONCE // sets)
-    for start in range(0, len(shared) - 1, step):
-        lot = shared[start : start + step + 1]
-        incidence = np.zeros((sets, len(lot) - 1), np.float32)
-        incidence[owner[lot[0] : lot[-1]], arrays.run_numbers(lot)] = 1
-        overlaps += incidence[left] @ incidence[right].T
-    return sizes, overlaps
+    classes = _classes(documents, similarity, part_rows)
+    return classes.drop("digest").withColumnRenamed("id", "doc_id")
+
+
+def keep_representatives(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `jaccard_join` keeps, and only one of those that are equal in id and text."""
+    dropped = _classes(documents, similarity, _PART_ROWS).where(~F.col("kept")).select(*_DOCUMENT)
+    rows = wrap_rows(documents, document_id().alias("id"), digest(document_text()))
+    rank = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.xxhash64(F.to_json("row"))))
+    ranked = rows.join(materialize(dropped), _DOCUMENT, "anti").withColumn("rank", rank)
+    return unwrap_rows(ranked.where("rank = 1"))
+
+
+def _classes(documents: DataFrame, similarity: Similarity, part_rows: int) -> DataFrame:
+    texts = documents.select(document_id().alias("id"), digest(document_text()), document_text())
+    sketches = materialize(texts.mapInArrow(similarity.sketch, _SKETCHES))
+    items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature")
+
+    members = _bucket_members(items, similarity.band_rows, part_rows)
+    tiles = deal_tiles(members.join(items.select("item", "signature"), "item"))
+    pruned = map_tiles(tiles, _BUCKET, similarity.prune, tiles.drop("signature").schema)
+    survivors = materialize(pruned)
+
+    wanted = items.drop("salts", "shingles").join(survivors, "item", "semi")
+    fetched = texts.join(wanted, _DOCUMENT).dropDuplicates(["item"]).drop("digest")
+    outcomes = map_tiles(survivors.join(fetched, "item"), _BUCKET, similarity.verify, OUTCOMES)
+    return link_classes(sketches, items, outcomes)
+
+
+def _bucket_members(items: DataFrame, band_rows: int, part_rows: int) -> DataFrame:
+    """The numbers of the items that share a bucket, in parts of bounded rows and shingles."""
+    width = band_rows * VALUE.itemsize
+    bands = (F.xxhash64(F.substring("signature", n * width + 1, width)) for n in range(BANDS))
+    members = items.select("item", "shingles", F.posexplode(F.array(*bands)).alias(*_BUCKET))
+    rows = F.count("*")
+    parts = F.ceil(F.greatest(rows / part_rows, F.sum("shingles") / _PART_SHINGLES))
+    buckets = members.groupBy(*_BUCKET).agg(
+        rows.alias("rows"), F.least(parts, rows).alias("reach"), used_salts("item")
+    )
+    shared = join_spread(members, buckets.where("rows > 1"), _BUCKET, "item")
+    part = F.pmod(F.xxhash64("item"), "reach").alias("part")
+    return shared.select(*_BUCKET, "item", "reach", part)

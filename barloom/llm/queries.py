@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.columns import document_text, words
 from barloom.llm.frames import materialize
-from barloom.llm.jaccard_join import JaccardJoin
+from barloom.llm.jaccard_join import jaccard_join
 from barloom.llm.language import fit_languages
 from barloom.llm.mixing import mix_sources
 from barloom.llm.packing import pack_documents
@@ -173,7 +173,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links at a five-word Jaccard similarity of 0.8 or more, and its class."""
-    return JaccardJoin().classes(read_corpus_table(spark, data_dir))
+    return jaccard_join(read_corpus_table(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
