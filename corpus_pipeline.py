@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.columns import WORD, unwrap_rows, wrap_rows
-from barloom.llm.jaccard_join import JaccardJoin
+from barloom.llm.jaccard_join import keep_representatives
 from barloom.llm.mixing import mix_sources, repeat_copies
 from barloom.llm.packing import pack_documents
 from barloom.llm.quality import screen_quality
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without words or without an id is a group of its own.
     """
-    return JaccardJoin().drop_near_duplicates(docs)
+    return keep_representatives(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
