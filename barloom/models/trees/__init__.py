@@ -1,9 +1,8 @@
 """Gini decision trees and forests on the features and one indicator per ticker.
 
-MLlib's trees hold a dense array of all inputs for every row, and gather the whole model in one
-process. With an indicator per ticker the first grows with the square of the data, and a deep
-forest outgrows its training rows. Here a row takes 25 bytes (`records`), Spark aggregates the
-tallies of large nodes (`levels`), and tasks finish the small nodes of a forest (`forest`).
+MLlib's trees hold a dense array of all inputs for every row, which with an indicator per ticker
+grows with the square of the data. Here a row takes 25 bytes (`records`) and never moves. Tasks
+tally the rows they hold (`tallies`), and Spark adds the tallies up and picks the splits (`levels`).
 """
 
 from barloom.models.trees.forest import Forest, random_forest
