@@ -3,6 +3,7 @@
 import posixpath
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its own value, then those of the open `session_setting` blocks.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,16 +47,25 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the duration of a `with` block."""
-    earlier = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a setting of the session for the duration of a `with` block.
+
+    Blocks may overlap across threads; the last one to end restores the session's own value.
+    """
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, key), [spark.conf.get(key, None)])
+        spark.conf.set(key, value)
+        values.append(value)
     try:
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, earlier)
+        with _overrides_lock:
+            del values[-1 - values[::-1].index(value)]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _overrides[spark, key]
 
 
 def _is_single_machine(spark: SparkSession) -> bool:

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from barloom.session import run_together, shared_folder, work_folder
+from barloom.session import run_together, session_setting, shared_folder, work_folder
 
 
 def cluster_session(settings):
@@ -29,6 +29,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_overlapping_changes_of_a_setting_restore_it_once_all_have_ended(spark):
+    first, second = (session_setting(spark, "barloom.test", value) for value in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("barloom.test") == "b"
+    assert spark.conf.get("barloom.test", None) is None
+
+
 def test_concurrent_actions_keep_their_order_and_report_failure(spark):
     assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
