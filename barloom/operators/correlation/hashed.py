@@ -1,54 +1,60 @@
 """Finding near-identical stocks without comparing all pairs.
 
-Random hyperplanes (Charikar, 2002) hash a year of returns so that series at a small angle tend
-to share a bucket. Only stocks in one bucket are compared, exactly and in tiles, so a crowded
-bucket is spread over tasks rather than cut short. Several bands of hashes make misses rare.
+Random hyperplanes (Charikar, 2002) turn a year of returns into a short signature, in which series
+at a small angle differ in few bits. A band is a few of these bits, and stocks that agree in one
+share a bucket. Only tickers and signatures go to the buckets of all bands. A series is fetched
+where its stock first meets another with a close signature, and is compared there exactly. Both
+steps work in tiles, so a crowded bucket is spread over tasks rather than cut short.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from barloom.operators.correlation.tiles import (
     BLOCK_STOCKS,
     PAIR_COLUMNS,
-    Tile,
-    map_tiles,
+    correlate,
+    map_block_pairs,
     pack_returns,
     unpack,
+    varies_on,
 )
 from barloom.operators.joins import with_group_figures
 from barloom.session import checkpoint
 
 _DAYS_PER_YEAR = 366
+_WEEKDAYS_PER_YEAR = 261
+_VIEWS = 2
+_BITS_PER_VIEW = 512
 # Hashes are made long enough for buckets of about this many stocks, if unrelated stocks
 # correlate this much through the market.
 _BUCKET_STOCKS = 256
 _MARKET_CORRELATION = 0.3
-# Days that only one stock has widen a pair's angle; the bands allow for this much of its cosine.
-_OVERLAP_ALLOWANCE = 0.95
 _MISS_RATE = 0.05
+# Signatures may differ by this many standard deviations more than those of a pair at the limit.
+_LEEWAY = 3.0
 # In the damped view, returns are cut off at this many median absolute deviations.
 _DAMPING = 6.0
 
+_BUCKET = ["year", "band", "hash"]
+_MEMBERS = "year int, band int, hash bigint, ticker string, signature binary"
+
 
 def _agreement(cosine: float) -> float:
     """The chance that a random hyperplane leaves two series on the same side."""
     return 1 - math.acos(cosine) / math.pi
 
 
-def hash_shape(stocks: int, min_correlation: float) -> tuple[int, int]:
+def hash_shape(stocks: int, min_cosine: float) -> tuple[int, int]:
     """The bits per hash and the bands per view that suit this many stocks."""
     thinning = _BUCKET_STOCKS / max(stocks, 1)
     bits = max(2, math.ceil(math.log(thinning, _agreement(_MARKET_CORRELATION))))
-    collision = _agreement(min_correlation * _OVERLAP_ALLOWANCE) ** bits
-    return bits, math.ceil(math.log(_MISS_RATE) / math.log1p(-collision))
+    return bits, math.ceil(math.log(_MISS_RATE) / -(_agreement(min_cosine) ** bits))
 
 
 def _views(stocks: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -66,16 +72,47 @@ def _views(stocks: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.nan_to_num(view - np.nanmean(view, axis=1, keepdims=True))
 
 
-def _with_hashes(packed: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:
-    def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).standard_normal((2, _DAYS_PER_YEAR, bands * bits))
+class _Signatures:
+    """How series are signed, and which pairs of a bucket are worth comparing."""
+
+    def __init__(self, stocks: int, min_cosine: float, seed: int):
+        (bits, bands), self._seed = hash_shape(stocks, min_cosine), seed
+        order = np.random.default_rng(seed).random((_VIEWS * bands, _BITS_PER_VIEW)).argsort()
+        # The bands take turns between the views.
+        self._band_bits = order[:, :bits] + np.arange(len(order))[:, None] % _VIEWS * _BITS_PER_VIEW
+        in_band = np.zeros((len(order), _VIEWS * _BITS_PER_VIEW), bool)
+        np.put_along_axis(in_band, self._band_bits, True, axis=1)
+        self._masks = np.packbits(in_band, axis=1).view(np.uint64)
+        differing = _BITS_PER_VIEW * (1 - _agreement(min_cosine))
+        self._max_differing = differing + _LEEWAY * math.sqrt(differing * _agreement(min_cosine))
+
+    def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each packed series by its `signature` and its `hashes`, one for each band."""
+        shape = _VIEWS, _DAYS_PER_YEAR, _BITS_PER_VIEW
+        planes = np.random.default_rng([self._seed, 1]).standard_normal(shape)
         for batch in batches:
             sides = np.hstack([view @ planes[i] > 0 for i, view in enumerate(_views(batch))])
-            hashes = sides.reshape(len(batch), -1, bits) @ (1 << np.arange(bits))
-            yield batch.append_column("hashes", pa.array(list(hashes), pa.list_(pa.int64())))
-
-    schema = StructType([*packed.schema, StructField("hashes", ArrayType(LongType()))])
-    return packed.mapInArrow(add_hashes, schema)
+            hashes = [sides[:, bits] @ (1 << np.arange(len(bits))) for bits in self._band_bits]
+            yield (
+                batch.select(["year", "ticker"])
+                .append_column("signature", pa.array(map(bytes, np.packbits(sides, axis=1))))
+                .append_column("hashes", pa.array(list(np.column_stack(hashes))))
+            )
+
+    def candidates(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that are close in some view and have met in no earlier band."""
+        ours, theirs = (
+            np.frombuffer(b"".join(of["signature"].to_pylist()), np.uint64).reshape(len(of), -1)
+            for of in (left, right)
+        )
+        differing = np.bitwise_count(ours.T[:, :, None] ^ np.ascontiguousarray(theirs.T)[:, None])
+        by_view = differing.reshape(_VIEWS, -1, len(left), len(right)).sum(axis=1, dtype=np.int16)
+        is_close = by_view.min(axis=0) <= self._max_differing
+        rows, columns = np.nonzero(np.triu(is_close, 1) if left is right else is_close)
+        for mask in self._masks[: left["band"][0].as_py()]:
+            is_new = ((ours[rows] ^ theirs[columns]) & mask).any(axis=1)
+            rows, columns = rows[is_new], columns[is_new]
+        return rows, columns
 
 
 def approx_correlated_pairs(
@@ -86,29 +123,35 @@ def approx_correlated_pairs(
     block_stocks: int = BLOCK_STOCKS,
 ) -> DataFrame:
     """Nearly all pairs that reach both limits within a calendar year, with their exact figures."""
-
-    def close_pairs(tile: Tile) -> pa.Table:
-        found = tile.related(min_days, min_correlation)
-        rows, columns = np.nonzero(np.triu(found) if tile.on_diagonal else found)
-        # A pair may share a bucket in several bands; only the first of them reports it.
-        left, right = (np.vstack(side["hashes"].to_numpy()) for side in (tile.left, tile.right))
-        for earlier_band in range(tile.left["band"][0].as_py()):
-            is_new = left[rows, earlier_band] != right[columns, earlier_band]
-            rows, columns = rows[is_new], columns[is_new]
-        return tile.pairs(rows, columns).append_column("year", pc.take(tile.left["year"], rows))
-
     yearly = pack_returns(returns, by=[F.year("trade_date").alias("year")])
-    can_qualify = (F.size("days") >= min_days) & (F.array_min("values") < F.array_max("values"))
-    packed = checkpoint(yearly.where(can_qualify))
+    packed = checkpoint(yearly.where(varies_on(min_days)))
     largest_year = packed.groupBy("year").count().agg(F.max("count")).first()[0] or 0
-    hashed = checkpoint(_with_hashes(packed, *hash_shape(largest_year, min_correlation), seed))
-
-    bucket = ["year", "band", "hash"]
-    members = hashed.select("*", F.posexplode("hashes").alias("band", "hash"))
-    sized = with_group_figures(members, bucket, "ticker", stocks=F.count("*"))
-    shared, blocks = sized.where(F.col("stocks") > 1), F.ceil(F.col("stocks") / block_stocks)
-    columns = f"{PAIR_COLUMNS}, year int"
-    return map_tiles(shared, blocks, close_pairs, columns, bucket).select(
+    # Days that only one stock has widen a pair's angle, most if each has half of the other days.
+    overlap = min(1.0, 2 * min_days / (_WEEKDAYS_PER_YEAR + min_days))
+    signatures = _Signatures(largest_year, min_correlation * overlap, seed)
+
+    def with_a_candidate(left: pa.Table, right: pa.Table) -> pa.Table:
+        sides = zip((left, right), signatures.candidates(left, right), strict=True)
+        needed = pa.concat_tables(side.take(np.unique(rows)) for side, rows in sides)
+        return needed.select([*_BUCKET, "ticker", "signature"])
+
+    def close_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
+        tile, (rows, columns) = correlate(left, right), signatures.candidates(left, right)
+        found = tile.related(min_days, min_correlation)[rows, columns]
+        rows, columns = rows[found], columns[found]
+        return tile.pairs(rows, columns).append_column("year", left["year"].take(rows))
+
+    def in_buckets(members: DataFrame, work: Callable[..., pa.Table], columns: str) -> DataFrame:
+        sized = with_group_figures(members, _BUCKET, "ticker", stocks=F.count("*"))
+        blocks = F.ceil(F.col("stocks") / block_stocks)
+        return map_block_pairs(sized.where(F.col("stocks") > 1), blocks, work, columns, _BUCKET)
+
+    signed_columns = "year int, ticker string, signature binary, hashes array<bigint>"
+    signed = checkpoint(packed.mapInArrow(signatures.sign, signed_columns))
+    members = signed.select("*", F.posexplode("hashes").alias("band", "hash")).drop("hashes")
+    wanted = checkpoint(in_buckets(members, with_a_candidate, _MEMBERS).distinct())
+    fetched = wanted.join(packed, ["year", "ticker"])
+    return in_buckets(fetched, close_pairs, f"{PAIR_COLUMNS}, year int").select(
         "year",
         F.least("ticker_a", "ticker_b").alias("ticker_a"),
         F.greatest("ticker_a", "ticker_b").alias("ticker_b"),

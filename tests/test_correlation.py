@@ -2,24 +2,26 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barloom.operators import correlation
+from barloom.operators.correlation import tiles
 from barloom.operators.correlation.hashed import hash_shape
-from barloom.session import small_table
 from tests.comparing import tuples
 from tests.made_up import day
 
 
 def returns_of(spark, matrix):
     """A stock for each row of `matrix`, with no return where it holds NaN."""
-    rows = [
-        (stock, f"T{stock:03d}", day(number), value)
-        for (stock, number), value in np.ndenumerate(matrix)
-        if not np.isnan(value)
-    ]
-    schema = "stock_id bigint, ticker string, trade_date date, daily_return double"
-    return small_table(spark, rows, schema)
+    stocks, numbers = np.nonzero(~np.isnan(matrix))
+    columns = {
+        "stock_id": stocks,
+        "ticker": pa.array(f"T{stock:03d}" for stock in range(len(matrix))).take(stocks),
+        "trade_date": pa.array(map(day, range(matrix.shape[1]))).take(numbers),
+        "daily_return": matrix[stocks, numbers],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def test_the_matrix_is_exact_on_holes_constants_and_outliers(spark):
@@ -81,6 +83,32 @@ def test_hashing_finds_nearly_all_close_pairs_and_only_those(spark):
     assert len(planted & found.keys()) >= 0.95 * len(planted) > 100
 
 
+def test_hashing_finds_pairs_that_share_just_enough_days_among_thousands(spark, configure):
+    configure("spark.sql.execution.arrow.localRelationThreshold", "0")
+    random = np.random.default_rng(4)
+    leaders = random.normal(size=(1500, 260)) + 0.5 * random.normal(size=260)
+    partners = leaders + 0.5 * random.normal(size=leaders.shape)
+    leaders[:, :30], partners[:, 230:] = np.nan, np.nan
+    close = np.flatnonzero(pd.DataFrame(leaders.T).corrwith(pd.DataFrame(partners.T)) >= 0.9)
+    found = correlation.approx_correlated_pairs(returns_of(spark, np.vstack([leaders, partners])))
+    pairs = tuples(found, "ticker_a", "ticker_b", "common_days")
+    assert set(pairs) <= {(*sorted([f"T{n:03d}", f"T{n + 1500}"]), 200) for n in close}
+    assert len(pairs) >= 0.9 * len(close) > 900
+
+
+def test_tiles_of_different_eras_are_skipped_without_losing_a_peer(spark):
+    matrix = np.random.default_rng(5).normal(size=(40, 200))
+    matrix[::2, 100:], matrix[1::2, :41] = np.nan, np.nan
+    returns = returns_of(spark, matrix)
+    block = tiles.pack_returns(returns).toArrow()
+    assert len(list(tiles.tiles_of(block, block, 20, min_days=60))) == 2
+
+    exact = pd.DataFrame(matrix.T).corr(min_periods=60).rename(index="T{:03d}".format)
+    expected = [peer for stock in exact for peer in exact[stock].nlargest(6).index[1:]]
+    peers = correlation.top_correlated_peers(returns, block_stocks=3)
+    assert [row[2] for row in tuples(peers)] == expected
+
+
 def test_hashes_lengthen_with_the_market_while_bands_grow_slowly():
     (few_bits, few_bands), (bits, bands) = hash_shape(10**3, 0.9), hash_shape(10**6, 0.9)
     assert bits > few_bits
