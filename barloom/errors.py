@@ -17,6 +17,14 @@ class EmptyInputError(BarloomError, ValueError):
     """An input has no rows, and the job has no meaningful result without any."""
 
 
+class HiddenFilesError(BarloomError, OSError):
+    """Input files have names that make Spark pass over them."""
+
+
+class OversizedOutputError(BarloomError, OverflowError):
+    """A result is too large for the single value that has to hold it."""
+
+
 class OccupiedOutputError(BarloomError, FileExistsError):
     """An output path holds something other than an earlier output."""
 

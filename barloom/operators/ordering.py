@@ -16,7 +16,7 @@ from barloom.session import checkpoint, shuffle_width
 MAX_WINDOW_ROWS = 25_000
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `_range`, which rises with `order`. The checkpoint fixes Spark's random range bounds."""
     return checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
@@ -33,7 +33,7 @@ def running_totals(
 
     `order` must have no ties. Only one row of subtotals per partition is collected.
     """
-    ranged = _in_ranges(frame, order)
+    ranged = in_ranges(frame, order)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     subtotals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
 
@@ -69,7 +69,7 @@ def with_predecessor(
         whole_group = Window.partitionBy(group).orderBy(*order)
         return frame.withColumn("previous", F.lag(row).over(whole_group))
 
-    ranged = _in_ranges(frame, [group, *order])
+    ranged = in_ranges(frame, [group, *order])
     # One row per partition: the last of each range, addressed to the next range.
     handed_on = (
         ranged.groupBy("_range")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.errors import EmptyInputError
+from barloom.errors import EmptyInputError, OversizedOutputError
 from barloom.functions.statistics import total
 from barloom.operators import distributions, profiles, reports, series
 from barloom.operators.correlation import return_correlation
@@ -16,9 +16,8 @@ from barloom.plans.layout import Layout
 from barloom.session import checkpoint, run_together
 from barloom.sources.outputs import write_result, write_stage
 
-# Beyond this many stocks their tickers no longer fit in one text value of the key findings; the
-# per-stock summary lists them in any case.
-MAX_LISTED_TICKERS = 10_000_000
+# No text value in Spark can be longer.
+_MAX_VALUE_BYTES = 2**31 - 16
 
 
 class Report(NamedTuple):
@@ -145,13 +144,15 @@ def run_reports(
 def export_summary(star: Star, out: Layout) -> dict[str, DataFrame]:
     """Export the per-stock summary, descriptive statistics and key findings; fails without bars."""
     summary = checkpoint(profiles.summary_by_stock(star))
-    stock_count = summary.count()
-    if not stock_count:
+    listed = F.sum(F.octet_length("ticker") + len(profiles.TICKER_SEPARATOR))
+    if not (list_bytes := summary.agg(listed).first()[0]):
         raise EmptyInputError("There are no bars to summarise")
+    if list_bytes > _MAX_VALUE_BYTES:
+        raise OversizedOutputError(f"No single value can hold {list_bytes} bytes of tickers")
     tables = {
         "summary_by_stock": summary.orderBy("ticker"),
         "descriptive_stats": profiles.descriptive_stats(star.bars()).orderBy("ticker"),
-        "key_findings": profiles.key_findings(summary, stock_count <= MAX_LISTED_TICKERS),
+        "key_findings": profiles.key_findings(summary),
     }
     writes = [partial(write_result, rows, out.summary(name)) for name, rows in tables.items()]
     return dict(zip(tables, run_together(summary.sparkSession, writes), strict=True))
