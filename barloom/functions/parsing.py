@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import nan_to_null
-from barloom.functions.text import empty_to_null
+from barloom.functions.text import empty_to_null, strip
 
 _ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
@@ -16,6 +16,10 @@ _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 # A double holds every whole number below the first size; no 64-bit integer reaches the second.
 _EXACT_IN_DOUBLE = 2.0**53
 _BEYOND_64_BITS = 1e19
+# With more digits than this, a double may round up to the next whole number. So may a decimal,
+# unless the fraction is cut after the 19th significant digit.
+_DIGITS_IN_DOUBLE = 15
+_SURPLUS_DECIMALS = r"\A(?=.*\.)([+-]?[0.]*+(?:\.?\d){19}(?:\d*\.)?)\d*"
 
 
 def _matching(name: str, pattern: str) -> Column:
@@ -36,8 +40,10 @@ def _decimal_text(name: str) -> Column:
     return F.when(is_plain, text).otherwise(_matching(name, _DECIMAL))
 
 
-def parse_date(name: str) -> Column:
-    """A real calendar day written as YYYY-MM-DD."""
+def parse_date(name: str, date_format: str | None = None) -> Column:
+    """A real calendar day written as YYYY-MM-DD, or else in a Spark pattern like `MM/dd/yyyy`."""
+    if date_format:
+        return F.try_to_date(strip(name), date_format)
     return _matching(name, _ISO_DAY).try_cast("date")
 
 
@@ -52,6 +58,8 @@ def parse_volume(name: str) -> Column:
     """A decimal number truncated toward zero, provided that it fits in 64 bits."""
     digits = _decimal_text(name)
     number = digits.try_cast("double")
-    return F.when(F.abs(number) < _EXACT_IN_DOUBLE, number.try_cast("long")).when(
-        F.abs(number) < _BEYOND_64_BITS, digits.try_cast("decimal(38,18)").try_cast("long")
+    is_exact = (F.octet_length(name) <= _DIGITS_IN_DOUBLE) & (F.abs(number) < _EXACT_IN_DOUBLE)
+    decimal = F.regexp_replace(digits, _SURPLUS_DECIMALS, "$1").try_cast("decimal(38,19)")
+    return F.when(is_exact | (F.abs(number) < 1), number.try_cast("long")).when(
+        F.abs(number) < _BEYOND_64_BITS, decimal.try_cast("long")
     )

@@ -54,12 +54,12 @@ def value_fault() -> Column:
     )
 
 
-def coerce_types(raw: DataFrame) -> DataFrame:
+def coerce_types(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the eight text fields of raw bars. The struct `raw` keeps their original text."""
     return require_columns(raw, RAW_BARS.names).select(
         "row_id",
         "source_file",
-        parse_date("date").alias("date"),
+        parse_date("date", date_format).alias("date"),
         *[parse_number(price).alias(price) for price in RAW_PRICES],
         parse_volume("volume").alias("volume"),
         normalize_ticker("ticker").alias("ticker"),
@@ -94,12 +94,12 @@ def drop_bad_ranges(complete: DataFrame) -> DataFrame:
     return complete.where(~has_bad_range())
 
 
-def screen_first_copies(raw: DataFrame) -> DataFrame:
+def screen_first_copies(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """The first copy of each raw bar, with `copies` and its `reject_reason` if it has one.
 
     The cleaned bars and all audit counts follow from this one table.
     """
-    return dedupe_bars(coerce_types(raw)).withColumn("reject_reason", value_fault())
+    return dedupe_bars(coerce_types(raw, date_format)).withColumn("reject_reason", value_fault())
 
 
 def kept_bars(screened: DataFrame) -> DataFrame:
@@ -107,9 +107,9 @@ def kept_bars(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnull("reject_reason")).select(*TYPED_BARS.names)
 
 
-def clean_bars(raw: DataFrame, companies: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, companies: DataFrame, date_format: str | None = None) -> DataFrame:
     """The typed raw bars that pass every rule, with their company's name."""
-    return attach_company(kept_bars(screen_first_copies(raw)), companies)
+    return attach_company(kept_bars(screen_first_copies(raw, date_format)), companies)
 
 
 def screen_all_copies(typed: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def screen_all_copies(typed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_bars(raw: DataFrame) -> DataFrame:
+def rejected_bars(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """The raw bars that cleaning drops, as they came, with `reject_reason` and `first_row_id`."""
-    rejected = screen_all_copies(coerce_types(raw)).where(F.isnotnull("reject_reason"))
+    rejected = screen_all_copies(coerce_types(raw, date_format)).where(F.isnotnull("reject_reason"))
     return rejected.select("row_id", "source_file", "raw.*", "reject_reason", "first_row_id")

@@ -1,7 +1,8 @@
 """The eight stages in order, from a vendor's delivery to evaluated models.
 
 Each stage reads what earlier ones stored in the output folder. The first failure ends a run, and
-a resumed run starts at the first stage that was not recorded as finished.
+a resumed run starts at the first stage that was not recorded as finished. Until the latest
+cleaned bars are loaded, the stages after the load work on them directly.
 """
 
 import datetime
@@ -21,6 +22,7 @@ from barloom.plans import exports, learning, preparation
 from barloom.plans.layout import Layout
 from barloom.sources import files
 from barloom.sources.landing import read_landed_bars
+from barloom.sources.raw_csv import scan_raw_csv
 from barloom.sources.tables import read_star, read_table, read_vendor_bars, read_watchlist
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ class Run:
         start: The first date to ingest.
         end: The first date not to ingest.
         strict: Fail on a ticker without bars, or a file without the required columns.
+        date_format: The Spark pattern of the raw dates, if they are not YYYY-MM-DD.
         skip_charts: Chart tables to leave out.
         raw_from_input: Clean the `raw_bars` table of `data_dir` in place of the landing folder.
         star_from_input: Work on the star schema of `data_dir` in place of the loaded one.
@@ -51,6 +54,7 @@ class Run:
     start: datetime.date = DEFAULT_START
     end: datetime.date | None = None
     strict: bool = False
+    date_format: str | None = None
     skip_charts: Sequence[str] = ()
     raw_from_input: bool = False
     star_from_input: bool = False
@@ -107,6 +111,9 @@ class Run:
     def _star(self) -> Star:
         if self.star_from_input:
             return read_star(self.spark, self.data_dir)
+        finished = self.finished_stages()
+        if "clean" in finished and "load" not in finished:
+            return preparation.star_of_cleaned_bars(self.spark, self._input("companies"), self.out)
         return preparation.read_loaded_star(self.spark, self.out.star)
 
     def _ingest(self) -> dict[str, DataFrame]:
@@ -120,10 +127,12 @@ class Run:
     def _clean(self) -> dict[str, DataFrame]:
         companies = self._input("companies")
         if self.raw_from_input:
-            cleaned = preparation.clean_raw_bars(self._input("raw_bars"), companies, self.out)
+            raw = self._input("raw_bars")
+            cleaned = preparation.clean_raw_bars(raw, companies, self.out, self.date_format)
         else:
+            scan = scan_raw_csv(self.spark, self.out.landing)
             cleaned = preparation.clean_raw_files(
-                self.spark, self.out.landing, companies, self.out, self.strict
+                scan, companies, self.out, self.strict, self.date_format
             )
         return {"cleaned_bars": cleaned}
 

@@ -9,8 +9,8 @@ from barloom.queries.common import half_even_sql, output_layout, strip_sql
 from barloom.queries.ingest import SCAN_RAW_CSV_SQL
 from barloom.schemas import FACT_VALUES, RAW_PRICES, STOCKS
 from barloom.session import checkpoint
-from barloom.sources.landing import unpack_archive
 from barloom.sources.outputs import write_stage
+from barloom.sources.raw_csv import scan_archive
 from barloom.sources.tables import read_table
 
 
@@ -68,9 +68,9 @@ FROM ({KEPT_BARS_SQL}) AS kept LEFT JOIN companies USING (ticker)
 def clean_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archived raw files, and store their cleaned bars with both quality reports."""
     out = output_layout(spark, out_dir, "clean")
-    unpack_archive(read_table(spark, data_dir, "raw_files"), out.landing)
+    scan = scan_archive(read_table(spark, data_dir, "raw_files"))
     companies = read_table(spark, data_dir, "companies")
-    return preparation.clean_raw_files(spark, out.landing, companies, out).drop("row_id")
+    return preparation.clean_raw_files(scan, companies, out).drop("row_id")
 
 
 CLEAN_RAW_FILES_SQL = f"""

@@ -76,8 +76,7 @@ FROM raw_files WHERE ends_with(file_name, '_raw.csv')
 def scan_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archived raw files and read them into one text table, binding columns by name."""
     out = output_layout(spark, out_dir, "scan")
-    landing.unpack_archive(read_table(spark, data_dir, "raw_files"), out.landing)
-    scan = raw_csv.scan_raw_csv(spark, out.landing)
+    scan = raw_csv.scan_archive(read_table(spark, data_dir, "raw_files"))
     preparation.report_refused_files(scan.refused, out)
     return scan.records()
 

@@ -1,6 +1,8 @@
-"""Marker files on whichever file system Spark reads: local, HDFS or an object store."""
+"""Listings and marker files on any file system that Spark reads: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +25,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names directly inside `folder` that match a glob. No others reach Python."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{escaped}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(location))
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of `path`."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def listed_paths(source: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a file source, empty ones included.
+
+    The listing stays in the JVM, which holds it in any case.
+    """
+    spark = source.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     system, location = _locate(spark, path)

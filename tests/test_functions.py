@@ -31,6 +31,10 @@ def test_volumes_truncate_toward_zero_and_keep_all_64_bits(spark):
         "10.9": 10,
         "-5.9": -5,
         "1e3": 1000,
+        "0.99999999999999999": 0,
+        "-41." + "9" * 40: -41,
+        "0.0" + "9" * 40 + "e3": 99,
+        "0.100000000000000000e-999999999": 0,
         "1e-999999999": 0,
         "9007199254740993": 2**53 + 1,
         "9223372036854775807.9": 2**63 - 1,

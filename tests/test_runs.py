@@ -14,7 +14,7 @@ from barloom.plans.runs import Run
 from barloom.queries.runs import run_ml_stages
 from barloom.sources.tables import read_star
 from tests.comparing import assert_same_rows, pairwise_auc
-from tests.made_up import day, star, star_rows, table, update, write_data_folder, write_file
+from tests.made_up import HEADER, day, star, star_rows, table, update, write_data_folder, write_file
 
 
 def read_export(folder):
@@ -82,6 +82,27 @@ def test_a_run_stops_at_a_failure_and_resumes_there(spark, awkward_dir, out, mon
     assert sorted(Path(out.landing).rglob("*")) == landed
 
 
+def test_features_follow_from_american_dates_without_a_load(spark, tmp_path, out):
+    data = write_data_folder(tmp_path / "data", {"companies": []})
+    lines = [f" {day(n):%m/%d/%Y},9,99,1,{10 + n},9,100,zed" for n in range(25)]
+    # An impossible date, made up for the test.
+    lines.append("02/30/2020,1,1,1,1,1,1,zed")
+    Path(out.landing).mkdir(parents=True)
+    Path(out.landing, "zed_raw.csv").write_text("\n".join([HEADER, *lines]))
+    options = ["--data", data, "--out", out.root, "--date-format", "MM/dd/yyyy"]
+    assert cli.main(["run", "clean", "ml", *options]) == 0
+    assert sorted(pd.read_parquet(out.featured_bars).trade_date) == list(map(day, range(19, 25)))
+    assert not Path(out.star).exists()
+
+
+def test_key_findings_list_every_ticker_in_order_over_many_ranges(spark, out, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    closes = {f"{letter}{n}": [1 + n % 7] for letter in "Zaé" for n in range(300)}
+    findings = exports.export_summary(star(spark, closes), out)["key_findings"].first()
+    assert findings.tickers == ", ".join(sorted(closes))
+    assert (findings.stock_count, findings.top_close_ticker) == (900, "Z104")
+
+
 def test_written_metrics_follow_from_the_returned_predictions(spark, awkward_dir, out):
     predictions = run_ml_stages(spark, awkward_dir, out.root).toPandas()
     compared = read_export(out.model("comparison")).set_index("model")
