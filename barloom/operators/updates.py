@@ -62,6 +62,13 @@ def latest_versions(updates: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFr
     return _sound(updates).groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
+def newer_versions(offered: DataFrame, winners: DataFrame) -> DataFrame:
+    """Those of the `latest_versions` of some messages that beat the winner so far, if any."""
+    rank = F.struct("published_at", "update_id")
+    contest = offered.join(winners.select(*FACT_KEY, rank.alias("to_beat")), list(FACT_KEY), "left")
+    return contest.where(F.isnull("to_beat") | (rank > F.col("to_beat"))).drop("to_beat")
+
+
 def winning_updates(updates: DataFrame, stocks: DataFrame) -> DataFrame:
     """The winner of each known stock and day."""
     return latest_versions(updates).join(stocks.select("stock_id"), "stock_id")

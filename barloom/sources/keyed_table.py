@@ -1,53 +1,64 @@
 """Upserts on plain Parquet, for the incremental and streaming jobs.
 
-Each write adds a numbered folder, with the whole table or with just the changed rows, and counts
-once its marker file exists. An upsert therefore writes only what changed, and a write that stops
-halfway leaves the earlier table readable.
+Rows are hashed into buckets. Each write adds a numbered folder with the changed rows by bucket,
+and counts once its marker file exists, which names the versions that make up every bucket. An
+upsert therefore writes only what changed, a reader opens only the buckets that it needs, and a
+write that stops halfway leaves the earlier table readable.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from barloom.errors import IntegrityError
-from barloom.session import small_table
+from barloom.session import shuffle_width, small_table
 from barloom.sources import files
 
 _MARKER = "_PUBLISHED"
+_BUCKET = "key_bucket"
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
-
-class _Version(NamedTuple):
-    number: int
-    is_whole: bool
+# By bucket: the version that holds it whole, then those with its later changes.
+_Layers = Mapping[int, list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which newer rows replace all older rows of the same non-null `keys`.
 
-    Files are sorted by `sort_by`, so that a filter on those columns skips most of each file. After
-    `max_change_sets` folders of changes, an upsert writes the whole table to keep reads short.
+    Attributes:
+        bucket_by: The columns that decide a row's bucket, by default the keys. They must not differ
+            between rows of one key. The first write makes a bucket for each shuffle partition.
+        sort_by: The order within files, so that a filter on these columns skips most of each.
+        max_change_sets: The next upsert rewrites a bucket that has this many sets of changes.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    max_change_sets: int = 64
+    max_change_sets: int = 16
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the version of that number.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the version of that number."""
-        return self._combine(self._in_effect(before))
+        With `near`, only the buckets are read into which one of its rows would fall.
+        """
+        _, layers = self._published(before)
+        if layers and near is not None:
+            touched = near.select(self._bucket(len(layers))).distinct().collect()
+            layers = {bucket: layers[bucket] for (bucket,) in touched}
+        return self._combine(layers)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store `rows` as the first version, unless the table already has one."""
-        if not self._in_effect():
+        if not self._published()[1]:
             self.upsert(rows)
 
     def upsert(
@@ -62,58 +73,74 @@ class KeyedTable:
         A stream passes its batch id as `version`, so that a repeated batch replaces its own first
         attempt. `check` sees the table as it would be, and raises to keep it from being published.
         """
-        latest = max((published.number for published in self._in_effect()), default=-1)
+        latest, _ = self._published()
         number = latest + 1 if version is None else version
         if number < latest:
             raise IntegrityError(f"{self.path} is already beyond version {number}")
-        earlier = self._in_effect(before=number)
-        new = _Version(number, is_whole=not 0 < len(earlier) <= self.max_change_sets)
-        changes = rows.select(
+        layers = self._published(number)[1] or dict.fromkeys(range(shuffle_width(self.spark)), [])
+        crowded = {bucket: of for bucket, of in layers.items() if len(of) > self.max_change_sets}
+        content = rows.select(
             *self.schema.names,
             (F.lit(False) if remove_if is None else remove_if).alias("_removed"),
             F.lit(number).cast("long").alias("_version"),
         )
-        content = self._overlay(self._combine(earlier), changes) if new.is_whole else changes
-        ordered = content.sortWithinPartitions(*self.sort_by) if self.sort_by else content
-        ordered.write.mode("overwrite").parquet(self._folder(new))
+        bucket = self._bucket(len(layers))
+        if crowded:
+            unchanged = self._without(self._combine(crowded), content)
+            content = content.unionByName(unchanged, allowMissingColumns=True)
+        dealt = content.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        writer = dealt.sortWithinPartitions(_BUCKET, *self.sort_by).write.partitionBy(_BUCKET)
+        writer.mode("overwrite").parquet(self._folder(number))
+
+        written = set(files.list_names(self.spark, self._folder(number)))
+        layers = {
+            n: ([] if n in crowded else versions) + [number] * (f"{_BUCKET}={n}" in written)
+            for n, versions in layers.items()
+        }
         if check:
-            check(self._combine([new] if new.is_whole else [*earlier, new]))
-        files.write_text(self.spark, f"{self._folder(new)}/{_MARKER}", "")
-
-    def _combine(self, versions: Sequence[_Version]) -> DataFrame:
-        """A whole version with the sets of changes after it; the latest counts for each key."""
-        if not versions:
+            check(self._combine(layers))
+        files.write_text(self.spark, self._marker(number), json.dumps(list(layers.values())))
+
+    def _bucket(self, buckets: int) -> Column:
+        # A value hashes differently as another type.
+        columns = (F.col(n).cast(self.schema[n].dataType) for n in self.bucket_by or self.keys)
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+    def _combine(self, layers: _Layers) -> DataFrame:
+        """Whole buckets with the sets of changes after them; the latest counts for each key."""
+        wholes = [(bucket, versions[0]) for bucket, versions in layers.items() if versions]
+        later = [(bucket, number) for bucket, versions in layers.items() for number in versions[1:]]
+        if not wholes:
             return small_table(self.spark, [], self.schema)
-        stored = self._scan(versions[:1]).select(*self.schema.names)
-        if len(versions) == 1:
-            return stored
-        changes = self._scan(versions[1:])
-        if len(versions) > 2:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            is_superseded = F.col("_version") < newest
-            changes = changes.withColumn("_removed", F.col("_removed") | is_superseded)
-        return self._overlay(stored, changes)
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return changes.where(~F.col("_removed")).select(*self.schema.names).unionByName(untouched)
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        rows = self._scan(wholes)
+        if later:
+            changes = self._scan(later)
+            unchanged = self._without(rows, changes)
+            if max(map(len, layers.values())) > 2:
+                newest = F.max("_version").over(Window.partitionBy(*self.keys))
+                is_superseded = F.col("_version") < newest
+                changes = changes.withColumn("_removed", F.col("_removed") | is_superseded)
+            rows = changes.unionByName(unchanged)
+        return rows.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema.names)
+
+    def _without(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
+
+    def _scan(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*map(self._folder, versions))
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{version.number:012d}-{'whole' if version.is_whole else 'changes'}"
-
-    def _in_effect(self, before: int | None = None) -> list[_Version]:
-        """The last published whole table and the published changes after it, oldest first."""
-        found: list[_Version] = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if not number.isdigit() or (before is not None and int(number) >= before):
-                continue
-            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                found.append(_Version(int(number), is_whole=kind == "whole"))
-                if found[-1].is_whole:
-                    break
-        return found[::-1]
+        return reader.parquet(*(f"{self._folder(n)}/{_BUCKET}={bucket}" for bucket, n in parts))
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:012d}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder(version)}/{_MARKER}"
+
+    def _published(self, before: int | None = None) -> tuple[int, _Layers]:
+        """The number and the layers of the last published version; -1 and none without any."""
+        numbers = (int(name) for name in files.list_names(self.spark, self.path) if name.isdigit())
+        for number in sorted(numbers, reverse=True):
+            marker = self._marker(number)
+            if (before is None or number < before) and files.exists(self.spark, marker):
+                return number, dict(enumerate(json.loads(files.read_text(self.spark, marker))))
+        return -1, {}

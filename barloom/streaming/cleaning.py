@@ -15,13 +15,15 @@ _RAW_TEXT = StructField("raw", StructType([RAW_BARS[name] for name in RAW_FIELDS
 _FIRST_COPIES = StructType([*TYPED_BARS, _RAW_TEXT])
 _QUARANTINE = StructType([*RAW_BARS, StructField("reject_reason", StringType())])
 _COUNTS = "check_name string, rows_failed bigint"
+_SERIES = ("source_file", "ticker")
 
 
 class CleanBars(StreamJob):
     """Keeps the cleaned `table`, the `quarantine` and the `failure_counts` of the hard rules.
 
-    Each batch is screened together with the stored first copies of its bars. A row that arrives
-    late with a lower `row_id` thus turns the stored one into a duplicate, and withdraws it.
+    Each batch is screened together with the stored first copies of its bars, for which only the
+    buckets of its own series are read. A row that arrives late with a lower `row_id` thus turns the
+    stored one into a duplicate, and withdraws it.
     """
 
     feed_table = "raw_bars"
@@ -29,7 +31,9 @@ class CleanBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.first_copies = self._table("first_copies", _FIRST_COPIES, ["row_id"], sort_by=["date"])
+        self.first_copies = self._table(
+            "first_copies", _FIRST_COPIES, ["row_id"], bucket_by=_SERIES, sort_by=["date"]
+        )
         self.table = self._table("cleaned_bars", TYPED_BARS, ["row_id"])
         self.quarantine = self._table("quarantine", _QUARANTINE, ["row_id"])
         self.failure_counts = self._table("failure_counts", _COUNTS, ["check_name"])
@@ -60,7 +64,7 @@ class CleanBars(StreamJob):
         days = [row.date for row in batch.select("date").dropna().distinct().collect()]
         touched = broadcast_if_small(batch.select(*cleaning.COPY_KEY).distinct()).select(key)
         rivals = (
-            self.first_copies.read(before=batch_id)
+            self.first_copies.read(before=batch_id, near=batch)
             .where(F.isnull("date") | covers_days("date", days))
             .select("*", key, F.lit(True).alias("was_stored"))
             .join(touched, "copy_key", "left_semi")

@@ -12,6 +12,9 @@ from barloom.session import SHUFFLE_PARTITIONS, session_setting, shuffle_width
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.outputs import is_complete, read_stage, write_stage
 
+# No row is ever too late, so state is never dropped, and has to live outside the executors' heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -65,8 +68,11 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        # The first start fixes the number of state partitions for the life of the checkpoint.
-        with session_setting(self.spark, SHUFFLE_PARTITIONS, str(shuffle_width(self.spark))):
+        # The first start fixes the state's store and partitions for the life of the checkpoint.
+        with (
+            session_setting(self.spark, SHUFFLE_PARTITIONS, str(shuffle_width(self.spark))),
+            session_setting(self.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB),
+        ):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -74,7 +80,7 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
     def _table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], sort_by: Sequence[str] = ()
+        self, name: str, schema: StructType | str, keys: Sequence[str], **layout: Sequence[str]
     ) -> KeyedTable:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, f"{self.folder}/{name}", struct, keys, sort_by)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", struct, keys, **layout)

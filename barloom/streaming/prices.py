@@ -1,7 +1,7 @@
 """Tables that follow the feed of new and corrected bars.
 
-Spark's state holds the winning versions, so a batch reaches `store` as the current winners of
-the keys it mentions. Only the figures that depend on those are written again.
+The winning versions are kept once, in Spark's state or in a table bucketed by stock. A batch reads
+only those of the stocks that it mentions, and writes only the figures that depend on its bars.
 """
 
 from abc import abstractmethod
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import features, updates
 from barloom.operators.star import Star
-from barloom.schemas import FACT_KEY, FEATURES, PRICE_UPDATES, STOCK
+from barloom.schemas import DAILY_PRICES, FACT_KEY, FEATURES, PRICE_UPDATES, STOCK
 from barloom.session import checkpoint, run_together
 from barloom.streaming.feeds import StreamJob
 
@@ -62,25 +62,41 @@ class MonthlySummary(_PriceJob):
 
 
 class _SeriesJob(_PriceJob):
-    """A job whose rows depend on up to `lead_in` earlier bars, of `history` or of past batches."""
+    """A job whose rows depend on up to `lead_in` earlier bars, of `history` or of past batches.
 
+    The first start copies the history into buckets by stock; later changes must come by the feed.
+    """
+
+    output_mode = "append"
     lead_in: int
 
     def __init__(self, stocks: DataFrame, history: DataFrame, folder: str):
         super().__init__(stocks, folder)
-        self.history = history
-        self.winners = self._table("winners", PRICE_UPDATES, FACT_KEY)
+        by_stock = {"bucket_by": ["stock_id"], "sort_by": FACT_KEY}
+        self.winners = self._table("winners", PRICE_UPDATES, FACT_KEY, **by_stock)
+        self.history = self._table("history", DAILY_PRICES, FACT_KEY, **by_stock)
+        self.history.initialize(history)
 
     @abstractmethod
     def derive(self, series: DataFrame) -> DataFrame:
         """The rows of `table` for each bar of a merged series; `is_gone` if the bar has none."""
 
+    def admit(self, messages: DataFrame, history: DataFrame) -> DataFrame:
+        """Those of the messages that the job takes notice of."""
+        return messages
+
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return updates.latest_versions(feed)
+        return feed
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earlier = checkpoint(batch), self.winners.read(before=batch_id)
-        series = updates.merged_series(self.history, fresh, self.lead_in, earlier)
+        offered = checkpoint(updates.latest_versions(batch))
+        reads = [
+            lambda: self.history.read(near=offered),
+            lambda: self.winners.read(before=batch_id, near=offered),
+        ]
+        history, earlier = run_together(self.spark, reads)
+        fresh = checkpoint(updates.newer_versions(self.admit(offered, history), earlier))
+        series = updates.merged_series(history, fresh, self.lead_in, earlier)
         is_affected = (F.col("origin") != updates.STORED) & updates.near_winner(self.lead_in)
         rows = self.derive(series.withColumn("is_affected", is_affected)).where("is_affected")
         writes = [
@@ -98,13 +114,12 @@ class LiveFeatures(_SeriesJob):
     lead_in = features.LOOKBACK
 
     def __init__(self, star: Star, folder: str):
-        recent = checkpoint(updates.last_bars(star.daily_prices, self.lead_in))
-        super().__init__(star.stocks, recent, folder)
-        self.ends = recent.groupBy("stock_id").agg(F.max("trade_date").alias("stored_until"))
+        super().__init__(star.stocks, updates.last_bars(star.daily_prices, self.lead_in), folder)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def admit(self, messages: DataFrame, history: DataFrame) -> DataFrame:
+        ends = history.groupBy("stock_id").agg(F.max("trade_date").alias("stored_until"))
         is_later = F.isnull("stored_until") | (F.col("trade_date") > F.col("stored_until"))
-        super().store(batch.join(self.ends, "stock_id", "left").where(is_later), batch_id)
+        return messages.join(ends, "stock_id", "left").where(is_later)
 
     def derive(self, series: DataFrame) -> DataFrame:
         return features.with_features(series).withColumn("is_gone", features.lacks_features())

@@ -1,5 +1,6 @@
 """Upserts on stored tables."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import IntegrityError
-from barloom.session import small_table
+from barloom.session import shuffle_width, small_table
 from barloom.sources import keyed_table
 from tests.comparing import tuples
 
@@ -23,15 +24,30 @@ def upsert(table, *rows, **options):
     table.upsert(small_table(table.spark, rows, COLUMNS), F.isnull("value"), **options)
 
 
-def test_upserts_and_deletions_survive_a_rewrite_of_the_whole_table(table):
-    table = replace(table, max_change_sets=2)
+def folders(frame):
+    """The version and the bucket of each folder that is read."""
+    return {(int(path.split("/")[-3]), path.split("/")[-2]) for path in frame.inputFiles()}
+
+
+def test_upserts_and_deletions_survive_rewrites_of_their_buckets(table):
+    table = replace(table, max_change_sets=1)
     assert tuples(table.read()) == []
     expected = {}
     for changes in ({1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: None, 3: "e"}, {3: None}, {1: "f"}):
         upsert(table, *changes.items())
         expected |= changes
         assert tuples(table.read()) == [row for row in sorted(expected.items()) if row[1]]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+        assert max(Counter(bucket for _, bucket in folders(table.read())).values()) <= 2
+
+
+def test_only_a_crowded_bucket_is_written_again(table):
+    table = replace(table, max_change_sets=2)
+    upsert(table, *((key, "old") for key in range(100)))
+    for value in "abc":
+        upsert(table, (0, value))
+    assert tuples(table.read()) == [(0, "c"), *((key, "old") for key in range(1, 100))]
+    versions = Counter(version for version, _ in folders(table.read()))
+    assert versions == {0: shuffle_width(table.spark) - 1, 3: 1}
 
 
 def test_a_key_may_hold_several_rows_which_are_replaced_together(table):

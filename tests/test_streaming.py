@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from barloom.operators import cleaning, quality
 from barloom.schemas import TABLES
+from barloom.sources.keyed_table import KeyedTable
 from barloom.streaming.cleaning import CleanBars
 from barloom.streaming.feeds import read_feed, replay
 from barloom.streaming.forecasts import ModelAccuracy
@@ -81,6 +82,31 @@ def test_a_late_bar_withdraws_an_alert(spark, out):
     assert tuples(standing) == [("A", day(6), quality.ZERO_VOLUME, day(3))]
 
 
+@pytest.mark.parametrize("kind", [QualityAlerts, LiveFeatures, CleanBars])
+def test_a_batch_of_one_stock_reads_one_bucket_of_a_large_history(spark, out, kind, monkeypatch):
+    stocks = range(1, 201)
+    if kind is CleanBars:
+        job, stored = CleanBars(spark, out.root), {"first_copies"}
+        first, last = [raw_bar(n, ticker=f"T{n}") for n in stocks], raw_bar(0, ticker="T7")
+    else:
+        history = star(spark, {f"T{n}": [10] * 30 for n in stocks})
+        job, stored = kind(history, out.root), {"history", "winners"}
+        first, last = [update(n, n, 30, 11.0) for n in stocks], update(0, 7, 31, 99.0)
+    deliver(job, first)
+
+    read, opened = KeyedTable.read, set()
+
+    def recording(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        opened.update(tuple(path.split("/")[-4::2]) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    deliver(job, [last])
+    assert sorted(name for name, _ in opened if name in stored) == sorted(stored)
+    assert not Path(job.folder, "checkpoint", "state").exists()
+
+
 def test_a_repeated_batch_is_counted_once(spark, out):
     job = ModelAccuracy(spark, out.root)
     deliver(job, [(1, "m", 1, day(4), 1, 1, None), (2, "m", 1, day(400), 0, 1, None)])
@@ -94,6 +120,7 @@ def test_a_replay_arrives_in_several_batches_and_only_once(spark, out):
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == 300
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
     restarted = ModelAccuracy(spark, out.root)
     restarted.catch_up(replay(log, f"{out.root}/feed"))
