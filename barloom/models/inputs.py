@@ -16,7 +16,7 @@ from barloom.functions.statistics import varies
 from barloom.operators.features import chronological_split, is_train
 from barloom.operators.ordering import number_rows
 from barloom.schemas import FEATURES, STOCK, TARGET
-from barloom.session import checkpoint
+from barloom.session import partitioned_checkpoint, shuffle_width
 
 
 def measure_columns(rows: DataFrame, columns: Sequence[str], *figures: Column) -> list[tuple]:
@@ -67,8 +67,10 @@ def split_rows(featured: DataFrame) -> DataFrame:
 
 
 def model_rows(featured: DataFrame) -> DataFrame:
-    """`split_rows`, checkpointed for the several passes of a fit."""
-    return checkpoint(split_rows(featured))
+    """`split_rows`, checkpointed by stock for the several passes of a fit."""
+    # Spark leaves this shuffle out if the features were just derived by stock.
+    by_stock = featured.repartition(shuffle_width(featured.sparkSession), "stock_id")
+    return partitioned_checkpoint(split_rows(by_stock))
 
 
 def require_training_rows(count: int) -> None:

@@ -100,6 +100,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def partitioned_checkpoint(frame: DataFrame) -> DataFrame:
+    """A `checkpoint` on which later steps by the key that partitions `frame` need no shuffle.
+
+    Spark records a checkpoint's partitioning only if it is planned without adaptive execution.
+    """
+    with session_setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(frame)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for a step that computes much on few bytes.
 
