@@ -1,7 +1,5 @@
 """Comparing a Spark result with what DuckDB or pandas computes from the same rows."""
 
-import contextlib
-import io
 from pathlib import Path
 
 import duckdb
@@ -63,9 +61,7 @@ def in_date_order(frame: DataFrame, column: str) -> list:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution left it."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:

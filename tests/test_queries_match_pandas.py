@@ -107,7 +107,8 @@ def market_beta(bars):
 @expects
 def sector_growth_index(bars):
     days = bars.dropna().groupby(["sector", "trade_date"]).daily_return.agg(["size", "mean"])
-    return days.assign(growth=100 * (1 + days["mean"] / 100).groupby("sector").cumprod()).reset_index()
+    growth = 100 * (1 + days["mean"] / 100).groupby("sector").cumprod()
+    return days.assign(growth=growth).reset_index()
 
 
 @expects
