@@ -80,7 +80,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Each n-gram's discounted share of its context, and what each context leaves to shorter ones."""
+    """Each n-gram's discounted share of its context, and what each context leaves over."""
 
     shares: HashArray
     left_over: HashArray
@@ -152,8 +152,8 @@ def build_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, Cha
 
 def _smoothing(table: DataFrame, max_grams: int) -> DataFrame:
     """The `discount` and the `min_count` for each model and length, from the counts of counts."""
-    count = F.col("count")
-    rounded_down = F.when(count < 4, count).otherwise(F.expr("shiftleft(1L, length(bin(count)) - 1)"))
+    count, power_of_two = F.col("count"), F.expr("shiftleft(1L, length(bin(count)) - 1)")
+    rounded_down = F.when(count < 4, count).otherwise(power_of_two)
     histograms = defaultdict(Counter)
     for *key, least, grams in table.groupBy("model", "length", rounded_down).count().collect():
         histograms[tuple(key)][least] = grams

@@ -126,7 +126,7 @@ def fit_languages(
 
     built = build_models(counts, order, max_grams)
     trial, final = (
-        LanguageIdentifier(order, {key[1:]: model for key, model in built.items() if key[0] == kind})
+        LanguageIdentifier(order, {key[1:]: built[key] for key in built if key[0] == kind})
         for kind in (_TRIAL, _FINAL)
     )
     schema = _PREDICTIONS.replace("doc_id long", "lang string")

@@ -15,7 +15,7 @@ from barloom.llm.arrays import code_points, translate
 NO_TERM = -1
 
 # Signs that are typed in place of the letter they look like, and so cost no edit.
-_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
+_LOOKALIKES = dict(zip("013457!$@", "oieastisa", strict=True))
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 # Beyond this many table entries the states are forgotten, and made again as they are needed.
 _MAX_TRANSITIONS = 2**22

@@ -29,8 +29,8 @@ _PLAIN, _ADDRESSED, _REPORTED, _QUOTED = 2.5, 1.5, -2.0, -4.5
 
 # These signs may stand for letters inside a word, and are stripped only from its ends.
 _DISGUISES = "!$*@"
-_SEPARATORS = WHITE_SPACE + bytes(ord(sign) for sign in string.punctuation if sign not in _DISGUISES)
-_STRIPPED = _DISGUISES + "«»“”„‘’¡¿…–— "
+_SEPARATORS = WHITE_SPACE + string.punctuation.encode().translate(None, _DISGUISES.encode())
+_STRIPPED = _DISGUISES + "«»“”„‘’¡¿…–—\u00a0"
 _QUOTATION = re.compile(
     r"""(?<!\w)"(?=\S)[^"]*(?<=\S)"|(?<!\w)['‘](?=\S).*?(?<=\S)['’](?!\w)|[“„][^“”]*[“”]|«[^»]*»"""
 )

@@ -180,7 +180,7 @@ def calibrate_quality(
 
 
 def tolerated_failures(trials: int, rate: float, level: float) -> int:
-    """The most failures whose exact binomial lower tail is at most `level`; -1 if there are none."""
+    """The most failures whose exact binomial lower tail is at most `level`, or else -1."""
     tail, log_chance = 0.0, trials * math.log1p(-rate)
     for failures in range(trials):
         tail += math.exp(log_chance)

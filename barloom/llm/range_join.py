@@ -149,12 +149,13 @@ def _cell_members(placed: DataFrame, part_rows: int) -> DataFrame:
         F.ceil(F.count_if(~is_resident) / rows_in_part).alias("outer"),
     )
     draw, inner, outer = F.xxhash64("item"), F.col("inner"), F.col("outer")
+    part = F.when(is_resident, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
     lower_visits = F.filter("visits", lambda cell: cell < F.col("home"))
     return members.join(F.broadcast(cells.where(inner > 0)), list(_CELL)).select(
         *_CELL,
         *("item", "id", "copies", "vector", "home"),
         F.when(is_resident, lower_visits).alias("lower_visits"),
-        F.when(is_resident, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer)).alias("part"),
+        part.alias("part"),
         F.when(is_resident, inner + outer).otherwise(inner).alias("reach"),
     )
 

@@ -49,5 +49,5 @@ def _rows_before(splitters: Sequence[Splitter], number: str) -> Column:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write `shard_documents` to a new folder, in which the parts of `shard=N` are in slot order."""
+    """Write `shard_documents` to a new folder. The parts of `shard=N` are in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

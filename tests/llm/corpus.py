@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "a",
     "12 345 !?",
     "  two  spaces \n\n and\ttabs ",
-    "no break em　wide \u0085 next",
+    "no\u00a0break\u2003em\u3000wide \u0085 next",
     "nul\x00byte ▁mark▁ <s> </s> <unk> <0x41> <|endoftext|> <|endoftext|>x",
-    "Élan İstanbul ß 漢字かな 🙂👩‍👩‍👧 é �",
+    "Élan İstanbul ß 漢字かな 🙂👩\u200d👩\u200d👧 e\u0301 \ufffd",
     "it's we'll 'quoted' don't\r\n" * 3,
     "x" * 5000,
 ]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from barloom.llm import arrays
 from tests.llm.corpus import split
 
-TEXTS = st.lists(st.text("abé\x00 \n ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("abé\x00 \n\u00a0", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
@@ -31,5 +31,6 @@ def test_windows_hash_alike_only_if_equal(texts, length):
 
 def test_slices_keep_every_row_and_never_cut_a_value():
     texts = ["a" * size for size in (3, 3, 3, 50, 0, 3)]
-    cut = [of["text"].to_pylist() for of in arrays.slices([pa.record_batch({"text": texts})], "text", 8)]
+    batches = arrays.slices([pa.record_batch({"text": texts})], max_bytes=8)
+    cut = [batch["text"].to_pylist() for batch in batches]
     assert sum(cut, []) == texts and len(cut) > 2

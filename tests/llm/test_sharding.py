@@ -26,8 +26,8 @@ def test_shards_balance_although_half_the_rows_are_copies(spark, configure):
     texts = [*ODD_TEXTS[:-1], *(text(n, n % 40) for n in range(600)), *[text(0, 20)] * 600]
     sharded = shard_documents(documents(spark, enumerate(texts)), 5)
     rows = by_id(sharded.withColumn("task", F.spark_partition_id()))
-    assert [rows[n].size for n in range(len(texts))] == [len((of or "").encode()) + 1 for of in texts]
-    sizes = [row.size for row in rows.values()]
+    sizes = [rows[n].size for n in range(len(texts))]
+    assert sizes == [len((of or "").encode()) + 1 for of in texts]
     for shard in range(5):
         members = [row for row in rows.values() if row.shard == shard]
         assert sorted(row.slot for row in members) == list(range(len(members)))
@@ -55,7 +55,7 @@ def test_written_parts_give_a_shard_in_slot_order(spark, tmp_path):
     table = documents(spark, [(n, text(n, 9)) for n in range(200)])
     write_shards(shard_documents(table, 2), str(tmp_path / "shards"))
     slots = [
-        [slot for part in sorted(folder.glob("part-*")) for slot in pq.read_table(part)["slot"].to_pylist()]
+        pq.read_table(sorted(folder.glob("part-*")))["slot"].to_pylist()
         for folder in tmp_path.glob("shards/shard=*")
     ]
     assert sum(map(len, slots)) == 200 and all(of == list(range(len(of))) for of in slots)

@@ -19,7 +19,8 @@ def brute_force(rows, window):
         for _, content in windows(of):
             first[content] = min(doc_id, first.get(content, doc_id))
     for doc_id, of in rows:
-        cut = {n + k for n, content in windows(of) if first[content] < doc_id for k in range(window)}
+        late = [n for n, content in windows(of) if first[content] < doc_id]
+        cut = {start + n for start in late for n in range(window)}
         yield doc_id, len(cut), [word for n, word in enumerate(split(of)) if n not in cut]
 
 
@@ -29,7 +30,8 @@ def patchwork(seed):
 
     def stretch():
         start, length = draw.randrange(280), draw.randint(1, 30)
-        kinds = shared[start : start + length], prose(draw.random(), length), draw.choices("ab", k=length)
+        own = prose(draw.random(), length)
+        kinds = shared[start : start + length], own, draw.choices("ab", k=length)
         return "".join(word + draw.choice([" ", " ", "\n", " \t"]) for word in draw.choice(kinds))
 
     return ["".join(stretch() for _ in range(draw.randint(1, 6))) for _ in range(120)]
@@ -55,7 +57,8 @@ def test_a_cut_leaves_the_rest_of_the_text_as_it_was(spark):
         (4, None),
     ]
     result = by_id(remove_repeated_passages(documents(spark, rows)))
-    assert {n: row.text for n, row in result.items()} == {**dict(rows), 2: f"é  before\nafter\t{twelve} "}
+    expected = dict(rows) | {2: f"é  before\nafter\t{twelve} "}
+    assert {n: row.text for n, row in result.items()} == expected
     assert result[2].removed_spans == [(11, 11 + len(passage), 13)]
 
 

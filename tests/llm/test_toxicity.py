@@ -45,7 +45,7 @@ def test_forgetting_states_changes_no_match(monkeypatch):
 
 
 def test_misspellings_count_and_quotations_do_not(spark):
-    abusive = ["You nitwit!", "what a N1TW!T", "nitwitt, go away", "you numbscul", '"Hi" nitwit "bye"']
+    abusive = ["You nitwit!", "what a N1TW!T", "nitwitt, go", "you numbscul", '"Hi" nitwit "bye"']
     harmless = [
         'He said "you are a nitwit" and left.',
         '"Nitwit"',
@@ -55,7 +55,8 @@ def test_misspellings_count_and_quotations_do_not(spark):
         *ODD_TEXTS,
     ]
     table = documents(spark, enumerate(abusive + harmless))
-    scored = by_id(fit_toxicity(table, small_table(spark, [], LABELS), ["Nitwit", "numbskull"]).score(table))
+    model = fit_toxicity(table, small_table(spark, [], LABELS), ["Nitwit", "numbskull"])
+    scored = by_id(model.score(table))
     assert {n for n, row in scored.items() if row.score >= 0.5} == set(range(len(abusive)))
     assert all(0 <= row.score <= 1 for row in scored.values())
     assert scored[3].mentions[0][:4] == (4, 12, "numbskull", 2)
@@ -71,7 +72,8 @@ def test_a_learned_lexicon_is_right_on_held_out_documents(spark):
         return n, " ".join(words)
 
     # The copies must not teach that their harmless rare word is an insult.
-    copies = [(n, f"{text(0, 30)} zeppelin {text(1, 30)} gasbag dimwit") for n in range(7000, 7420, 7)]
+    copied = f"{text(0, 30)} zeppelin {text(1, 30)} gasbag dimwit"
+    copies = [(n, copied) for n in range(7000, 7420, 7)]
     training = [*map(document, range(400)), *copies]
     labels = small_table(spark, [(n, int(n % 7 == 0)) for n, _ in training] + [(1, None)], LABELS)
     model = fit_toxicity(documents(spark, training), labels)
