@@ -58,7 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The null source is a source like any other, and a document without words is never taken.
     """
     rows = wrap_rows(docs, "doc_id", "text", "source")
-    return unwrap_rows(repeat_copies(mix_sources(rows, queries.SOURCE_WEIGHTS, queries.BUDGET_SHARE)))
+    mixed = mix_sources(rows, queries.SOURCE_WEIGHTS, queries.BUDGET_SHARE)
+    return unwrap_rows(repeat_copies(mixed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
