@@ -13,6 +13,8 @@ import numpy as np
 from barloom.llm.arrays import code_points, translate
 
 NO_TERM = -1
+# A term that ends in this sign is a stem, which any letters may follow.
+ANY_ENDING = "*"
 
 # Signs that are typed in place of the letter they look like, and so cost no edit.
 _LOOKALIKES = dict(zip("013457!$@", "oieastisa", strict=True))
@@ -35,6 +37,8 @@ class LexiconAutomaton:
         # Per trie node: the most edits that a term at or below it tolerates.
         self._budget = [max(max_edits, default=0)]
         self._term_at: dict[int, int] = {}
+        # From the last node of a stem, and from that node itself, to the node of its endings.
+        self._ending: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._term_at.setdefault(self._insert(term, max_edits[number]), number)
         self._forget_states()
@@ -59,12 +63,19 @@ class LexiconAutomaton:
 
     def _insert(self, term: str, edits: int) -> int:
         node = 0
-        for symbol in map(self._symbol, term):
-            node = self._children[node].setdefault(symbol, len(self._children))
-            if node == len(self._children):
-                self._children.append({})
-                self._budget.append(0)
-            self._budget[node] = max(self._budget[node], edits)
+        for symbol in map(self._symbol, term.removesuffix(ANY_ENDING)):
+            node = self._extend(self._children[node], symbol, edits)
+        if term.endswith(ANY_ENDING):
+            node = self._extend(self._ending, node, edits)
+            self._ending[node] = node
+        return node
+
+    def _extend(self, edges: dict[int, int], label: int, edits: int) -> int:
+        node = edges.setdefault(label, len(self._children))
+        if node == len(self._children):
+            self._children.append({})
+            self._budget.append(0)
+        self._budget[node] = max(self._budget[node], edits)
         return node
 
     def _forget_states(self) -> None:
@@ -83,8 +94,10 @@ class LexiconAutomaton:
         return self._table[states, symbols]
 
     def _moves(self, reach: _Reach, symbol: int) -> Iterable[tuple[int, int]]:
-        """Read a letter as an insertion, a match or a substitution."""
+        """Read a letter as an insertion, a match, a substitution or a part of an ending."""
         for node, edits in reach:
+            if self._ending.get(node) == node:
+                yield node, edits
             if symbol in self._children[node]:
                 yield self._children[node][symbol], edits
             if edits < self._budget[node]:
@@ -98,6 +111,7 @@ class LexiconAutomaton:
             node, edits = pending.pop()
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
+                pending.append((self._ending.get(node, node), edits))
                 if edits < self._budget[node]:
                     pending += [(child, edits + 1) for child in self._children[node].values()]
         reach = tuple(sorted(fewest.items()))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from barloom.llm.arrays import WHITE_SPACE, Words, bounds_of, run_numbers
 from barloom.llm.calibration import sigmoid
-from barloom.llm.levenshtein import NO_TERM, LexiconAutomaton
+from barloom.llm.levenshtein import ANY_ENDING, NO_TERM, LexiconAutomaton
 
 # Cue words of English, German, French and Spanish: the second person, and reported speech.
 ADDRESS_CUES = "you your yourself du dich dir dein ihr tu toi vous tú eres usted vosotros".split()
@@ -87,12 +87,12 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms, and how far each is to be trusted.
+    """Lower-case terms, which are words or stems, and how far each is to be trusted.
 
     Attributes:
-        log_odds: Per term, that it marks abuse. Only terms above 0 are sought misspelled.
+        log_odds: Per term, that it marks abuse. Only words above 0 are sought misspelled.
         variant_trust: Per term, the share of its near misses that are misspellings of it.
-        innocent: Words in their own right, which are no misspelling of any term.
+        innocent: Words in their own right, which are no misspelling or form of any term.
     """
 
     terms: Sequence[str]
@@ -100,10 +100,15 @@ class Lexicon:
     variant_trust: np.ndarray
     innocent: Collection[str] = frozenset()
 
+    def is_stem(self) -> np.ndarray:
+        """Per term, whether it stands for all words that begin with it."""
+        return np.array([term.endswith(ANY_ENDING) for term in self.terms], bool)
+
     def automaton(self) -> LexiconAutomaton:
         """A fresh automaton for the terms."""
         edits = np.searchsorted(_EDIT_LENGTHS, list(map(len, self.terms)), side="right")
-        return LexiconAutomaton(self.terms, (edits * (self.log_odds > 0)).tolist())
+        is_fuzzy = (self.log_odds > 0) & ~self.is_stem()
+        return LexiconAutomaton(self.terms, (edits * is_fuzzy).tolist())
 
 
 class Mentions(NamedTuple):
@@ -128,9 +133,9 @@ class MentionFinder:
         """Every word that spells or misspells a term, with its bytes in its text."""
         distinct = tokens.distinct.to_numpy(zero_copy_only=False).tolist()
         terms, edits = self._automaton.match(distinct)
-        for variant in np.flatnonzero(edits):
-            if distinct[variant] in self._lexicon.innocent:
-                terms[variant] = NO_TERM
+        for matched in np.flatnonzero(terms != NO_TERM):
+            if distinct[matched] in self._lexicon.innocent:
+                terms[matched] = NO_TERM
         positions = np.flatnonzero((terms != NO_TERM)[tokens.codes])
         text, codes = tokens.text_of[positions], tokens.codes[positions]
         words, abuse = tokens.words, tokens.abuse_scores(positions)

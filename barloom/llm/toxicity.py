@@ -1,8 +1,8 @@
 """Toxicity scores from a learned lexicon, with misspellings caught and quotations discounted.
 
-Spark counts in which labelled documents each word occurs, and the words that speak for the toxic
-label become the lexicon. `mentions` finds them in whole texts, also misspelled, and scores the
-window around each. A logistic curve turns a text's summed evidence and its length into a score.
+Spark counts in which labelled documents each word occurs, and the words and stems that speak for
+the toxic label become the lexicon. `mentions` finds them in whole texts, also misspelled, and
+scores the window around each. A logistic curve turns a text's evidence and length into a score.
 """
 
 import math
@@ -18,6 +18,7 @@ from barloom.llm import arrays
 from barloom.llm.calibration import fit_logistic, sigmoid
 from barloom.llm.columns import document_id, document_text
 from barloom.llm.frames import materialize, seeded_sample
+from barloom.llm.levenshtein import ANY_ENDING
 from barloom.llm.mentions import Lexicon, MentionFinder, Mentions, Tokens
 
 # Prior beliefs: how many words of a corpus are abusive, how much rarer than other words they are
@@ -32,6 +33,7 @@ _PRIOR_WEIGHTS = (-3.0, 6.0, 0.0)
 _TYPICAL_WORDS = 200
 
 _MAX_TERM_LENGTH = 40
+_STEM_LENGTHS = range(3, 9)
 _INNOCENT_PER_TERM = 20
 
 _SCORES = (
@@ -87,7 +89,7 @@ def fit_toxicity(
     knows only the seed terms, and without those too it scores every text low.
 
     Args:
-        seed_terms: Words known to be abusive, whatever the labels say.
+        seed_terms: Words, or stems such as `nitwit*`, known to be abusive, whatever the labels say.
         max_labels: The bound on the seeded sample of labelled documents that is learned from.
         max_terms: The bound on the learned lexicon, which keeps the best attested terms.
     """
@@ -105,7 +107,8 @@ def fit_toxicity(
     prior = math.log(min(_EXPECTED_TERMS / max(words, 1), 0.01))
 
     log_odds = (prior + F.col("clean") * steps[0] + F.col("toxic") * steps[1]).alias("log_odds")
-    likely = vocabulary.select("word", log_odds).where(F.col("log_odds") >= _MIN_LOG_ODDS)
+    candidates = vocabulary.unionByName(_stems(vocabulary))
+    likely = candidates.select("word", log_odds).where(F.col("log_odds") >= _MIN_LOG_ODDS)
     seeds = dict.fromkeys(map(str.lower, seed_terms), _SEED_LOG_ODDS)
     terms = seeds | dict(likely.orderBy(F.desc("log_odds"), "word").take(max_terms)) | seeds
     lexicon = Lexicon(list(terms), np.array(list(terms.values())), np.ones(len(terms)))
@@ -153,6 +156,21 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _stems(vocabulary: DataFrame) -> DataFrame:
+    """For each beginning of a word, how many of its forms are mostly toxic, and how many not.
+
+    This finds an inflected insult of which no single form is frequent enough.
+    """
+    word = F.col("word")
+    stems = F.array(*(F.when(F.length(word) >= n, word.substr(1, n)) for n in _STEM_LENGTHS))
+    is_toxic = F.col("toxic") > F.col("clean")
+    return (
+        vocabulary.withColumn("stem", F.explode(F.array_compact(stems)))
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
+    )
+
+
 def _vet_variants(lexicon: Lexicon, vocabulary: DataFrame, base_rate: float) -> Lexicon:
     """Tell misspellings from innocent neighbours, such as "loser" has in "closer" and "lower".
 
@@ -161,10 +179,10 @@ def _vet_variants(lexicon: Lexicon, vocabulary: DataFrame, base_rate: float) ->
     """
 
     def near_misses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = lexicon.automaton()
+        automaton, stems = lexicon.automaton(), np.flatnonzero(lexicon.is_stem())
         for batch in batches:
             terms, edits = automaton.match(batch["word"].to_numpy(zero_copy_only=False))
-            yield batch.append_column("term", terms).filter(edits > 0)
+            yield batch.append_column("term", terms).filter((edits > 0) | np.isin(terms, stems))
 
     schema = "word string, toxic long, clean long, term long"
     variants = materialize(vocabulary.mapInArrow(near_misses, schema))

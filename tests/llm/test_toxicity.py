@@ -37,6 +37,11 @@ def test_the_automaton_equals_comparing_every_term(lexicon, words):
     assert list(zip(edits, terms)) == list(map(nearest, words))
 
 
+def test_a_stem_takes_any_ending():
+    terms, edits = LexiconAutomaton(["oaf*", "oa"], [0, 0]).match(["oaf", "oafish", "oa", "loaf"])
+    assert terms.tolist() == [0, 0, 1, NO_TERM] and not edits.any()
+
+
 def test_forgetting_states_changes_no_match(monkeypatch):
     monkeypatch.setattr(levenshtein, "_MAX_TRANSITIONS", 0)
     automaton = LexiconAutomaton(["nitwit", "dimwit"], [1, 1])
@@ -84,3 +89,12 @@ def test_a_learned_lexicon_is_right_on_held_out_documents(spark):
     late = (700, f"{text(5, 300)} you blokhed and dimwitt")
     scored = model.score(documents(spark, [*map(document, range(400, 600)), late])).collect()
     assert all((row.score >= 0.5) == (row.doc_id % 7 == 0) for row in scored)
+
+
+def test_an_insult_is_learned_from_forms_that_each_occur_once(spark):
+    forms = [f"oaf{ending}" for ending in ("s", "ish", "ery", "ing", "ed", "dom", "like")]
+    training = [(n, f"{text(n, 40)} {form}") for n, form in enumerate([*forms, *[""] * 93])]
+    labels = small_table(spark, [(n, int(n < len(forms))) for n, _ in training], LABELS)
+    model = fit_toxicity(documents(spark, training), labels)
+    scored = by_id(model.score(documents(spark, [(0, "such oafhood"), (1, "such a loaf")])))
+    assert scored[0].score > 0.5 > scored[1].score
