@@ -70,6 +70,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the wanted."""
+    table = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each run of `values` as one binary value."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
@@ -96,8 +102,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE):
         self.data, self.byte_bounds = bytes_of(texts)
-        is_word_byte = bytes(byte not in separators for byte in range(256))
-        self._inside = np.frombuffer(self.data.tobytes().translate(is_word_byte), bool)
+        self._inside = ~is_among(self.data, separators)
         continues = np.zeros(len(self.data) + 1, bool)
         continues[1:-1] = self._inside[:-1] & self._inside[1:]
         continues[self.byte_bounds] = False

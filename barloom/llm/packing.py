@@ -17,7 +17,7 @@ from barloom.llm import arrays
 from barloom.llm.columns import document_id, document_text
 from barloom.llm.frames import materialize
 from barloom.llm.splitters import GROUP_BITS, even_goals, find_splitters, range_number, sort_key
-from barloom.llm.vocabulary import BATCH_BYTES, Encoder, Vocabulary
+from barloom.llm.vocabulary import Encoder, Vocabulary
 from barloom.session import shuffle_width
 
 _HASHED_FEATURES = 1024
@@ -130,7 +130,7 @@ def _encode(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary)
-    for batch in arrays.slices(batches, max_bytes=BATCH_BYTES):
+    for batch in arrays.slices(batches):
         ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.llm.arrays import slices
 from barloom.llm.columns import document_id, document_text
-from barloom.llm.vocabulary import BATCH_BYTES, Encoder, Vocabulary
+from barloom.llm.vocabulary import Encoder, Vocabulary
 
 _COUNTS = "doc_id long, n_bytes long, n_tokens long, n_whole_tokens long"
 
@@ -22,7 +22,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in slices(batches, max_bytes=BATCH_BYTES):
+        for batch in slices(batches):
             tokens, whole_tokens = encoder.count(batch["text"])
             yield pa.record_batch(
                 {

@@ -2,8 +2,8 @@
 
 A text is cut into pre-tokens at places that no token can span. When a vocabulary is loaded, each
 of its strings is encoded alone, which proves which of them come out as one token. Pre-tokens that
-equal such a string are looked up. Only the others go to the library to be merged, once per batch
-however often they occur.
+equal such a string are looked up. Only the others go to the library to be merged, and a task
+remembers the result.
 """
 
 import json
@@ -11,8 +11,9 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from itertools import batched, chain
+from itertools import batched, chain, filterfalse
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,17 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from barloom.llm.arrays import binary_array, bounds_of, bytes_of
+from barloom.llm.arrays import binary_array, bounds_of, bytes_of, is_among
 
 Merge = Callable[[list[str]], list[list[int]]]
 
-# How much text to encode at once: the more, the more often a merged pre-token is used again.
-BATCH_BYTES = 8 * 2**20
-
+_ID = np.dtype(np.int32)
 _SPACE = ord(" ")
 # The libraries charge more for a string than for its merges, so pre-tokens are passed in runs.
 _RUN_LENGTH = 64
-_RUNS_PER_CALL = 64
+_RUNS_PER_CALL = 8
+# Beyond this many pre-tokens, about 150 MB, a task forgets those that it has merged.
+_MAX_KNOWN = 2**20
 
 
 class Vocabulary(ABC):
@@ -38,16 +39,15 @@ class Vocabulary(ABC):
 
     Attributes:
         token_bytes: For each id, the number of bytes of text that it stands for.
-        whole_tokens: The strings that are proved to encode as one token.
-        whole_ids: The ids of these tokens, each as a list of one.
+        whole_tokens: The strings that are proved to encode as one token, with its id as bytes.
     """
 
     def __init__(self, strings: list[str], token_bytes: list[int]):
         alone = zip(strings, self.open()(strings), strict=True)
-        proved = {string: ids for string, ids in alone if len(ids) == 1}
+        self.whole_tokens = {
+            string.encode(): np.array(ids, _ID).tobytes() for string, ids in alone if len(ids) == 1
+        }
         self.token_bytes = np.array(token_bytes)
-        self.whole_tokens = pa.array(list(proved), pa.binary())
-        self.whole_ids = pa.array(list(proved.values()), pa.large_list(pa.int32()))
 
     @abstractmethod
     def open(self) -> Merge:
@@ -70,7 +70,7 @@ class PieceVocabulary(Vocabulary):
     # it into a model that it is appended to.
     _WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
     # A text that each of SentencePiece's normalisation rules would change.
-    _PROBE = " Aﬁ é  \t\n "
+    _PROBE = " A\ufb01\u00a0e\u0301  \t\n "
 
     def __init__(self, model: bytes):
         self._model = model + self._WITHOUT_PREFIX
@@ -104,23 +104,31 @@ class PieceVocabulary(Vocabulary):
 class ByteVocabulary(Vocabulary):
     """A byte-level BPE file of the `tokenizers` library, with its standard split pattern."""
 
+    _BLANKS, _STOPS, _LETTERS = b" \t\r\n", b".,;:!?", ascii_letters.encode()
+    _VISIBLE = bytes(range(0x21, 0x7F))
+    # The first of the two bytes of U+00C0 to U+07FF, of which none is white space.
+    _LEADS_VISIBLE = bytes(range(0xC3, 0xE0))
+
     def __init__(self, definition: str):
         settings = json.loads(definition) | {"truncation": None, "padding": None}
         split = settings["pre_tokenizer"] or {}
         added = {token["id"]: token for token in settings["added_tokens"]}
+        cut_before = {*self._BLANKS, *self._STOPS}
         if (
             settings["normalizer"]
             or (split.get("type"), split.get("add_prefix_space")) != ("ByteLevel", False)
             or not split.get("use_regex", True)
-            or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added.values())
+            or any(of["lstrip"] or of["rstrip"] or of["single_word"] for of in added.values())
+            or any(cut_before & set(of["content"].encode()) for of in added.values())
         ):
             raise ValueError("The tokenizer normalises, or does not split as byte-level BPE does")
         self._definition = json.dumps(settings)
         library = tokenizers.Tokenizer.from_str(self._definition)
         ids = range(library.get_vocab_size())
         # Byte-level tokens are spelled with one character for each byte.
-        spelled = [added[n]["content"].encode() if n in added else library.id_to_token(n) for n in ids]
-        super().__init__([library.decode([n]) for n in ids], list(map(len, spelled)))
+        tokens = map(library.id_to_token, ids)
+        lengths = [len(token.encode() if n in added else token) for n, token in enumerate(tokens)]
+        super().__init__([library.decode([n]) for n in ids], lengths)
 
     def open(self) -> Merge:
         # Spark already runs a task on every core.
@@ -129,9 +137,13 @@ class ByteVocabulary(Vocabulary):
         return lambda strings: [each.ids for each in encode(strings, add_special_tokens=False)]
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
-        """Before a space that follows visible ASCII or U+00C0 to U+07FF, of which none is blank."""
-        is_visible, leads_letter = (data > _SPACE) & (data < 0x7F), (data >= 0xC3) & (data < 0xE0)
-        return (data == _SPACE) & (np.roll(is_visible, 1) | np.roll(leads_letter, 2))
+        """Before a blank that follows no blank, and before a stop that follows a letter."""
+        is_cut = np.zeros(len(data), bool)
+        is_cut[1:] = is_among(data[:-1], self._VISIBLE)
+        is_cut[2:] |= is_among(data[:-2], self._LEADS_VISIBLE)
+        is_cut &= is_among(data, self._BLANKS)
+        is_cut[1:] |= is_among(data[:-1], self._LETTERS) & is_among(data[1:], self._STOPS)
+        return is_cut
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
@@ -147,40 +159,43 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._merge = vocabulary, vocabulary.open()
+        self._known = dict(vocabulary.whole_tokens)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and how many of them are whole pre-tokens."""
         ids, codes, bounds = self._encode_pre_tokens(texts)
-        lengths = ids.value_lengths().to_numpy().take(codes)
+        lengths = (pc.binary_length(ids).to_numpy() // _ID.itemsize).take(codes)
         return np.diff(bounds_of(lengths)[bounds]), np.diff(bounds_of(lengths == 1)[bounds])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of the texts in it."""
         ids, codes, bounds = self._encode_pre_tokens(texts)
-        in_order = ids.take(codes)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds]
+        data, byte_bounds = bytes_of(ids.take(codes))
+        return data.view(_ID), byte_bounds[bounds] // _ID.itemsize
 
     def _encode_pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Lists of ids, the number of each pre-token's list, and the texts' bounds among those."""
-        vocabulary = self._vocabulary
-        data, text_bounds = bytes_of(vocabulary.normalize(texts))
-        is_cut = np.append(vocabulary.may_cut(data), True)
+        """The ids of the distinct pre-tokens, the codes of all, and the texts' bounds."""
+        data, text_bounds = bytes_of(self._vocabulary.normalize(texts))
+        is_cut = np.append(self._vocabulary.may_cut(data), True)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        # As the whole tokens come first, they take the first codes; the rest are to be merged.
-        known = len(vocabulary.whole_tokens)
-        listed = pa.concat_arrays([vocabulary.whole_tokens, binary_array(data, cuts)])
-        coded = listed.dictionary_encode()
-        ids = pa.concat_arrays([vocabulary.whole_ids, self._merge_each(coded.dictionary[known:])])
-        return ids, coded.indices[known:].to_numpy(), cuts.searchsorted(text_bounds)
-
-    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array:
+        coded = binary_array(data, cuts).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+        if len(self._known) > _MAX_KNOWN:
+            self._known = dict(self._vocabulary.whole_tokens)
+        unknown = list(filterfalse(self._known.__contains__, distinct))
+        self._known.update(zip(unknown, self._merge_each(unknown), strict=True))
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        return ids, coded.indices.to_numpy(), cuts.searchsorted(text_bounds)
+
+    def _merge_each(self, pre_tokens: list[bytes]) -> list[bytes]:
         """The ids of each pre-token. Neighbours share a run where no token can span their joint."""
-        data, bounds = bytes_of(pre_tokens)
+        data, bounds = bytes_of(pa.array(pre_tokens, pa.binary()))
         ends_run = ~np.append(self._vocabulary.may_cut(data), False)[bounds]
         ends_run[::_RUN_LENGTH] = True
         runs = binary_array(data, bounds[ends_run]).view(pa.string()).to_pylist()
         merged = chain.from_iterable(map(self._merge, map(list, batched(runs, _RUNS_PER_CALL))))
-        ids = np.fromiter(chain.from_iterable(merged), np.int32)
+        ids = np.fromiter(chain.from_iterable(merged), _ID)
         id_bounds = bounds_of(self._vocabulary.token_bytes[ids]).searchsorted(bounds)
-        return pa.LargeListArray.from_arrays(id_bounds, ids)
+        return binary_array(ids, id_bounds).to_numpy(zero_copy_only=False).tolist()
