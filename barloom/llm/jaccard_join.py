@@ -6,24 +6,41 @@ threshold falls below a tolerance (BayesLSH-Lite; Satuluri and Parthasarathy, 20
 with a surviving pair are fetched, and those pairs are verified on their shingles.
 
 Exact copies are folded first, and a pair is handled only in the first band in which it agrees.
-Large buckets are tiled. Counting the links among n near copies still takes n² / 2 comparisons.
+The largest groups of near copies become cores, and buckets that are still large are tiled.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import digest, document_id, document_text, unwrap_rows, wrap_rows
-from barloom.llm.frames import join_spread, materialize, used_salts
-from barloom.llm.linking import OUTCOMES, deal_tiles, distinct_items, link_classes, map_tiles
+from barloom.llm.frames import join_spread, materialize, seeded_sample, used_salts
+from barloom.llm.linking import (
+    LOOSE,
+    OUTCOMES,
+    core_outcomes,
+    deal_tiles,
+    distinct_items,
+    link_classes,
+    map_tiles,
+)
 from barloom.llm.minhash import BANDS, VALUE, Similarity
 
 # A tile has two parts, each with about this many documents or shingles, whichever is less.
 _PART_ROWS = 2048
 _PART_SHINGLES = 2**19
+# Centres are sought among this many texts of up to this size. They change only the cost: what they
+# miss is compared pair by pair.
+_SAMPLED_TEXTS = 512
+_SAMPLED_BYTES = 2**16
 
 _BUCKET = ["band", "bucket"]
 _DOCUMENT = ["id", "digest"]
-_SKETCHES = "id long, digest struct<high: long, low: long>, shingles long, signature binary"
+_SKETCHES = (
+    "id long, digest struct<high: long, low: long>, shingles long, signature binary, kind long"
+)
 
 
 def jaccard_join(
@@ -50,30 +67,34 @@ def keep_representatives(documents: DataFrame, similarity: Similarity = Similari
 
 def _classes(documents: DataFrame, similarity: Similarity, part_rows: int) -> DataFrame:
     texts = documents.select(document_id().alias("id"), digest(document_text()), document_text())
-    sketches = materialize(texts.mapInArrow(similarity.sketch, _SKETCHES))
-    items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature")
+    sketch = partial(similarity.sketch, _centres(texts, similarity))
+    sketches = materialize(texts.mapInArrow(sketch, _SKETCHES))
+    items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature", "kind")
 
-    members = _bucket_members(items, similarity.band_rows, part_rows)
-    tiles = deal_tiles(members.join(items.select("item", "signature"), "item"))
+    load = F.greatest(F.lit(1 / part_rows), F.col("shingles") / _PART_SHINGLES)
+    dealt = deal_tiles(_bucket_members(items, similarity.band_rows), _BUCKET, load)
+    tiles = dealt.join(items.select("item", "signature"), "item")
     pruned = map_tiles(tiles, _BUCKET, similarity.prune, tiles.drop("signature").schema)
     survivors = materialize(pruned)
 
-    wanted = items.drop("salts", "shingles").join(survivors, "item", "semi")
+    wanted = items.select(*_DOCUMENT, "item", "copies", "signature").join(survivors, "item", "semi")
     fetched = texts.join(wanted, _DOCUMENT).dropDuplicates(["item"]).drop("digest")
-    outcomes = map_tiles(survivors.join(fetched, "item"), _BUCKET, similarity.verify, OUTCOMES)
-    return link_classes(sketches, items, outcomes)
+    verified = map_tiles(survivors.join(fetched, "item"), _BUCKET, similarity.verify, OUTCOMES)
+    counted = core_outcomes(items.where(F.col("kind") != LOOSE), ["kind"])
+    return link_classes(sketches, items, verified.unionByName(counted))
+
+
+def _centres(texts: DataFrame, similarity: Similarity) -> list[np.ndarray]:
+    bounded = F.when(F.octet_length("text") <= _SAMPLED_BYTES, F.col("text")).otherwise("")
+    sample = seeded_sample(texts.select("id", bounded.alias("text")), _SAMPLED_TEXTS, "id")
+    return similarity.centres(sample.toArrow()["text"].combine_chunks())
 
 
-def _bucket_members(items: DataFrame, band_rows: int, part_rows: int) -> DataFrame:
-    """The numbers of the items that share a bucket, in parts of bounded rows and shingles."""
+def _bucket_members(items: DataFrame, band_rows: int) -> DataFrame:
+    """Each item, without its signature, in each bucket that it does not have to itself."""
     width = band_rows * VALUE.itemsize
-    bands = (F.xxhash64(F.substring("signature", n * width + 1, width)) for n in range(BANDS))
-    members = items.select("item", "shingles", F.posexplode(F.array(*bands)).alias(*_BUCKET))
-    rows = F.count("*")
-    parts = F.ceil(F.greatest(rows / part_rows, F.sum("shingles") / _PART_SHINGLES))
-    buckets = members.groupBy(*_BUCKET).agg(
-        rows.alias("rows"), F.least(parts, rows).alias("reach"), used_salts("item")
-    )
-    shared = join_spread(members, buckets.where("rows > 1"), _BUCKET, "item")
-    part = F.pmod(F.xxhash64("item"), "reach").alias("part")
-    return shared.select(*_BUCKET, "item", "reach", part)
+    starts = range(1, BANDS * width, width)
+    bands = F.array(*(F.xxhash64(F.substring("signature", start, width)) for start in starts))
+    members = items.select("item", "shingles", "kind", F.posexplode(bands).alias(*_BUCKET))
+    buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("rows"), used_salts("item"))
+    return materialize(join_spread(members, buckets.where("rows > 1"), _BUCKET, "item", "semi"))

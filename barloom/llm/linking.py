@@ -2,6 +2,9 @@
 
 Pairs never become rows. A task compares the items of a tile, and reports for each linked item only
 its number of links and one edge that keeps it connected.
+
+A flood of near copies is not even compared. Items within half the allowed distance of a common
+centre form a core: by the triangle inequality they are all linked, so they are only counted.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,7 @@ from barloom.session import session_setting, shuffle_width
 Pairs = tuple[np.ndarray, np.ndarray]
 
 OUTCOMES = "item long, id long, links long, lowest_id long"
+LOOSE = 0
 
 _PAIRS_AT_ONCE = 2**19
 _TILES_PER_BATCH = 32
@@ -34,14 +38,40 @@ def distinct_items(rows: DataFrame, *content: str) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def deal_tiles(members: DataFrame) -> DataFrame:
-    """Copy each member of a group to the tiles where its `part` meets the parts below `reach`.
+def deal_tiles(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+    """Deal the members of each group, each with its `item` and `kind`, to tiles of two parts.
 
-    A tile is named by its two parts, `low` and `high`. A group of one part is a single tile.
+    The members of a kind are hashed into parts whose `load` adds up to about 1 at most. Every two
+    parts, `low` and `high`, form a tile, but only `LOOSE` members meet those of their own kind.
     """
-    other = F.explode(F.sequence(F.lit(0), F.col("reach") - 1))
+    keys, whole, rows = [*group, "kind"], Window.partitionBy(*group), F.count("*")
+    sized = members.groupBy(*keys).agg(
+        F.least(F.ceil(F.sum(load)), rows).alias("parts"), used_salts("item")
+    )
+    numbered = sized.withColumns(
+        {
+            "first": F.sum("parts").over(whole.orderBy("kind")) - F.col("parts"),
+            "others": F.sequence(F.lit(0), F.sum("parts").over(whole) - 1),
+        }
+    )
+
+    def is_met(other: Column) -> Column:
+        return (F.col("kind") == LOOSE) | ~(other - F.col("first")).between(0, F.col("parts") - 1)
+
+    kinds = materialize(numbered.withColumn("others", F.filter("others", is_met)))
+    part = (F.col("first") + F.pmod(F.xxhash64("item"), "parts")).alias("part")
+    placed = join_spread(members, kinds, keys, "item")
+    met = placed.select(*group, "item", part, F.explode("others").alias("other"))
     sides = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return members.withColumn("other", other).withColumns(sides).drop("other", "reach")
+    return met.withColumns(sides).drop("other")
+
+
+def core_outcomes(members: DataFrame, core: Sequence[str]) -> DataFrame:
+    """The `OUTCOMES` within a bounded number of cores, whose members are all linked."""
+    figures = F.sum("copies").alias("rows"), F.min("id").alias("lowest_id")
+    counted = members.join(F.broadcast(members.groupBy(*core).agg(*figures)), list(core))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return counted.select("item", "id", links, "lowest_id")
 
 
 class Tile:

@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 
 from barloom.llm import arrays
-from barloom.llm.linking import Pairs, Tile
+from barloom.llm.linking import LOOSE, Pairs, Tile
 
 BANDS = 32
 # The low bits of a minimum are enough to tell it from others; chance matches only prune less.
 VALUE = np.dtype(np.uint16)
 
 _MAX_BAND_ROWS = 8
+_MIN_CROWD = 3
 _CELLS_AT_ONCE = 2**22
 
 
@@ -59,20 +60,41 @@ class Similarity:
             required.append(int(np.cumsum(chances).searchsorted(self.tolerance)))
         return required
 
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace `text` by its number of `shingles` and its MinHash `signature`."""
-        size = BANDS * self.band_rows
-        # Multiplying by an odd number permutes the hashes.
-        multipliers = arrays.mix(np.arange(1, size + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    def centres(self, sample: pa.Array) -> list[np.ndarray]:
+        """For each crowd of similar texts in a sample, the shingles that most of them have."""
+        shingles, bounds = self._shingles(sample)
+        sizes, common = _set_overlaps(shingles, bounds, *[slice(0, len(sample))] * 2)
+        is_similar = common / np.maximum(sizes[:, None] + sizes - common, 1) >= self.threshold
+        found = []
+        while len(crowd := max(map(np.flatnonzero, is_similar), key=len, default=[])) >= _MIN_CROWD:
+            sets = [np.unique(shingles[bounds[n] : bounds[n + 1]]) for n in crowd]
+            distinct, owners = np.unique(np.concatenate(sets), return_counts=True)
+            found.append(distinct[2 * owners > len(crowd)])
+            is_similar[crowd] = is_similar[:, crowd] = False
+        return found
+
+    def sketch(
+        self, centres: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Replace `text` by its number of `shingles`, its MinHash `signature` and its `kind`.
+
+        The kind is the number, from 1, of the first centre in whose core it lies, or else `LOOSE`.
+        """
+        signed = [(of, self._signatures(of, np.array([0, len(of)]))) for of in centres]
         for batch in arrays.slices(batches):
             shingles, bounds = self._shingles(batch["text"])
-            values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(bounds))
-            minima = [np.minimum.reduceat(values * by, bounds[filled]) for by in multipliers]
-            signatures = np.zeros((len(batch), size), VALUE)
-            signatures[filled] = np.transpose(minima)
-            packed = arrays.binary_array(signatures.ravel(), size * np.arange(len(batch) + 1))
-            sized = batch.drop_columns("text").append_column("shingles", np.diff(bounds))
-            yield sized.append_column("signature", packed)
+            signatures, kinds = self._signatures(shingles, bounds), np.full(len(batch), LOOSE)
+            for kind, (centre, signature) in enumerate(signed, start=LOOSE + 1):
+                looks_close = (signatures == signature).mean(axis=1) >= self.threshold
+                for n in np.flatnonzero(looks_close & (kinds == LOOSE)):
+                    if self._is_in_core(shingles[bounds[n] : bounds[n + 1]], centre):
+                        kinds[n] = kind
+            yield (
+                batch.drop_columns("text")
+                .append_column("shingles", np.diff(bounds))
+                .append_column("signature", pa.array(map(bytes, signatures), pa.binary()))
+                .append_column("kind", kinds)
+            )
 
     def prune(self, tile: Tile) -> pa.RecordBatch:
         """The members that are in a plausible pair."""
@@ -103,6 +125,22 @@ class Similarity:
         starts = arrays.window_starts(bounds, self.shingle_words)
         return arrays.window_hashes(hashes, self.shingle_words)[starts], starts.searchsorted(bounds)
 
+    def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Multiplying by an odd number permutes the hashes; each such number gives one minimum."""
+        seeds = np.arange(1, BANDS * self.band_rows + 1, dtype=np.uint64)
+        values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(bounds))
+        permuted = (values * by for by in arrays.mix(seeds).astype(np.uint32) | 1)
+        minima = [np.minimum.reduceat(each, bounds[filled]) for each in permuted]
+        signatures = np.zeros((len(bounds) - 1, len(seeds)), VALUE)
+        signatures[filled] = np.transpose(minima)
+        return signatures
+
+    def _is_in_core(self, shingles: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether the Jaccard distance, a metric, is less than half of what a link allows."""
+        own = set(shingles.tolist())
+        common = len(own.intersection(centre.tolist()))
+        return common / (len(own) + len(centre) - common) > (1 + self.threshold) / 2
+
     def _plausible_pairs(self, tile: Tile) -> Iterator[Pairs]:
         """The pairs that first agree in this tile's band and survive every step of pruning."""
         size, band = len(tile.rows), tile.shared("band")

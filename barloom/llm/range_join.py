@@ -4,6 +4,7 @@ Unit vectors have a cosine of at least t just when they lie within r = sqrt(2 -
 Every vector lives in the cell of its nearest pivot. By the triangle inequality, if two vectors in
 different cells are within r, their distances to the wall between the cells add up to at most r. So
 a vector visits each cell whose wall is within r / 2, and the cells can be joined independently.
+The vectors within r / 2 of their pivot are its core, and are linked without being compared.
 
 How much this saves depends on the data. Clustered vectors visit few cells. Vectors spread evenly
 in many dimensions are near most walls, and then the join approaches comparing all pairs.
@@ -18,7 +19,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +26,11 @@ from barloom.llm.arrays import bounds_of, run_bounds
 from barloom.llm.columns import digest
 from barloom.llm.frames import materialize, seeded_sample
 from barloom.llm.linking import (
+    LOOSE,
     OUTCOMES,
     Pairs,
     Tile,
+    core_outcomes,
     deal_tiles,
     distinct_items,
     link_classes,
@@ -43,10 +45,12 @@ _MAX_PIVOT_VALUES = 2**23
 _PART_VALUES = 2**21
 _PART_ROWS = 2**13
 _COSINES_AT_ONCE = 2**21
-# Lets a vector visit a cell in case of doubt; far above the rounding error of the test.
+# In case of doubt a vector visits a cell and stays out of a core; far above any rounding error.
 _ROUNDING = 1e-6
 
 _CELL = ("dimensions", "cell")
+# Visitors come last, so the first row of a pair is always a resident.
+_CORE, _VISITOR = LOOSE + 1, LOOSE + 2
 
 
 def embedding_near_duplicates(
@@ -73,12 +77,12 @@ def embedding_near_duplicates(
     items = distinct_items(rows, "vector")
     points = items.select("item", "id", "copies", "vector", F.size("vector").alias("dimensions"))
 
-    pivots = embeddings.sparkSession.sparkContext.broadcast(_draw_pivots(points, cell_rows))
-    place = partial(_place, pivots, math.sqrt(2 - 2 * threshold))
-    schema = f"{points.schema.toDDL()}, home int, visits array<int>"
-    placed = materialize(points.mapInArrow(place, schema))
-    tiles = deal_tiles(_cell_members(placed, min(2 * cell_rows, _PART_ROWS)))
-    outcomes = map_tiles(tiles, _CELL, partial(_join_tile, threshold), OUTCOMES)
+    pivots = _draw_pivots(points, cell_rows, threshold)
+    schema = f"{points.schema.toDDL()}, home int, in_core boolean, visits array<int>"
+    placed = materialize(points.mapInArrow(partial(_place, pivots, threshold), schema))
+    tiles = _cell_tiles(placed, min(2 * cell_rows, _PART_ROWS))
+    compared = map_tiles(tiles, _CELL, partial(_join_tile, threshold), OUTCOMES)
+    outcomes = compared.unionByName(core_outcomes(placed.where("in_core"), ["dimensions", "home"]))
     classes = link_classes(rows, items, outcomes).drop("digest")
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
@@ -103,7 +107,7 @@ def _by_length(points: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield int(lengths[start]), ordered.slice(start, end - start)
 
 
-def _draw_pivots(points: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
+def _draw_pivots(points: DataFrame, cell_rows: int, threshold: float) -> dict[int, np.ndarray]:
     """Seeded pivots by vector length. Dense regions get more of them, and so smaller cells."""
     count, longest = points.agg(F.count("*"), F.max("dimensions")).first()
     wanted = min(math.ceil(count / cell_rows), _MAX_PIVOTS, _MAX_PIVOT_VALUES // (longest or 1))
@@ -111,16 +115,27 @@ def _draw_pivots(points: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     for batch in seeded_sample(points, wanted, "id").toArrow().to_batches():
         for dimensions, rows in _by_length(batch):
             drawn[dimensions].append(_unit_vectors(rows["vector"]))
-    return {dimensions: np.vstack(matrices) for dimensions, matrices in drawn.items()}
+    return {length: _unlinked(np.vstack(drawn[length]), threshold) for length in drawn}
+
+
+def _unlinked(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """The pivots that link with no earlier one, so that a flood of near copies gets one core."""
+    step = max(1, _COSINES_AT_ONCE // len(pivots))
+    is_late = [
+        np.tril(pivots[start : start + step] @ pivots.T >= threshold, start - 1).any(axis=1)
+        for start in range(0, len(pivots), step)
+    ]
+    return pivots[~np.concatenate(is_late)]
 
 
 def _place(
-    pivots: Broadcast[dict[int, np.ndarray]], radius: float, batches: Iterator[pa.RecordBatch]
+    pivots: dict[int, np.ndarray], threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add each vector's `home` cell and those it `visits`. A length without pivots has one cell."""
+    radius = math.sqrt(2 - 2 * threshold)
     for batch in batches:
         for dimensions, points in _by_length(batch):
-            centres = pivots.value.get(dimensions, np.eye(1, dimensions))
+            centres = pivots.get(dimensions, np.eye(1, dimensions))
             step = max(1, _COSINES_AT_ONCE // max(centres.shape))
             for start in range(0, len(points), step):
                 yield _with_cells(points.slice(start, step), centres, radius)
@@ -128,36 +143,30 @@ def _place(
 
 def _with_cells(points: pa.RecordBatch, centres: np.ndarray, radius: float) -> pa.RecordBatch:
     cosines = _unit_vectors(points["vector"]) @ centres.T
-    home = cosines.argmax(axis=1)
+    home, nearest = cosines.argmax(axis=1), cosines.max(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
     # The distance to a wall is the difference of the two cosines over that of the two pivots.
-    is_near = cosines.max(axis=1, keepdims=True) - cosines <= radius / 2 * apart + _ROUNDING
+    is_near = nearest[:, None] - cosines <= radius / 2 * apart + _ROUNDING
     is_near[np.arange(len(points)), home] = False
     visited = np.nonzero(is_near)[1].astype(np.int32)
     visits = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), visited)
-    return points.append_column("home", home.astype(np.int32)).append_column("visits", visits)
+    return (
+        points.append_column("home", home.astype(np.int32))
+        .append_column("in_core", 2 - 2 * nearest <= (radius / 2) ** 2 - _ROUNDING)
+        .append_column("visits", visits)
+    )
 
 
-def _cell_members(placed: DataFrame, part_rows: int) -> DataFrame:
-    """The residents and visitors of each cell in parts, of which visitors meet only residents."""
+def _cell_tiles(placed: DataFrame, part_rows: int) -> DataFrame:
+    """The vectors of each tile. Visitors need not meet each other, as they have homes to do so."""
     is_resident = F.col("cell") == F.col("home")
-    members = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-    rows_in_part = F.least(F.lit(part_rows), F.ceil(_PART_VALUES / F.col("dimensions")))
-    # A row for each pivot, and for each vector length that has none.
-    cells = members.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(is_resident) / rows_in_part).alias("inner"),
-        F.ceil(F.count_if(~is_resident) / rows_in_part).alias("outer"),
-    )
-    draw, inner, outer = F.xxhash64("item"), F.col("inner"), F.col("outer")
-    part = F.when(is_resident, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer))
-    lower_visits = F.filter("visits", lambda cell: cell < F.col("home"))
-    return members.join(F.broadcast(cells.where(inner > 0)), list(_CELL)).select(
-        *_CELL,
-        *("item", "id", "copies", "vector", "home"),
-        F.when(is_resident, lower_visits).alias("lower_visits"),
-        part.alias("part"),
-        F.when(is_resident, inner + outer).otherwise(inner).alias("reach"),
-    )
+    kind = F.when(~is_resident, _VISITOR).when(F.col("in_core"), _CORE).otherwise(LOOSE)
+    cell = F.explode(F.array_append("visits", F.col("home")))
+    members = placed.withColumn("cell", cell).select(*_CELL, "item", kind.alias("kind"))
+    load = F.greatest(F.lit(1 / part_rows), F.col("dimensions") / _PART_VALUES)
+    lower_visits = F.when(is_resident, F.filter("visits", lambda other: other < F.col("home")))
+    filled = deal_tiles(members, _CELL, load).join(placed.drop("dimensions", "in_core"), "item")
+    return filled.withColumn("lower_visits", lower_visits).drop("visits")
 
 
 def _join_tile(threshold: float, tile: Tile) -> pa.RecordBatch:

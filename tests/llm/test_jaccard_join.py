@@ -1,10 +1,12 @@
 """The pruned Jaccard join finds just the links that comparing all pairs would."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from barloom.llm import linking
 from barloom.llm.jaccard_join import jaccard_join, keep_representatives
 from barloom.llm.minhash import Similarity
 from tests.comparing import tuples
@@ -44,6 +46,14 @@ def test_links_and_classes_equal_brute_force(spark, rule, part_rows):
     assert tuples(jaccard_join(documents(spark, rows), rule, part_rows)) == brute_force(rows, rule)
 
 
+def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    tiling = Mock(wraps=linking.map_tiles)
+    monkeypatch.setattr("barloom.llm.jaccard_join.map_tiles", tiling)
+    rows = [(n, edited(prose(0, 150), 1, n)) for n in range(3000)]
+    assert tuples(jaccard_join(documents(spark, rows))) == [(n, 2999, 0, not n) for n, _ in rows]
+    assert all(call.args[0].isEmpty() for call in tiling.call_args_list)
+
+
 def test_a_pair_is_dropped_just_where_its_posterior_falls_below_the_tolerance():
     rule, grid = Similarity(), np.linspace(0, 1, 200_001)
 

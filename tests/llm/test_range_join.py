@@ -1,6 +1,7 @@
 """The metric range join finds just the links that comparing all pairs would."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,14 @@ def test_links_across_cells_and_tiles_equal_brute_force(spark, dimensions, thres
     assert tuples(found) == brute_force_classes(ids, lambda a, b: is_close[a][b])
 
 
+def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "map_tiles", tiling := Mock(wraps=range_join.map_tiles))
+    vectors = 1 + 0.02 * np.random.default_rng(0).standard_normal((3000, 16))
+    found = embedding_near_duplicates(table(spark, enumerate(vectors.tolist())), cell_rows=100)
+    assert tuples(found) == [(n, 2999, 0, not n) for n in range(3000)]
+    assert tiling.call_args.args[0].isEmpty()
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     usable = [[1e300, 0.0], [1e-300, 0.0], [1.0, 0.0, 0.0], [2.0, 0.0, 0.1], [-1.0, 0.0]]
