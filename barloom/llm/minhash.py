@@ -11,7 +11,7 @@ import pyarrow as pa
 from barloom.llm import arrays
 from barloom.llm.linking import LOOSE, Pairs, Tile
 
-BANDS = 32
+BANDS = 48
 # The low bits of a minimum are enough to tell it from others; chance matches only prune less.
 VALUE = np.dtype(np.uint16)
 
@@ -33,7 +33,7 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    tolerance: float = 5e-6
+    tolerance: float = 1e-8
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:

@@ -1,6 +1,7 @@
 """The pruned Jaccard join finds just the links that comparing all pairs would."""
 
 import random
+from itertools import count
 from unittest.mock import Mock
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from barloom.llm import linking
 from barloom.llm.jaccard_join import jaccard_join, keep_representatives
-from barloom.llm.minhash import Similarity
+from barloom.llm.minhash import BANDS, Similarity
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, brute_force_classes, documents, prose, split, text
 
@@ -62,8 +63,8 @@ def test_a_pair_is_dropped_just_where_its_posterior_falls_below_the_tolerance():
         return density[grid >= rule.threshold].sum() / density.sum()
 
     assert len(rule.required_matches) == 5
-    for step, matches in enumerate(rule.required_matches, start=1):
-        assert posterior(matches - 1, 32 * step) < rule.tolerance <= posterior(matches, 32 * step)
+    for compared, matches in zip(count(BANDS, BANDS), rule.required_matches):
+        assert posterior(matches - 1, compared) < rule.tolerance <= posterior(matches, compared)
 
 
 def test_one_row_of_each_class_stays(spark):
