@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import cleaning, evaluation, ingest, joins, quality
-from barloom.schemas import RAW_BARS
+from barloom.operators import cleaning, evaluation, ingest, joins, lookups, quality, star, updates
+from barloom.schemas import PRICE_UPDATES, RAW_BARS
 from tests.comparing import plan_of, tuples
-from tests.made_up import VENDOR_BARS, day, raw_bar, values
+from tests.made_up import VENDOR_BARS, day, raw_bar, update, values
 
 ROWS = 40_000
 
@@ -68,11 +68,33 @@ def test_the_curve_of_a_dominant_model_is_split_over_tasks(rows):
     assert sizes.max() < sizes.sum() / 3
 
 
-def test_a_heavily_delivered_ticker_is_split_by_adaptive_execution(rows, configure):
+def ingested(rows):
+    vendor = filled(rows, VENDOR_BARS, (0, "", day(0), *values(1.0)), row_id="id", symbol="key")
+    return ingest.ingest_bars(vendor, rows.select(rows.key.alias("ticker"))), ROWS
+
+
+def named(rows):
+    companies = rows.selectExpr("string(id) AS ticker", "'Ltd.' AS company_name")
+    return lookups.attach_company(rows.withColumnRenamed("key", "ticker"), companies), ROWS
+
+
+def unknown_updates(rows):
+    keyed = rows.withColumn("stock", -1 - F.col("id") * (F.col("id") % 2))
+    feed = filled(keyed, PRICE_UPDATES, update(0, 0, 0, 1.0), update_id="id", stock_id="stock")
+    return updates.rejected_updates(feed, rows.toDF("stock_id", "ticker")), ROWS
+
+
+def repeats(rows):
+    cleaned = rows.toDF("row_id", "ticker").withColumn("date", F.lit(day(0)))
+    loadable = cleaned.where("row_id = 0 OR ticker <> 'HOT'").withColumn("copies", F.lit(2))
+    return star.repeated_across_files(cleaned, loadable), ROWS / 2 - 1
+
+
+@pytest.mark.parametrize("join", [ingested, named, unknown_updates, repeats])
+def test_the_hot_key_of_a_lookup_is_split_by_adaptive_execution(rows, configure, join):
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    vendor = filled(rows, VENDOR_BARS, (0, "", day(0), *values(1.0)), row_id="id", symbol="key")
-    taken = ingest.ingest_bars(vendor, rows.select(rows.key.alias("ticker")))
-    assert len(taken.toArrow()) == ROWS
-    assert "skew=true" in plan_of(taken)
+    joined, expected_rows = join(rows)
+    assert len(joined.toArrow()) == expected_rows
+    assert "skew=true" in plan_of(joined)
