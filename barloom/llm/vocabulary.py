@@ -7,11 +7,11 @@ remembers the result.
 """
 
 import json
-import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from itertools import batched, chain, filterfalse
+from collections.abc import Callable, Collection
+from functools import cache
+from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
 
@@ -19,12 +19,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from barloom.llm.arrays import binary_array, bounds_of, bytes_of, is_among
 
 Merge = Callable[[list[str]], list[list[int]]]
 
+# How much text to encode at once. Each distinct pre-token in it costs one lookup.
+BATCH_BYTES = 2 * 2**20
+
 _ID = np.dtype(np.int32)
 _SPACE = ord(" ")
 # The libraries charge more for a string than for its merges, so pre-tokens are passed in runs.
@@ -102,15 +106,21 @@ class PieceVocabulary(Vocabulary):
 
 
 class ByteVocabulary(Vocabulary):
-    """A byte-level BPE file of the `tokenizers` library, with its standard split pattern."""
+    """A byte-level BPE file of the `tokenizers` library, with its standard split pattern.
+
+    Most merging is left to `tiktoken`, which gives the same ids several times faster.
+    """
 
+    _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    # On a huge word or run of blanks, `tiktoken` may take quadratic time or overflow its stack.
+    _MAX_QUICK_LENGTH = 4096
     _BLANKS, _STOPS, _LETTERS = b" \t\r\n", b".,;:!?", ascii_letters.encode()
     _VISIBLE = bytes(range(0x21, 0x7F))
     # The first of the two bytes of U+00C0 to U+07FF, of which none is white space.
     _LEADS_VISIBLE = bytes(range(0xC3, 0xE0))
 
     def __init__(self, definition: str):
-        settings = json.loads(definition) | {"truncation": None, "padding": None}
+        settings = json.loads(definition)
         split = settings["pre_tokenizer"] or {}
         added = {token["id"]: token for token in settings["added_tokens"]}
         cut_before = {*self._BLANKS, *self._STOPS}
@@ -122,19 +132,25 @@ class ByteVocabulary(Vocabulary):
             or any(cut_before & set(of["content"].encode()) for of in added.values())
         ):
             raise ValueError("The tokenizer normalises, or does not split as byte-level BPE does")
-        self._definition = json.dumps(settings)
-        library = tokenizers.Tokenizer.from_str(self._definition)
-        ids = range(library.get_vocab_size())
-        # Byte-level tokens are spelled with one character for each byte.
-        tokens = map(library.id_to_token, ids)
-        lengths = [len(token.encode() if n in added else token) for n, token in enumerate(tokens)]
-        super().__init__([library.decode([n]) for n in ids], lengths)
+        self._definition = json.dumps(settings | {"truncation": None, "padding": None})
+        self._added = {token["content"]: n for n, token in added.items()}
+        self._ranks = _merge_ranks(definition, added)
+        spelled = self._ranks | {content.encode(): n for content, n in self._added.items()}
+        tokens = sorted(spelled, key=spelled.get)
+        super().__init__([of.decode(errors="replace") for of in tokens], list(map(len, tokens)))
 
     def open(self) -> Merge:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = tokenizers.Tokenizer.from_str(self._definition).encode_batch_fast
-        return lambda strings: [each.ids for each in encode(strings, add_special_tokens=False)]
+        library = tiktoken.Encoding(
+            "bytes", pat_str=self._PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
+        )
+        original = cache(lambda: tokenizers.Tokenizer.from_str(self._definition))
+
+        def merge(string: str) -> list[int]:
+            if len(string) > self._MAX_QUICK_LENGTH:
+                return original().encode(string, add_special_tokens=False).ids
+            return library.encode(string, allowed_special="all")
+
+        return lambda strings: list(map(merge, strings))
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """Before a blank that follows no blank, and before a stop that follows a letter."""
@@ -146,6 +162,24 @@ class ByteVocabulary(Vocabulary):
         return is_cut
 
 
+def _merge_ranks(definition: str, added: Collection[int]) -> dict[bytes, int]:
+    """The id of each token's bytes, once it is proved that merging by these ids is exact.
+
+    That is so if the ids rise with the merges and each token, merged alone, ends as itself: two
+    neighbours that spell a token can then only be the pair that its own merge joins.
+    """
+    library = tokenizers.Tokenizer.from_str(definition)
+    model, ids = library.model, library.get_vocab()
+    tokens = [token for token in ids if ids[token] not in added]
+    merged = [ids["".join(pair)] for pair in json.loads(library.to_str())["model"]["merges"]]
+    if merged != sorted(set(merged)) or any(len(model.tokenize(token)) > 1 for token in tokens):
+        raise ValueError("The tokenizer's ids do not follow its merges")
+    # In the file a printable byte stands for itself, and the others follow in turn from U+0100.
+    hidden = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
+    shifted = dict(enumerate(hidden, start=0x100))
+    return {token.translate(shifted).encode("latin-1"): ids[token] for token in tokens}
+
+
 def load_vocabulary(path: str | Path) -> Vocabulary:
     """Read a `.model` or `.json` file. Fails on a tokenizer for which the shortcut is not exact."""
     path = Path(path)
@@ -175,27 +209,35 @@ class Encoder:
 
     def _encode_pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of the distinct pre-tokens, the codes of all, and the texts' bounds."""
-        data, text_bounds = bytes_of(self._vocabulary.normalize(texts))
+        data, bounds = bytes_of(self._vocabulary.normalize(texts))
         is_cut = np.append(self._vocabulary.may_cut(data), True)
-        is_cut[text_bounds] = True
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_array(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return self._look_up(coded.dictionary), coded.indices.to_numpy(), cuts.searchsorted(bounds)
 
+    def _look_up(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, merging those that are neither whole tokens nor remembered."""
         if len(self._known) > _MAX_KNOWN:
             self._known = dict(self._vocabulary.whole_tokens)
-        unknown = list(filterfalse(self._known.__contains__, distinct))
-        self._known.update(zip(unknown, self._merge_each(unknown), strict=True))
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        return ids, coded.indices.to_numpy(), cuts.searchsorted(text_bounds)
-
-    def _merge_each(self, pre_tokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token. Neighbours share a run where no token can span their joint."""
-        data, bounds = bytes_of(pa.array(pre_tokens, pa.binary()))
+        ids = pa.array(list(map(self._known.get, _values(pre_tokens))), pa.binary())
+        unknown = pre_tokens.filter(ids.is_null())
+        merged = self._merge_each(unknown)
+        self._known.update(zip(_values(unknown), _values(merged), strict=True))
+        return pc.replace_with_mask(ids, ids.is_null(), merged)
+
+    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array:
+        """Neighbours go to the library in one run where no token can span their joint."""
+        data, bounds = bytes_of(pre_tokens)
         ends_run = ~np.append(self._vocabulary.may_cut(data), False)[bounds]
         ends_run[::_RUN_LENGTH] = True
         runs = binary_array(data, bounds[ends_run]).view(pa.string()).to_pylist()
         merged = chain.from_iterable(map(self._merge, map(list, batched(runs, _RUNS_PER_CALL))))
         ids = np.fromiter(chain.from_iterable(merged), _ID)
         id_bounds = bounds_of(self._vocabulary.token_bytes[ids]).searchsorted(bounds)
-        return binary_array(ids, id_bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, id_bounds)
+
+
+def _values(array: pa.Array) -> list[bytes]:
+    """Like `to_pylist`, which is several times slower."""
+    return array.to_numpy(zero_copy_only=False).tolist()

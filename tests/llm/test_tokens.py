@@ -1,6 +1,7 @@
 """The whole-token shortcut gives exactly what the tokenizer libraries give."""
 
 import os
+from itertools import batched
 from unittest.mock import Mock
 
 import numpy as np
@@ -26,6 +27,7 @@ def test_ids_equal_those_of_the_library(request, kind):
     @settings(deadline=None, max_examples=300)
     @given(TEXTS)
     @example([*ODD_TEXTS[1:], text(1, 3000), text(2, 500, "ru")])
+    @example(["xy" * 100_000, " " * 1_100_000 + "a"])
     def compare(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         assert [of.tolist() for of in np.split(ids, bounds)[1:-1]] == list(map(library, texts))
@@ -33,6 +35,14 @@ def test_ids_equal_those_of_the_library(request, kind):
     compare()
 
 
+def test_every_character_is_split_as_by_the_library(byte_vocabulary, byte_ids):
+    # Whether the apostrophe starts a contraction depends on the class of the character before it.
+    characters = (chr(point) for point in range(0x33500) if not 0xD800 <= point < 0xE000)
+    texts = ["'s".join(some) for some in batched(characters, 1000)]
+    ids, _ = Encoder(byte_vocabulary).encode(pa.array(texts))
+    assert np.array_equal(ids, np.concatenate(list(map(byte_ids, texts))))
+
+
 def test_only_strings_that_encode_as_one_token_are_whole(piece_vocabulary):
     whole = set(piece_vocabulary.whole_tokens)
     assert b" the" in whole and len(whole) > 30_000
