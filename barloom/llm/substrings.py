@@ -258,7 +258,7 @@ class _LastLevel(_Level):
 
 
 def _run_level(level: _Level, passages: DataFrame, size: int) -> DataFrame:
-    """One round of questions and answers. Both uses of the blocks read the same shuffle."""
+    """Ask and answer once. Both uses of the blocks read the same shuffle."""
     width = shuffle_width(passages.sparkSession)
     blocks, buckets = (width * math.ceil(size / width / n) for n in (_BLOCK_BYTES, _BUCKET_BYTES))
 

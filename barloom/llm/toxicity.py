@@ -125,10 +125,8 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, max_bytes=4 * 2**20):
         tokens = Tokens(batch["text"])
         size, hashes = len(tokens.distinct), tokens.words.hashes()
-        before, after = (
-            np.roll(hashes, shift) * (np.diff(tokens.text_of, **{end: -1}) == 0)
-            for shift, end in ((1, "prepend"), (-1, "append"))
-        )
+        before = np.roll(hashes, 1) * (np.diff(tokens.text_of, prepend=-1) == 0)
+        after = np.roll(hashes, -1) * (np.diff(tokens.text_of, append=-1) == 0)
         uses = tokens.text_of * size + tokens.codes
         order = uses.argsort()
         firsts = arrays.run_bounds(uses[order])[:-1]
