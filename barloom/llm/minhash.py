@@ -177,7 +177,7 @@ def _set_overlaps(
     owner, shared = owner[(owners > 1).repeat(owners)], arrays.bounds_of(owners[owners > 1])
 
     overlaps = np.zeros((left.stop - left.start, right.stop - right.start))
-    step = max(1, _CELLS_AT_ONCE // sets)
+    step = math.ceil(_CELLS_AT_ONCE / max(sets, 1))
     for start in range(0, len(shared) - 1, step):
         lot = shared[start : start + step + 1]
         incidence = np.zeros((sets, len(lot) - 1), np.float32)
