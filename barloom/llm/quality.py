@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.columns import WORD, count_matches, document_text, unwrap_rows, words, wrap_rows
 from barloom.llm.frames import materialize
+from barloom.operators.joins import broadcast_if_small
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -93,14 +94,15 @@ class QualityFilter:
 
 
 def screen_quality(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """Measure every document once, calibrate on the labelled ones and judge all of them.
+    """Calibrate on the labelled documents, then judge all of them where they lie.
 
     Returns the input's columns with those of `measure_quality` and `QualityFilter.judge`.
     `options` are those of `calibrate_quality`. A null or empty text fails the base rules, and
     repeated rows get equal verdicts.
     """
-    measured = materialize(measure_quality(documents))
-    return calibrate_quality(measured, labels, **options).judge(measured)
+    labelled = documents.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "semi")
+    rules = calibrate_quality(measure_quality(labelled), labels, **options)
+    return rules.judge(measure_quality(documents))
 
 
 def measure_quality(documents: DataFrame) -> DataFrame:
