@@ -12,7 +12,7 @@ The largest groups of near copies become cores, and buckets that are still large
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.columns import digest, document_id, document_text, unwrap_rows, wrap_rows
@@ -31,6 +31,8 @@ from barloom.llm.minhash import BANDS, VALUE, Similarity
 # A tile has two parts, each with about this many documents or shingles, whichever is less.
 _PART_ROWS = 2048
 _PART_SHINGLES = 2**19
+# A member is copied once for each part. While that stays below this, smaller parts share out work.
+_CHEAP_PARTS = 8
 # Centres are sought among this many texts of up to this size. They change only the cost: what they
 # miss is compared pair by pair.
 _SAMPLED_TEXTS = 512
@@ -60,7 +62,8 @@ def keep_representatives(documents: DataFrame, similarity: Similarity = Similari
     """The rows that `jaccard_join` keeps, and only one of those that are equal in id and text."""
     dropped = _classes(documents, similarity, _PART_ROWS).where(~F.col("kept")).select(*_DOCUMENT)
     rows = wrap_rows(documents, document_id().alias("id"), digest(document_text()))
-    rank = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.xxhash64(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    rank = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.xxhash64(other_columns)))
     ranked = rows.join(materialize(dropped), _DOCUMENT, "anti").withColumn("rank", rank)
     return unwrap_rows(ranked.where("rank = 1"))
 
@@ -71,8 +74,7 @@ def _classes(documents: DataFrame, similarity: Similarity, part_rows: int) -> Da
     sketches = materialize(texts.mapInArrow(sketch, _SKETCHES))
     items = distinct_items(sketches.where("shingles > 0"), "shingles", "signature", "kind")
 
-    load = F.greatest(F.lit(1 / part_rows), F.col("shingles") / _PART_SHINGLES)
-    dealt = deal_tiles(_bucket_members(items, similarity.band_rows), _BUCKET, load)
+    dealt = deal_tiles(_bucket_members(items, similarity.band_rows), _BUCKET, _parts(part_rows))
     tiles = dealt.join(items.select("item", "signature"), "item")
     pruned = map_tiles(tiles, _BUCKET, similarity.prune, tiles.drop("signature").schema)
     survivors = materialize(pruned)
@@ -90,6 +92,12 @@ def _centres(texts: DataFrame, similarity: Similarity) -> list[np.ndarray]:
     return similarity.centres(sample.toArrow()["text"].combine_chunks())
 
 
+def _parts(part_rows: int) -> Column:
+    needed = F.count("*") / part_rows
+    cheap = F.least(needed, F.lit(1)) * _CHEAP_PARTS
+    return F.greatest(needed, cheap, F.sum("shingles") / _PART_SHINGLES)
+
+
 def _bucket_members(items: DataFrame, band_rows: int) -> DataFrame:
     """Each item, without its signature, in each bucket that it does not have to itself."""
     width = band_rows * VALUE.itemsize

@@ -38,15 +38,15 @@ def distinct_items(rows: DataFrame, *content: str) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def deal_tiles(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+def deal_tiles(members: DataFrame, group: Sequence[str], parts: Column) -> DataFrame:
     """Deal the members of each group, each with its `item` and `kind`, to tiles of two parts.
 
-    The members of a kind are hashed into parts whose `load` adds up to about 1 at most. Every two
+    The members of a kind are hashed into as many parts as the aggregate `parts` says. Every two
     parts, `low` and `high`, form a tile, but only `LOOSE` members meet those of their own kind.
     """
     keys, whole, rows = [*group, "kind"], Window.partitionBy(*group), F.count("*")
     sized = members.groupBy(*keys).agg(
-        F.least(F.ceil(F.sum(load)), rows).alias("parts"), used_salts("item")
+        F.least(F.ceil(parts), rows).alias("parts"), used_salts("item")
     )
     numbered = sized.withColumns(
         {

@@ -163,9 +163,9 @@ def _cell_tiles(placed: DataFrame, part_rows: int) -> DataFrame:
     kind = F.when(~is_resident, _VISITOR).when(F.col("in_core"), _CORE).otherwise(LOOSE)
     cell = F.explode(F.array_append("visits", F.col("home")))
     members = placed.withColumn("cell", cell).select(*_CELL, "item", kind.alias("kind"))
-    load = F.greatest(F.lit(1 / part_rows), F.col("dimensions") / _PART_VALUES)
+    parts = F.greatest(F.count("*") / part_rows, F.sum("dimensions") / _PART_VALUES)
     lower_visits = F.when(is_resident, F.filter("visits", lambda other: other < F.col("home")))
-    filled = deal_tiles(members, _CELL, load).join(placed.drop("dimensions", "in_core"), "item")
+    filled = deal_tiles(members, _CELL, parts).join(placed.drop("dimensions", "in_core"), "item")
     return filled.withColumn("lower_visits", lower_visits).drop("visits")
 
 
