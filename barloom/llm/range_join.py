@@ -45,10 +45,12 @@ _MAX_PIVOT_VALUES = 2**23
 _PART_VALUES = 2**21
 _PART_ROWS = 2**13
 _COSINES_AT_ONCE = 2**21
+# A core takes a further copy of its cell's visitors, which pays only from this share of a cell on.
+_MIN_CORE_SHARE = 0.25
 # In case of doubt a vector visits a cell and stays out of a core; far above any rounding error.
 _ROUNDING = 1e-6
 
-_CELL = ("dimensions", "cell")
+_CELL, _HOME = ("dimensions", "cell"), ("dimensions", "home")
 # Visitors come last, so the first row of a pair is always a resident.
 _CORE, _VISITOR = LOOSE + 1, LOOSE + 2
 
@@ -80,9 +82,10 @@ def embedding_near_duplicates(
     pivots = _draw_pivots(points, cell_rows, threshold)
     schema = f"{points.schema.toDDL()}, home int, in_core boolean, visits array<int>"
     placed = materialize(points.mapInArrow(partial(_place, pivots, threshold), schema))
+    placed = _without_small_cores(placed, cell_rows * _MIN_CORE_SHARE)
     tiles = _cell_tiles(placed, min(2 * cell_rows, _PART_ROWS))
     compared = map_tiles(tiles, _CELL, partial(_join_tile, threshold), OUTCOMES)
-    outcomes = compared.unionByName(core_outcomes(placed.where("in_core"), ["dimensions", "home"]))
+    outcomes = compared.unionByName(core_outcomes(placed.where("in_core"), _HOME))
     classes = link_classes(rows, items, outcomes).drop("digest")
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
@@ -157,6 +160,14 @@ def _with_cells(points: pa.RecordBatch, centres: np.ndarray, radius: float) -> p
     )
 
 
+def _without_small_cores(placed: DataFrame, min_rows: float) -> DataFrame:
+    # At most one row for each cell.
+    sizes = placed.where("in_core").groupBy(*_HOME).count()
+    large = F.broadcast(sizes.where(F.col("count") >= min_rows))
+    in_core = F.col("in_core") & F.isnotnull("count")
+    return placed.join(large, list(_HOME), "left").withColumn("in_core", in_core).drop("count")
+
+
 def _cell_tiles(placed: DataFrame, part_rows: int) -> DataFrame:
     """The vectors of each tile. Visitors need not meet each other, as they have homes to do so."""
     is_resident = F.col("cell") == F.col("home")
