@@ -14,6 +14,7 @@ from barloom import queries, schemas
 from barloom.errors import BarloomError
 from barloom.operators.ingest import DEFAULT_START
 from barloom.operators.reports import run_sql
+from barloom.plans.daily import DailyUpdate
 from barloom.plans.layout import Layout
 from barloom.plans.runs import ALL_STAGES, DATA_STAGES, ML_STAGES, Run
 from barloom.session import build_session
@@ -84,6 +85,10 @@ def _run(args: argparse.Namespace) -> None:
     run.execute(stages, skip_ingest=args.skip_ingest, resume=args.resume)
 
 
+def _update(args: argparse.Namespace) -> None:
+    DailyUpdate(build_session(args.master), args.data, Layout(args.out)).execute(args.resume)
+
+
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     job = STREAM_JOBS[args.job](spark, args.data, args.out)
@@ -117,6 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--raw-from-input", action="store_true", help="clean the raw_bars table of --data")
     option("--star-from-input", action="store_true", help="use the star schema of --data")
 
+    option = command("update", _update, "merge the update feed, refresh features and forecast")
+    option("--out", required=True, help="folder for the tables and the model, the same every day")
+    option("--resume", action="store_true", help="skip the stages that the last update finished")
+
     option = command("query", _query, "run a ready-made query")
     option("name", choices=sorted(available_queries()), metavar="name", help="see the list command")
     option("--out", help=f"folder for all that the query stores; {_RESULT_HELP}")

@@ -59,21 +59,28 @@ def upsert_daily_prices(
     return changed
 
 
-def refresh_features(table: KeyedTable, star: Star, feed: DataFrame) -> DataFrame:
-    """Update the featured bars of `star` with the winners of `feed`; return the upserted rows.
+def affected_bars(star: Star, feed: DataFrame) -> DataFrame:
+    """The bars that the winners of `feed` reach, with their new features; these may be null.
 
     A winner reaches the label of the bar before it and the features of the 19 bars after it.
-    Only these are written; those among them that are no longer featured are deleted. `star` must
-    hold all earlier feeds, and may or may not hold this one yet.
+    `star` must hold all earlier feeds, and may or may not hold this one yet.
     """
     winners = checkpoint(updates.latest_versions(feed))
     series = updates.merged_series(star.daily_prices, winners, lead_in=features.LOOKBACK + 1)
     is_affected = updates.near_winner(before=features.LOOKBACK, after=1)
-    affected = checkpoint(
+    return (
         features.with_features(series.withColumn("is_affected", is_affected))
         .where("is_affected")
         .join(star.stocks, "stock_id")
         .select(*FEATURED_BARS.names)
     )
+
+
+def refresh_features(table: KeyedTable, star: Star, feed: DataFrame) -> DataFrame:
+    """Update the featured bars of `star` with the winners of `feed`; return the upserted rows.
+
+    Only the `affected_bars` are written; those among them that are no longer featured are deleted.
+    """
+    affected = checkpoint(affected_bars(star, feed))
     table.upsert(affected, remove_if=features.lacks_features())
     return affected.where(~features.lacks_features())

@@ -34,6 +34,26 @@ class Layout:
         """A text file that names the finished stages."""
         return f"{self.root}/finished_stages.txt"
 
+    @property
+    def daily_progress(self) -> str:
+        """The same for the latest daily update."""
+        return f"{self.root}/finished_daily_stages.txt"
+
+    @property
+    def refreshed_bars(self) -> str:
+        """The bars whose features or label the latest daily update derived again."""
+        return f"{self.root}/refreshed_bars"
+
+    @property
+    def direction_model(self) -> str:
+        """The logistic model that was fitted on all history."""
+        return self.model("direction_model")
+
+    @property
+    def history_ends(self) -> str:
+        """The last day of each stock in the history of that model."""
+        return self.model("history_ends")
+
     def audit(self, name: str) -> str:
         """A CSV report on the quality of the data."""
         return f"{self.root}/audit/{name}"

@@ -68,11 +68,14 @@ def train_and_compare_models(
     return stored
 
 
+def store_direction_model(rows: DataFrame, out: Layout) -> None:
+    """Fit the pooled logistic model on all model rows with a known outcome, and store it."""
+    LogisticModel.fit(rows.where(F.isnotnull("next_return"))).save(out.direction_model)
+
+
 def score_latest_bars(featured: DataFrame, out: Layout) -> DataFrame:
     """Fit on every row with a known outcome, store the model, and let it call the last bars."""
     rows = model_rows(featured)
-    is_last_bar = F.isnull("next_return")
-    path = out.model("direction_model")
-    LogisticModel.fit(rows.where(~is_last_bar)).save(path)
-    model = LogisticModel.load(featured.sparkSession, path)
-    return with_prediction(model.transform(rows.where(is_last_bar)), keep=())
+    store_direction_model(rows, out)
+    model = LogisticModel.load(featured.sparkSession, out.direction_model)
+    return with_prediction(model.transform(rows.where(F.isnull("next_return"))), keep=())

@@ -6,8 +6,6 @@ cleaned bars are loaded, the stages after the load work on them directly.
 """
 
 import datetime
-import logging
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,18 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.errors import StageError
 from barloom.operators.ingest import DEFAULT_START
 from barloom.operators.star import Star
 from barloom.plans import exports, learning, preparation
 from barloom.plans.layout import Layout
-from barloom.sources import files
+from barloom.plans.progress import Progress
 from barloom.sources.landing import read_landed_bars
 from barloom.sources.raw_csv import scan_raw_csv
 from barloom.sources.tables import read_star, read_table, read_vendor_bars, read_watchlist
 
-log = logging.getLogger(__name__)
-
 DATA_STAGES = ("ingest", "clean", "load", "charts", "reports", "summary")
 ML_STAGES = ("features", "models")
 ALL_STAGES = DATA_STAGES + ML_STAGES
@@ -77,9 +72,10 @@ class Run:
 
     def finished_stages(self) -> list[str]:
         """The stages whose stored outputs are complete and follow from those before them."""
-        if not files.exists(self.spark, self.out.progress):
-            return []
-        return files.read_text(self.spark, self.out.progress).split()
+        return self._progress().finished()
+
+    def _progress(self) -> Progress:
+        return Progress(self.spark, self.out.progress, ALL_STAGES)
 
     def _run_stage(self, stage: str) -> dict[str, DataFrame]:
         jobs = {
@@ -92,18 +88,7 @@ class Run:
             "features": self._features,
             "models": self._models,
         }
-        # From here on, the outputs of this stage and of all later ones are out of date.
-        finished = self.finished_stages()
-        earlier = [name for name in ALL_STAGES[: ALL_STAGES.index(stage)] if name in finished]
-        files.write_text(self.spark, self.out.progress, "\n".join(earlier))
-        started = time.monotonic()
-        try:
-            outputs = jobs[stage]()
-        except Exception as error:
-            raise StageError(f"Stage '{stage}' failed: {error}") from error
-        files.write_text(self.spark, self.out.progress, "\n".join([*earlier, stage]))
-        log.info("Stage '%s' finished in %.1f s", stage, time.monotonic() - started)
-        return outputs
+        return self._progress().run(stage, jobs[stage])
 
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import evaluation
+from barloom.operators import evaluation, significance
 from barloom.queries.common import half_even_sql
 from barloom.sources.tables import read_table
 
@@ -130,3 +130,24 @@ SELECT model, coalesce(sector, 'Unknown') AS sector, date_trunc('month', trade_d
        accuracy > majority_share AS beats_majority
 FROM ({CALLS_SQL}) LEFT JOIN stocks USING (stock_id) GROUP BY 1, 2, 3
 """
+
+
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether one is right more often than chance explains."""
+    return significance.paired_model_comparison(_forecasts(spark, data_dir))
+
+
+PAIRED_MODEL_COMPARISON_SQL = f"""
+WITH calls AS (
+    SELECT model, stock_id, trade_date, (label = prediction)::INT AS hit {CALLS_SQL}
+    QUALIFY forecast_id = max(forecast_id) OVER (PARTITION BY model, stock_id, trade_date)
+)
+SELECT a.model AS model_a, b.model AS model_b, count(*) AS shared_calls,
+       avg(a.hit) AS accuracy_a, avg(b.hit) AS accuracy_b,
+       count(*) FILTER (a.hit > b.hit) AS only_a_right,
+       count(*) FILTER (a.hit < b.hit) AS only_b_right,
+       (only_a_right - only_b_right) / sqrt(nullif(only_a_right + only_b_right, 0)) AS z_score,
+       CASE WHEN z_score > 1.96 THEN a.model WHEN z_score < -1.96 THEN b.model END AS better_model
+FROM calls AS a JOIN calls AS b USING (stock_id, trade_date)
+WHERE a.model < b.model GROUP BY a.model, b.model
+"""

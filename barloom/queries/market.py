@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import clustering
-from barloom.operators import indicators, market
+from barloom.operators import indicators, market, performance
 from barloom.queries.common import BARS_SQL, RETURNS_SQL, SERIES_WINDOW_SQL, read_returns
 from barloom.session import checkpoint
 from barloom.sources.tables import read_bars, read_star
@@ -180,3 +180,24 @@ FROM paired GROUP BY ticker
 def cluster_return_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of stocks of similar mean return and volatility."""
     return clustering.cluster_return_profiles(read_returns(spark, data_dir))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's deepest fall from an earlier high, with its peak, trough and recovery dates."""
+    return performance.max_drawdown(read_bars(spark, data_dir))
+
+
+MAX_DRAWDOWN_SQL = f"""
+WITH bars AS (
+    SELECT ticker, trade_date, adjusted_close AS price, max(adjusted_close) OVER series AS high
+    FROM ({BARS_SQL}) {SERIES_WINDOW_SQL}
+), troughs AS (
+    SELECT ticker, high AS peak, price / high AS ratio, if(ratio < 1, trade_date, NULL) AS trough
+    FROM bars QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ratio, trade_date) = 1
+)
+SELECT ticker, 100 * (1 - ratio) AS max_drawdown_pct,
+       max(trade_date) FILTER (trade_date < trough AND price = peak) AS peak_date,
+       trough AS trough_date,
+       min(trade_date) FILTER (trade_date > trough AND price >= peak) AS recovery_date
+FROM troughs JOIN bars USING (ticker) GROUP BY ticker, ratio, trough
+"""

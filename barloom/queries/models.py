@@ -72,6 +72,11 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.walk_forward_validation(_rows(spark, data_dir))
 
 
+def backtest_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the logistic model's calls would have earned, against holding each stock."""
+    return comparison.backtest_direction_model(read_bars(spark, data_dir))
+
+
 def score_latest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on all history, store the model, and forecast each stock's next move with it."""
     out = output_layout(spark, out_dir, "forecast")

@@ -85,6 +85,16 @@ FORECAST_LOG = _table(
 PREDICTIONS = _table(
     model=_TEXT, ticker=_TEXT, trade_date=_DATE, label=_INT, prediction=_INT, score=_DOUBLE
 )
+HISTORY_ENDS = _table(stock_id=_LONG, last_date=_DATE)
+DAILY_CALLS = _table(
+    stock_id=_LONG,
+    ticker=_TEXT,
+    trade_date=_DATE,
+    close_price=_DOUBLE,
+    label=_INT,
+    prediction=_INT,
+    score=_DOUBLE,
+)
 
 # The tables that a data folder may hold, each stored as `<name>.parquet`.
 TABLES = {

@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barloom.schemas import FEATURES
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the Parquet tables in `data_dir`."""
@@ -68,3 +70,27 @@ def pairwise_auc(labels: pd.Series, scores: pd.Series) -> float:
     """The ROC area by its definition, from every pair of a positive and a negative."""
     margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
     return (np.sign(margins).mean() + 1) / 2
+
+
+def standardised(frame: pd.DataFrame, train: pd.Series, indicators: bool) -> np.ndarray:
+    """The dense model inputs, scaled on the training rows, and a column of ones."""
+    columns = [frame[list(FEATURES)], *([pd.get_dummies(frame.ticker)] if indicators else [])]
+    values = pd.concat(columns, axis=1).to_numpy(float)
+    scales = np.where(np.ptp(values[train], axis=0) > 0, values[train].std(axis=0), 1)
+    return np.column_stack([(values - values[train].mean(axis=0)) / scales, np.ones(len(frame))])
+
+
+def exact_fit(frame: pd.DataFrame, train: pd.Series, indicators: bool = True) -> pd.DataFrame:
+    """All rows scored by the minimiser, found by short Newton steps until the gradient is gone."""
+    design = standardised(frame, train, indicators)
+    seen, labels = design[train], frame.label[train].to_numpy()
+    penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
+    weights = np.zeros(design.shape[1])
+    for _ in range(80):
+        chances = np.exp(-np.logaddexp(0, -seen @ weights))
+        gradient = seen.T @ (chances - labels) + penalty @ weights
+        hessian = seen.T @ (seen * (chances * (1 - chances))[:, None]) + penalty
+        weights -= 0.5 * np.linalg.solve(hessian, gradient)
+    assert np.abs(gradient).max() < 1e-8
+    scores = np.exp(-np.logaddexp(0, -design @ weights))
+    return frame.assign(prediction=(scores > 0.5).astype(int), score=scores)

@@ -10,7 +10,7 @@ from barloom.models import comparison, inputs, logistic, moments
 from barloom.operators.features import is_train
 from barloom.queries.models import score_latest_bars
 from barloom.schemas import FEATURES
-from tests.comparing import assert_same_rows, pairwise_auc
+from tests.comparing import assert_same_rows, exact_fit, pairwise_auc, standardised
 
 
 @pytest.fixture(scope="module")
@@ -18,29 +18,6 @@ def frame(awkward_rows):
     return awkward_rows.toPandas()
 
 
-def standardised(frame, train, indicators):
-    columns = [frame[list(FEATURES)], *([pd.get_dummies(frame.ticker)] if indicators else [])]
-    values = pd.concat(columns, axis=1).to_numpy(float)
-    scales = np.where(np.ptp(values[train], axis=0) > 0, values[train].std(axis=0), 1)
-    return np.column_stack([(values - values[train].mean(axis=0)) / scales, np.ones(len(frame))])
-
-
-def exact_fit(frame, train, indicators=True):
-    """All rows scored by the minimiser, found by short Newton steps until the gradient is gone."""
-    design = standardised(frame, train, indicators)
-    seen, labels = design[train], frame.label[train].to_numpy()
-    penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
-    weights = np.zeros(design.shape[1])
-    for _ in range(80):
-        chances = np.exp(-np.logaddexp(0, -seen @ weights))
-        gradient = seen.T @ (chances - labels) + penalty @ weights
-        hessian = seen.T @ (seen * (chances * (1 - chances))[:, None]) + penalty
-        weights -= 0.5 * np.linalg.solve(hessian, gradient)
-    assert np.abs(gradient).max() < 1e-8
-    scores = np.exp(-np.logaddexp(0, -design @ weights))
-    return frame.assign(prediction=(scores > 0.5).astype(int), score=scores)
-
-
 def test_the_pooled_model_is_the_exact_minimiser(awkward_rows, frame):
     train = frame.split == "train"
     expected = exact_fit(frame, train)[~train]
