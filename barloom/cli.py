@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom import queries, schemas
 from barloom.errors import BarloomError
+from barloom.functions.parsing import ISO_ONLY
 from barloom.operators.ingest import DEFAULT_START
 from barloom.operators.reports import run_sql
 from barloom.plans.daily import DailyUpdate
@@ -76,7 +77,7 @@ def _run(args: argparse.Namespace) -> None:
         start=args.start,
         end=args.end,
         strict=args.strict,
-        date_format=args.date_format,
+        date_formats=args.date_format or ISO_ONLY,
         skip_charts=args.skip_charts,
         raw_from_input=args.raw_from_input,
         star_from_input=args.star_from_input,
@@ -117,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=datetime.date.fromisoformat, default=DEFAULT_START, help="first date")
     option("--end", type=datetime.date.fromisoformat, help="first date not to ingest")
     option("--strict", action="store_true", help="fail on an empty ticker or a refused file")
-    option("--date-format", help="pattern of the raw dates, such as MM/dd/yyyy")
+    option("--date-format", action="append", help="such as MM/DD/YYYY; repeat to accept several")
     option("--skip-charts", nargs="+", default=(), help="chart tables to leave out")
     option("--raw-from-input", action="store_true", help="clean the raw_bars table of --data")
     option("--star-from-input", action="store_true", help="use the star schema of --data")

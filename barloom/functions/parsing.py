@@ -4,13 +4,19 @@ Spark's casts alone are too generous for price data: they take `2019` as a date,
 and `0x1p3` as numbers. A pattern therefore decides first what the cast gets to see.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import nan_to_null
-from barloom.functions.text import empty_to_null, strip
+from barloom.functions.text import empty_to_null
+
+ISO_DATE = "YYYY-MM-DD"
+ISO_ONLY = (ISO_DATE,)
 
-_ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_DATE_PARTS = {"YYYY": r"(?<year>(?!0000)\d{4})", "MM": r"(?<month>\d\d)", "DD": r"(?<day>\d\d)"}
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 # A double holds every whole number below the first size; no 64-bit integer reaches the second.
@@ -40,11 +46,39 @@ def _decimal_text(name: str) -> Column:
     return F.when(is_plain, text).otherwise(_matching(name, _DECIMAL))
 
 
-def parse_date(name: str, date_format: str | None = None) -> Column:
-    """A real calendar day written as YYYY-MM-DD, or else in a Spark pattern like `MM/dd/yyyy`."""
-    if date_format:
-        return F.try_to_date(strip(name), date_format)
-    return _matching(name, _ISO_DAY).try_cast("date")
+def _date_pattern(date_format: str) -> str:
+    """The pattern of a format that has YYYY, MM and DD once each, and no other letters."""
+    pieces = re.findall("YYYY|MM|DD|.", date_format.upper())
+    if sorted(filter(str.isalpha, pieces)) != sorted(_DATE_PARTS):
+        raise ValueError(f"A date format has YYYY, MM and DD as its only letters: {date_format}")
+    return "".join(_DATE_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+
+
+def _readings(name: str, date_formats: Sequence[str]) -> list[Column]:
+    """For each format, the real day that the whole text spells in it, or null."""
+    if not date_formats:
+        raise ValueError("Name at least one date format")
+
+    def as_iso(date_format: str) -> Column:
+        pattern = _date_pattern(date_format)
+        text = _matching(name, pattern)
+        if date_format == ISO_DATE:
+            return text
+        return F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+
+    return [as_iso(date_format).try_cast("date") for date_format in date_formats]
+
+
+def parse_date(name: str, date_formats: Sequence[str] = ISO_ONLY) -> Column:
+    """A calendar day, by the first format in which it is a real one. Each letter is one digit."""
+    return F.coalesce(*_readings(name, date_formats))
+
+
+def date_format_no(name: str, date_formats: Sequence[str] = ISO_ONLY) -> Column:
+    """For a text that `parse_date` can read, the position from 0 of the format that it uses."""
+    *earlier, _ = _readings(name, date_formats)
+    fits = [F.when(F.isnotnull(date), number) for number, date in enumerate(earlier)]
+    return F.coalesce(*fits, F.lit(len(earlier)))
 
 
 def parse_number(name: str) -> Column:

@@ -11,7 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.parsing import parse_date, parse_number, parse_volume
+from barloom.functions.parsing import (
+    ISO_ONLY,
+    date_format_no,
+    parse_date,
+    parse_number,
+    parse_volume,
+)
 from barloom.functions.text import normalize_ticker
 from barloom.operators.ingest import require_columns
 from barloom.operators.joins import with_group_figures
@@ -54,12 +60,12 @@ def value_fault() -> Column:
     )
 
 
-def coerce_types(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+def coerce_types(raw: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """Type the eight text fields of raw bars. The struct `raw` keeps their original text."""
     return require_columns(raw, RAW_BARS.names).select(
         "row_id",
         "source_file",
-        parse_date("date", date_format).alias("date"),
+        parse_date("date", date_formats).alias("date"),
         *[parse_number(price).alias(price) for price in RAW_PRICES],
         parse_volume("volume").alias("volume"),
         normalize_ticker("ticker").alias("ticker"),
@@ -67,14 +73,16 @@ def coerce_types(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     )
 
 
-def dedupe_bars(typed: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
+def dedupe_bars(
+    typed: DataFrame, key: Sequence[str] = COPY_KEY, values: Sequence[str] = RAW_VALUES
+) -> DataFrame:
     """The bar with the lowest `row_id` for each key, and the key's number of `copies`.
 
     This is an aggregate rather than a window, so a flood of copies collapses before the shuffle.
     """
     return typed.groupBy(*key).agg(
         F.min("row_id").alias("row_id"),
-        *[F.min_by(value, "row_id").alias(value) for value in RAW_VALUES],
+        *[F.min_by(value, "row_id").alias(value) for value in values],
         F.count("*").alias("copies"),
     )
 
@@ -94,22 +102,27 @@ def drop_bad_ranges(complete: DataFrame) -> DataFrame:
     return complete.where(~has_bad_range())
 
 
-def screen_first_copies(raw: DataFrame, date_format: str | None = None) -> DataFrame:
-    """The first copy of each raw bar, with `copies` and its `reject_reason` if it has one.
+def screen_first_copies(raw: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
+    """The first copy of each raw bar, with `copies`, `format_no` and any `reject_reason`.
 
     The cleaned bars and all audit counts follow from this one table.
     """
-    return dedupe_bars(coerce_types(raw, date_format)).withColumn("reject_reason", value_fault())
+    typed = coerce_types(raw, date_formats)
+    numbered = typed.withColumn("format_no", date_format_no("raw.date", date_formats))
+    first_copies = dedupe_bars(numbered, values=(*RAW_VALUES, "format_no"))
+    return first_copies.withColumn("reject_reason", value_fault())
 
 
-def kept_bars(screened: DataFrame) -> DataFrame:
-    """The screened bars that pass every rule."""
-    return screened.where(F.isnull("reject_reason")).select(*TYPED_BARS.names)
+def kept_bars(screened: DataFrame, *extra: Column) -> DataFrame:
+    """The screened bars that pass every rule, with any `extra` columns."""
+    return screened.where(F.isnull("reject_reason")).select(*TYPED_BARS.names, *extra)
 
 
-def clean_bars(raw: DataFrame, companies: DataFrame, date_format: str | None = None) -> DataFrame:
+def clean_bars(
+    raw: DataFrame, companies: DataFrame, date_formats: Sequence[str] = ISO_ONLY
+) -> DataFrame:
     """The typed raw bars that pass every rule, with their company's name."""
-    return attach_company(kept_bars(screen_first_copies(raw, date_format)), companies)
+    return attach_company(kept_bars(screen_first_copies(raw, date_formats)), companies)
 
 
 def screen_all_copies(typed: DataFrame) -> DataFrame:
@@ -124,7 +137,8 @@ def screen_all_copies(typed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_bars(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+def rejected_bars(raw: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """The raw bars that cleaning drops, as they came, with `reject_reason` and `first_row_id`."""
-    rejected = screen_all_copies(coerce_types(raw, date_format)).where(F.isnotnull("reject_reason"))
+    screened = screen_all_copies(coerce_types(raw, date_formats))
+    rejected = screened.where(F.isnotnull("reject_reason"))
     return rejected.select("row_id", "source_file", "raw.*", "reject_reason", "first_row_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.cleaning import dedupe_bars
 from barloom.operators.joins import broadcast_if_small
-from barloom.operators.lookups import attach_company, attach_sector
+from barloom.operators.lookups import attach_company, attach_label, attach_sector
 from barloom.operators.ordering import running_totals
 from barloom.schemas import FACT_VALUES, RAW_VALUES, STOCKS
 
@@ -27,6 +27,10 @@ class Star(NamedTuple):
         """Every bar with the ticker, company name and sector of its stock."""
         return self.daily_prices.join(self.stocks, "stock_id")
 
+    def labelled(self, companies: DataFrame) -> "Star":
+        """The same star, with `label` as a further name of each stock."""
+        return self._replace(stocks=attach_label(self.stocks, companies))
+
     def per_stock(
         self, *figures: Column, by: Sequence[Column] = (), names: Sequence[str] = ("ticker",)
     ) -> DataFrame:
@@ -65,12 +69,14 @@ def build_stocks(ids: DataFrame, companies: DataFrame) -> DataFrame:
     return attach_sector(attach_company(ids, companies), companies).select(*STOCKS.names)
 
 
+def fact_columns() -> list[Column]:
+    """The date, prices and volume of a cleaned bar, under their names in the fact."""
+    names = zip(("date", *RAW_VALUES), ("trade_date", *FACT_VALUES), strict=True)
+    return [F.col(raw).alias(name) for raw, name in names]
+
+
 def build_daily_prices(loadable: DataFrame, ids: DataFrame) -> DataFrame:
     """The fact. `price_id` counts from 1 in ticker and date order, without a global sort."""
     position = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
-    return loadable.join(ids, "ticker").select(
-        (F.col("earlier_bars") + position).alias("price_id"),
-        "stock_id",
-        F.col("date").alias("trade_date"),
-        *[F.col(raw).alias(name) for raw, name in zip(RAW_VALUES, FACT_VALUES, strict=True)],
-    )
+    price_id = (F.col("earlier_bars") + position).alias("price_id")
+    return loadable.join(ids, "ticker").select(price_id, "stock_id", *fact_columns())

@@ -1,4 +1,4 @@
-"""The stages that export from the star schema: chart tables, reports and the summary."""
+"""The stages that export from the stored bars: chart tables, reports and the summary."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
@@ -11,6 +11,7 @@ from barloom.errors import EmptyInputError, OversizedOutputError
 from barloom.functions.statistics import total
 from barloom.operators import distributions, profiles, reports, series
 from barloom.operators.correlation import return_correlation
+from barloom.operators.flat import Prices
 from barloom.operators.star import Star
 from barloom.plans.layout import Layout
 from barloom.session import checkpoint, run_together
@@ -86,18 +87,18 @@ def control_totals(
 
 
 def export_chart_tables(
-    star: Star, companies: DataFrame, out: Layout, skip: Collection[str] = ()
+    prices: Prices, companies: DataFrame, out: Layout, skip: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """Store and return the eleven chart tables; also store the curves and boxes drawn on them.
 
     `return_correlation` has a row for every two stocks. With very many, name it in `skip`.
     """
-    bars = star.bars()
+    bars = prices.bars()
     returns = checkpoint(series.adjusted_returns(bars))
     monthly = series.monthly_returns(returns)
 
     def measure_series(measure: str) -> DataFrame:
-        return profiles.price_series(star, companies, [measure])
+        return profiles.price_series(prices, companies, [measure])
 
     builders = {
         "return_correlation": lambda: return_correlation(returns),
@@ -109,9 +110,9 @@ def export_chart_tables(
         "indexed_growth": lambda: series.indexed_growth(bars),
         "rolling_volume": lambda: series.rolling_volume(bars),
         **{measure: partial(measure_series, measure) for measure in profiles.MEASURES},
-        "complete_year_close": lambda: profiles.complete_year_close(star, companies),
-        "bars_per_ticker": lambda: profiles.bars_per_ticker(star),
-        "mean_close": lambda: profiles.mean_close(star),
+        "complete_year_close": lambda: profiles.complete_year_close(prices, companies),
+        "bars_per_ticker": lambda: profiles.bars_per_ticker(prices),
+        "mean_close": lambda: profiles.mean_close(prices),
     }
 
     def export(name: str) -> tuple[str, DataFrame]:
@@ -141,9 +142,9 @@ def run_reports(
     return dict(run_together(star.stocks.sparkSession, exports))
 
 
-def export_summary(star: Star, out: Layout) -> dict[str, DataFrame]:
+def export_summary(prices: Prices, out: Layout) -> dict[str, DataFrame]:
     """Export the per-stock summary, descriptive statistics and key findings; fails without bars."""
-    summary = checkpoint(profiles.summary_by_stock(star))
+    summary = checkpoint(profiles.summary_by_stock(prices))
     listed = F.sum(F.octet_length("ticker") + len(profiles.TICKER_SEPARATOR))
     if not (list_bytes := summary.agg(listed).first()[0]):
         raise EmptyInputError("There are no bars to summarise")
@@ -151,7 +152,7 @@ def export_summary(star: Star, out: Layout) -> dict[str, DataFrame]:
         raise OversizedOutputError(f"No single value can hold {list_bytes} bytes of tickers")
     tables = {
         "summary_by_stock": summary.orderBy("ticker"),
-        "descriptive_stats": profiles.descriptive_stats(star.bars()).orderBy("ticker"),
+        "descriptive_stats": profiles.descriptive_stats(prices.bars()).orderBy("ticker"),
         "key_findings": profiles.key_findings(summary),
     }
     writes = [partial(write_result, rows, out.summary(name)) for name, rows in tables.items()]

@@ -2,7 +2,7 @@
 
 Each stage reads what earlier ones stored in the output folder. The first failure ends a run, and
 a resumed run starts at the first stage that was not recorded as finished. Until the latest
-cleaned bars are loaded, the stages after the load work on them directly.
+cleaned bars are loaded, the later stages work on them directly; only the reports need the load.
 """
 
 import datetime
@@ -13,11 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.errors import MissingInputError
+from barloom.functions.parsing import ISO_ONLY
+from barloom.models.comparison import BASELINE
+from barloom.operators.flat import Prices
 from barloom.operators.ingest import DEFAULT_START
 from barloom.operators.star import Star
 from barloom.plans import exports, learning, preparation
 from barloom.plans.layout import Layout
 from barloom.plans.progress import Progress
+from barloom.schemas import TARGET
 from barloom.sources.landing import read_landed_bars
 from barloom.sources.raw_csv import scan_raw_csv
 from barloom.sources.tables import read_star, read_table, read_vendor_bars, read_watchlist
@@ -26,6 +31,15 @@ DATA_STAGES = ("ingest", "clean", "load", "charts", "reports", "summary")
 ML_STAGES = ("features", "models")
 ALL_STAGES = DATA_STAGES + ML_STAGES
 
+# Tables that a stage returns, but that do not count toward its account.
+_SIDE_TABLES = ("descriptive_stats", "key_findings")
+
+_MEAN_SCORES = {
+    "logistic_score": "logistic_regression",
+    "tree_score": "decision_tree",
+    "forest_score": "random_forest",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -36,7 +50,7 @@ class Run:
         start: The first date to ingest.
         end: The first date not to ingest.
         strict: Fail on a ticker without bars, or a file without the required columns.
-        date_format: The Spark pattern of the raw dates, if they are not YYYY-MM-DD.
+        date_formats: The accepted formats of raw dates, in the order in which they are tried.
         skip_charts: Chart tables to leave out.
         raw_from_input: Clean the `raw_bars` table of `data_dir` in place of the landing folder.
         star_from_input: Work on the star schema of `data_dir` in place of the loaded one.
@@ -49,7 +63,7 @@ class Run:
     start: datetime.date = DEFAULT_START
     end: datetime.date | None = None
     strict: bool = False
-    date_format: str | None = None
+    date_formats: Sequence[str] = ISO_ONLY
     skip_charts: Sequence[str] = ()
     raw_from_input: bool = False
     star_from_input: bool = False
@@ -57,7 +71,7 @@ class Run:
     def execute(
         self, stages: Sequence[str] = ALL_STAGES, skip_ingest: bool = False, resume: bool = False
     ) -> dict[str, dict[str, DataFrame]]:
-        """Run `stages` in their fixed order; return the main stored tables of each that ran.
+        """Run `stages` in their fixed order; return the stored tables of each that ran.
 
         Raises `StageError` at the first stage that fails.
         """
@@ -93,14 +107,22 @@ class Run:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _awaits_load(self) -> bool:
+        finished = self.finished_stages()
+        return not self.star_from_input and "clean" in finished and "load" not in finished
+
     def _star(self) -> Star:
         if self.star_from_input:
             return read_star(self.spark, self.data_dir)
-        finished = self.finished_stages()
-        if "clean" in finished and "load" not in finished:
-            return preparation.star_of_cleaned_bars(self.spark, self._input("companies"), self.out)
+        if self._awaits_load():
+            raise MissingInputError("The latest cleaned bars are not loaded; run the load stage")
         return preparation.read_loaded_star(self.spark, self.out.star)
 
+    def _prices(self) -> Prices:
+        if self._awaits_load():
+            return preparation.read_flat_bars(self.spark, self.out)
+        return self._star()
+
     def _ingest(self) -> dict[str, DataFrame]:
         watchlist = read_watchlist(self.spark, self.data_dir, self.tickers)
         vendor = read_vendor_bars(self.spark, self.data_dir)
@@ -113,11 +135,11 @@ class Run:
         companies = self._input("companies")
         if self.raw_from_input:
             raw = self._input("raw_bars")
-            cleaned = preparation.clean_raw_bars(raw, companies, self.out, self.date_format)
+            cleaned = preparation.clean_raw_bars(raw, companies, self.out, self.date_formats)
         else:
             scan = scan_raw_csv(self.spark, self.out.landing)
             cleaned = preparation.clean_raw_files(
-                scan, companies, self.out, self.strict, self.date_format
+                scan, companies, self.out, self.strict, self.date_formats
             )
         return {"cleaned_bars": cleaned}
 
@@ -127,17 +149,16 @@ class Run:
 
     def _charts(self) -> dict[str, DataFrame]:
         companies = self._input("companies")
-        return exports.export_chart_tables(self._star(), companies, self.out, self.skip_charts)
+        return exports.export_chart_tables(self._prices(), companies, self.out, self.skip_charts)
 
     def _reports(self) -> dict[str, DataFrame]:
         return exports.run_reports(self._star(), self.out)
 
     def _summary(self) -> dict[str, DataFrame]:
-        stored = exports.export_summary(self._star(), self.out)
-        return {"summary_by_stock": stored["summary_by_stock"]}
+        return exports.export_summary(self._prices(), self.out)
 
     def _features(self) -> dict[str, DataFrame]:
-        return {"featured_bars": learning.store_features(self._star().bars(), self.out)}
+        return {"featured_bars": learning.store_features(self._prices().bars(), self.out)}
 
     def _models(self) -> dict[str, DataFrame]:
         stored = learning.train_and_compare_models(self.spark, self.out)
@@ -153,7 +174,29 @@ def stage_accounts(outputs: dict[str, dict[str, DataFrame]]) -> DataFrame:
             F.count("*").alias("row_count"),
         )
         for stage, tables in outputs.items()
-        for table in tables.values()
+        for name, table in tables.items()
+        if name not in _SIDE_TABLES
     ]
     by_stage = reduce(DataFrame.unionByName, counts).groupBy("stage_no", "stage")
     return by_stage.agg(F.sum("row_count").alias("row_count"))
+
+
+def ticker_accounts(outputs: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """For each ticker, what the summary, features and models stages of `Run.execute` stored."""
+    summary, model = outputs["summary"], F.col("model")
+    featured, predictions = outputs["features"]["featured_bars"], outputs["models"]["predictions"]
+    labels = featured.groupBy("ticker").agg(
+        F.count("*").alias("featured_rows"), F.sum(TARGET).alias("up_days")
+    )
+    scores = predictions.groupBy("ticker").agg(
+        F.count_if(model == BASELINE).alias("test_rows"),
+        *[F.avg(F.when(model == of, F.col("score"))).alias(n) for n, of in _MEAN_SCORES.items()],
+    )
+    return (
+        summary["summary_by_stock"]
+        .select("ticker", "company_name", "row_count")
+        .join(summary["descriptive_stats"].select("ticker", "std_daily_return_pct"), "ticker")
+        .join(labels, "ticker", "left")
+        .join(scores, "ticker", "left")
+        .fillna(0, ["featured_rows", "up_days", "test_rows"])
+    )

@@ -1,13 +1,16 @@
 """Cleaning raw bars, auditing the rules, and loading the result into a star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.parsing import ISO_DATE
 from barloom.operators import cleaning, quality
 from barloom.plans import preparation
 from barloom.queries.common import half_even_sql, output_layout, strip_sql
 from barloom.queries.ingest import SCAN_RAW_CSV_SQL
-from barloom.schemas import FACT_VALUES, RAW_PRICES, STOCKS
+from barloom.schemas import FACT_VALUES, RAW_PRICES, RAW_VALUES, STOCKS
 from barloom.session import checkpoint
 from barloom.sources.outputs import write_stage
 from barloom.sources.raw_csv import scan_archive
@@ -65,12 +68,38 @@ FROM ({KEPT_BARS_SQL}) AS kept LEFT JOIN companies USING (ticker)
 """
 
 
+def clean_with_date_formats(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    date_formats: Sequence[str] = (ISO_DATE, "MM/DD/YYYY"),
+) -> DataFrame:
+    """Store cleaned bars and both quality reports, accepting month-first dates as well."""
+    out = output_layout(spark, out_dir, "clean")
+    raw, companies = (read_table(spark, data_dir, name) for name in ("raw_bars", "companies"))
+    return preparation.clean_raw_bars(raw, companies, out, date_formats).select(
+        "row_id", "source_file", "date", "date_format", *RAW_VALUES, "ticker", "company_name"
+    )
+
+
+CLEAN_WITH_DATE_FORMATS_SQL = rf"""
+WITH respelled AS (
+    SELECT * REPLACE (regexp_replace({strip_sql("date")}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\1-\2')
+                      AS date),
+           if(contains(date, '/'), 'MM/DD/YYYY', 'YYYY-MM-DD') AS date_format
+    FROM raw_bars
+), cleaned AS (WITH raw_bars AS (FROM respelled) {CLEAN_BARS_SQL})
+SELECT row_id, source_file, date, date_format, {", ".join(RAW_VALUES)}, ticker, company_name
+FROM cleaned JOIN (SELECT row_id, date_format FROM respelled) USING (row_id)
+"""
+
+
 def clean_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archived raw files, and store their cleaned bars with both quality reports."""
     out = output_layout(spark, out_dir, "clean")
     scan = scan_archive(read_table(spark, data_dir, "raw_files"))
     companies = read_table(spark, data_dir, "companies")
-    return preparation.clean_raw_files(scan, companies, out).drop("row_id")
+    return preparation.clean_raw_files(scan, companies, out).drop("row_id", "date_format")
 
 
 CLEAN_RAW_FILES_SQL = f"""
