@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("update", _update, "merge the update feed, refresh features and forecast")
     option("--out", required=True, help="folder for the tables and the model, the same every day")
-    option("--resume", action="store_true", help="skip the stages that the last update finished")
+    option("--resume", action="store_true", help="skip the stages that a stopped update finished")
 
     option = command("query", _query, "run a ready-made query")
     option("name", choices=sorted(available_queries()), metavar="name", help="see the list command")

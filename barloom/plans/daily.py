@@ -53,14 +53,17 @@ class DailyUpdate:
         return KeyedTable(self.spark, self.out.keyed_table("forecasts"), DAILY_CALLS, FACT_KEY)
 
     def execute(self, resume: bool = False) -> DataFrame:
-        """Run the stages, or with `resume` those that the last run left; return all logged calls.
+        """Run the stages, or with `resume` those that a stopped run left; return all calls.
 
-        Raises `StageError` at the first stage that fails.
+        After a run that finished, every stage runs again, since the feed may be a new one. Raises
+        `StageError` at the first stage that fails.
         """
         progress = Progress(self.spark, self.out.daily_progress, DAILY_STAGES)
+        finished = progress.finished()
+        skipped = finished if resume and DAILY_STAGES[-1] not in finished else []
         jobs = (self._prepare, self._merge, self._refresh, self._forecast)
         for stage, job in zip(DAILY_STAGES, jobs, strict=True):
-            if not (resume and stage in progress.finished()):
+            if stage not in skipped:
                 progress.run(stage, job)
         return self.calls.read()
 

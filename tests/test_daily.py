@@ -55,7 +55,7 @@ def test_later_feeds_settle_and_withdraw_calls_without_a_refit(job, monkeypatch)
     next_feed = [update(300, 1, 65, 70.0), update(301, 1, 61, 50.0, volume=0)]
     write_file(Path(job.data_dir, "price_updates.parquet"), "price_updates", next_feed)
     monkeypatch.setattr(LogisticModel, "fit", Mock(side_effect=AssertionError))
-    calls = dict(tuples(job.execute().where("ticker = 'A'"), "trade_date", "label"))
+    calls = dict(tuples(job.execute(resume=True).where("ticker = 'A'"), "trade_date", "label"))
     assert list(calls) == [day(number) for number in (60, 61, 63, 64, 65)]
     assert (calls[day(64)], calls[day(65)]) == (1, None)
     assert_calls_follow_from_merged_bars(job)
