@@ -144,7 +144,8 @@ def approx_correlated_pairs(
     def in_buckets(members: DataFrame, work: Callable[..., pa.Table], columns: str) -> DataFrame:
         sized = with_group_figures(members, _BUCKET, "ticker", stocks=F.count("*"))
         blocks = F.ceil(F.col("stocks") / block_stocks)
-        return map_block_pairs(sized.where(F.col("stocks") > 1), blocks, work, columns, _BUCKET)
+        shared = sized.where(F.col("stocks") > 1)
+        return map_block_pairs(shared, blocks, lambda *pair: [work(*pair)], columns, _BUCKET)
 
     signed_columns = "year int, ticker string, signature binary, hashes array<bigint>"
     signed = checkpoint(packed.mapInArrow(signatures.sign, signed_columns))

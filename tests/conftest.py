@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,6 +10,7 @@ from barloom.operators.correlation import tiles
 from barloom.operators.correlation.hashed import hash_shape
 from tests.comparing import tuples
 from tests.made_up import day
+from tests.measuring import shuffled
 
 
 def returns_of(spark, matrix):
@@ -113,3 +114,12 @@ def test_hashes_lengthen_with_the_market_while_bands_grow_slowly():
     (few_bits, few_bands), (bits, bands) = hash_shape(10**3, 0.9), hash_shape(10**6, 0.9)
     assert bits > few_bits
     assert bands < 20 * few_bands
+
+
+def test_the_matrix_does_not_shuffle_a_series_once_for_each_tile(spark):
+    stocks, tile = 400, 8
+    returns = returns_of(spark, np.random.default_rng(6).normal(size=(stocks, 5)))
+    matrix = correlation.return_correlation(returns, block_stocks=tile)
+    with shuffled(spark) as moved:
+        assert len(matrix.toArrow()) == stocks**2
+    assert 0 < moved["rows"] < stocks * (stocks / tile) / 2
