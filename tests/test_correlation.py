@@ -1,5 +1,7 @@
 """Tiled and hashed correlations against pandas' brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -123,3 +125,29 @@ def test_the_matrix_does_not_shuffle_a_series_once_for_each_tile(spark):
     with shuffled(spark) as moved:
         assert len(matrix.toArrow()) == stocks**2
     assert 0 < moved["rows"] < stocks * (stocks / tile) / 2
+
+
+def block_of(matrix, first_day=0):
+    """Packed rows with a stock for each row of `matrix`, on consecutive days."""
+    days = np.arange(matrix.shape[1], dtype=np.int32) + first_day
+    tickers = [f"T{stock:04d}" for stock in range(len(matrix))]
+    return pa.table({"ticker": tickers, "days": [days] * len(matrix), "values": list(matrix)})
+
+
+def with_peak_bytes(job):
+    """The result of `job`, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return job(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_days_that_one_side_lacks_stay_out_of_the_matrices():
+    series = np.random.default_rng(7).normal(size=(200, 100))
+    in_turn = pa.concat_tables(block_of(series[[n]], first_day=100 * n) for n in range(100))
+    early = block_of(series[100:])
+    tile, peak = with_peak_bytes(lambda: tiles.correlate(in_turn, early))
+    np.testing.assert_allclose(tile.correlation[0], np.corrcoef(series)[0, 100:], atol=1e-9)
+    assert np.isnan(tile.correlation[1:]).all() and not tile.common_days[1:].any()
+    assert peak < 4e6
