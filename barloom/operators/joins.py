@@ -12,20 +12,47 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_FIELD = 16
 _SALTS = 64
+_FILTER_WORDS = 2**20
+
+
+def _may_broadcast(frame: DataFrame) -> bool:
+    return not frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Measure whether a stored or checkpointed table of flat columns may be broadcast."""
+    if not _may_broadcast(frame):
+        return False
+    texts = [total(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    rows, *text_bytes = frame.agg(F.count("*"), *texts).first()
+    return rows * len(frame.columns) * _BYTES_PER_FIELD + sum(text_bytes) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed table of flat columns, and hint a broadcast if it is small.
+    """Hint a broadcast of a table that `is_small`.
 
     Adaptive execution would find that out too, but only after shuffling the large side of the
     join. There is no hint if the session has turned broadcasts off.
     """
-    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return frame
-    texts = [total(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    rows, *text_bytes = frame.agg(F.count("*"), *texts).first()
-    size = rows * len(frame.columns) * _BYTES_PER_FIELD + sum(text_bytes)
-    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else frame
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `_may_match`, which is false only for rows that equal no row of `keys` in its columns.
+
+    Those rows can skip the shuffle of a join. The keys, which must have the types that they have
+    in `rows`, are broadcast as a Bloom filter of bounded size; the more there are, the more other
+    rows pass it. All pass if the session has turned broadcasts off. Null keys are equal.
+    """
+    if not _may_broadcast(rows):
+        return rows.withColumn("_may_match", F.lit(True))
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    word = F.pmod(F.shiftright("_hash", 12), F.lit(_FILTER_WORDS)).alias("_word")
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
+    words = keys.select(hashed).groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", hashed).select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, may_match.alias("_may_match"))
 
 
 def with_group_figures(
@@ -36,7 +63,7 @@ def with_group_figures(
     Groups are aggregated before the shuffle. If they are too many to broadcast, rows meet them
     under a salt hashed from the column `spread_by`, and adaptive execution splits any share that
     is still too large. Groups below `min_size` rows stay out of the join and get null figures.
-    Null keys are equal. Reads `rows` twice.
+    Most of their rows skip the shuffle too. Null keys are equal. Reads `rows` up to three times.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     # A group notes in a bit mask which salts its rows use, so only a large one gets many copies.
@@ -54,5 +81,15 @@ def with_group_figures(
     )
     # As one struct the key also matches where a field is null.
     key = F.struct(*keys, "_salt").alias("_key")
-    lookup = broadcast_if_small(groups).select(key, *figures)
-    return salted.select("*", key).join(lookup, "_key", "left").select(*rows.columns, *figures)
+
+    def look_up(some: DataFrame, table: DataFrame) -> DataFrame:
+        joined = some.select("*", key).join(table.select(key, *figures), "_key", "left")
+        return joined.select(*rows.columns, *figures)
+
+    if is_small(groups):
+        return look_up(salted, F.broadcast(groups))
+    if min_size == 1:
+        return look_up(salted, groups)
+    marked, may_match = with_possible_match(salted, groups.select(*keys)), F.col("_may_match")
+    ungrouped = marked.where(~may_match).select(*rows.columns)
+    return look_up(marked.where(may_match), groups).unionByName(ungrouped, allowMissingColumns=True)

@@ -51,9 +51,9 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_stage(frame: DataFrame, path: str) -> DataFrame:
-    """Store `frame` as Parquet."""
-    _replacing_output(frame, path).parquet(path)
+def write_stage(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
+    """Store `frame` as Parquet, with any `options` for Spark's writer."""
+    _replacing_output(frame, path).options(**options).parquet(path)
     return read_stage(frame.sparkSession, path, frame.schema)
 
 

@@ -6,13 +6,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.functions.dates import covers_days
 from barloom.operators import cleaning
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.joins import is_small
 from barloom.schemas import RAW_BARS, RAW_FIELDS, TYPED_BARS
 from barloom.session import checkpoint, run_together, small_table
 from barloom.streaming.feeds import StreamJob
 
 _RAW_TEXT = StructField("raw", StructType([RAW_BARS[name] for name in RAW_FIELDS]))
-_FIRST_COPIES = StructType([*TYPED_BARS, _RAW_TEXT])
+_FIRST_COPIES = StructType([*(TYPED_BARS[n] for n in ("row_id", *cleaning.COPY_KEY)), _RAW_TEXT])
 _QUARANTINE = StructType([*RAW_BARS, StructField("reject_reason", StringType())])
 _COUNTS = "check_name string, rows_failed bigint"
 _SERIES = ("source_file", "ticker")
@@ -62,22 +62,27 @@ class CleanBars(StreamJob):
         key = F.struct(*cleaning.COPY_KEY).alias("copy_key")
         # The calendar bounds this list, and it lets the scan skip the stored rows of other days.
         days = [row.date for row in batch.select("date").dropna().distinct().collect()]
-        touched = broadcast_if_small(batch.select(*cleaning.COPY_KEY).distinct()).select(key)
         rivals = (
             self.first_copies.read(before=batch_id, near=batch)
             .where(F.isnull("date") | covers_days("date", days))
-            .select("*", key, F.lit(True).alias("was_stored"))
-            .join(touched, "copy_key", "left_semi")
-            .drop("copy_key")
+            .withColumn("was_stored", F.lit(True))
         )
-        contenders = checkpoint(rivals).unionByName(batch.withColumn("was_stored", F.lit(False)))
+        # For a large batch this join would shuffle whole rows, while screening compares keys first.
+        if is_small(keys := batch.select(*cleaning.COPY_KEY)):
+            touched = F.broadcast(keys.distinct().select(key))
+            met = rivals.select("*", key).join(touched, "copy_key", "left_semi")
+            rivals = checkpoint(met.drop("copy_key"))
+        arrivals = batch.withColumn("was_stored", F.lit(False))
+        contenders = rivals.unionByName(arrivals, allowMissingColumns=True)
         screened = cleaning.screen_all_copies(contenders)
         return checkpoint(screened.where(~F.col("was_stored") | F.isnotnull("first_row_id")))
 
     def _updated_counts(self, rejected: DataFrame, batch_id: int) -> DataFrame:
         """A displaced row now counts as a duplicate, and no longer for a fault of its own."""
         charged = rejected.select("reject_reason", F.lit(1))
-        discharged = rejected.where("was_stored").select(cleaning.value_fault(), F.lit(-1))
+        displaced = rejected.where("was_stored").select("row_id", "source_file", "raw.*")
+        typed = checkpoint(cleaning.coerce_types(displaced).drop("raw"))
+        discharged = typed.select(cleaning.value_fault(), F.lit(-1))
         return (
             small_table(self.spark, [(rule, 0) for rule in cleaning.HARD_RULES], _COUNTS)
             .union(self.failure_counts.read(before=batch_id))

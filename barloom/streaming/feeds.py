@@ -31,7 +31,8 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """
     spark = table.sparkSession
     if not is_complete(spark, folder):
-        write_stage(table.repartition(batches * shuffle_width(spark)), folder)
+        files = batches * max(batches, spark.sparkContext.defaultParallelism)
+        write_stage(table, folder, maxRecordsPerFile=math.ceil(table.count() / files))
     parts = read_stage(spark, folder, table.schema).inputFiles()
     return read_feed(spark, folder, table.schema, max(1, math.ceil(len(parts) / batches)))
 

@@ -1,12 +1,13 @@
 """Streaming jobs under late rows and crashes. The faulty bars are made up for the tests."""
 
+import random
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barloom.operators import cleaning, quality
+from barloom.operators import cleaning, joins, quality
 from barloom.schemas import TABLES
 from barloom.sources.keyed_table import KeyedTable
 from barloom.streaming.cleaning import CleanBars
@@ -15,6 +16,7 @@ from barloom.streaming.forecasts import ModelAccuracy
 from barloom.streaming.prices import LatestClose, LiveFeatures, MonthlySummary, QualityAlerts
 from tests.comparing import tuples
 from tests.made_up import day, raw_bar, star, table, update, write_file
+from tests.measuring import shuffled
 
 
 def deliver(job, rows, crash=False):
@@ -125,3 +127,32 @@ def test_a_replay_arrives_in_several_batches_and_only_once(spark, out):
     restarted = ModelAccuracy(spark, out.root)
     restarted.catch_up(replay(log, f"{out.root}/feed"))
     assert tuples(restarted.table.read(), "tp") == [(300,)]
+
+
+def test_a_replay_keeps_every_row_without_a_shuffle(spark, out):
+    with shuffled(spark) as moved:
+        replay(spark.range(1000, numPartitions=2), out.root)
+    assert moved["rows"] <= 2
+    assert tuples(spark.read.parquet(out.root)) == [(n,) for n in range(1000)]
+
+
+def test_large_batches_shuffle_their_raw_text_only_to_store_it(spark, out, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    digits, length = random.Random(0), 4000
+
+    def wordy(row_id, number, **fields):
+        price = "1." + "".join(digits.choices("0123456789", k=length))
+        return raw_bar(row_id, number, adj_close=price, **fields)
+
+    early = [wordy(10, 0, low="-1"), wordy(11, 1), *(wordy(100 + n, n) for n in range(1, 300))]
+    late = [wordy(1, 0), wordy(2, 1, close="99"), *(wordy(500 + n, n) for n in range(299, 600))]
+    job = CleanBars(spark, out.root)
+    with shuffled(spark) as moved:
+        deliver(job, early)
+        cleaned = deliver(job, late)
+    assert moved["bytes"] < 1.5 * length * len(early + late)
+
+    raw = table(spark, "raw_bars", early + late)
+    assert tuples(cleaned) == tuples(cleaning.kept_bars(cleaning.screen_first_copies(raw)))
+    assert tuples(job.quarantine.read(), "row_id") == [(2,), (10,), (11,), (101,), (799,)]
+    assert dict(job.failure_counts.read().collect()) == dict(zip(cleaning.HARD_RULES, [4, 0, 0, 1]))
