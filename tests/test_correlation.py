@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators import correlation
 from barloom.operators.correlation import tiles
@@ -151,3 +152,26 @@ def test_days_that_one_side_lacks_stay_out_of_the_matrices():
     np.testing.assert_allclose(tile.correlation[0], np.corrcoef(series)[0, 100:], atol=1e-9)
     assert np.isnan(tile.correlation[1:]).all() and not tile.common_days[1:].any()
     assert peak < 4e6
+
+
+def test_tiles_are_cut_without_copying_their_block():
+    block = block_of(np.random.default_rng(8).normal(size=(2048, 200)))
+    held = pa.total_allocated_bytes()
+    in_arrow, in_numpy = with_peak_bytes(
+        lambda: max(pa.total_allocated_bytes() - held for _ in tiles.tiles_of(block, block, 64))
+    )
+    assert in_arrow + in_numpy < block.nbytes
+
+
+def test_blocks_arrive_whole_and_in_ticker_order_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    def describe(left, right):
+        for side in (left, right):
+            names = side["ticker"].to_pylist()
+            is_sound = names == sorted(names) and len(side["block"].unique()) == 1
+            yield pa.table({"stocks": [len(side)], "is_sound": [is_sound]})
+
+    stocks = spark.range(100).select(F.hash("id").cast("string").alias("ticker"))
+    sides = tiles.map_block_pairs(stocks, F.lit(3), describe, "stocks bigint, is_sound boolean")
+    assert tuples(sides.groupBy("is_sound").sum("stocks")) == [(True, 400)]
