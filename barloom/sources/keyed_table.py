@@ -84,11 +84,10 @@ class KeyedTable:
             (F.lit(False) if remove_if is None else remove_if).alias("_removed"),
             F.lit(number).cast("long").alias("_version"),
         )
-        bucket = self._bucket(len(layers))
         if crowded:
             unchanged = self._without(self._combine(crowded), content)
             content = content.unionByName(unchanged, allowMissingColumns=True)
-        dealt = content.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        dealt = self._deal(content, len(layers))
         writer = dealt.sortWithinPartitions(_BUCKET, *self.sort_by).write.partitionBy(_BUCKET)
         writer.mode("overwrite").parquet(self._folder(number))
 
@@ -101,6 +100,14 @@ class KeyedTable:
             check(self._combine(layers))
         files.write_text(self.spark, self._marker(number), json.dumps(list(layers.values())))
 
+    def _deal(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Bring each bucket's rows together, or every task would write a file to every bucket."""
+        bucketed = rows.withColumn(_BUCKET, self._bucket(buckets).cast("int"))
+        # Spark ignores the hint without adaptive execution, as in the batches of a stateful stream.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return bucketed.hint("rebalance", _BUCKET)
+        return bucketed.repartitionById(buckets, _BUCKET)
+
     def _bucket(self, buckets: int) -> Column:
         # A value hashes differently as another type.
         columns = (F.col(n).cast(self.schema[n].dataType) for n in self.bucket_by or self.keys)

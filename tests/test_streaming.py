@@ -1,6 +1,7 @@
 """Streaming jobs under late rows and crashes. The faulty bars are made up for the tests."""
 
 import random
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -156,3 +157,16 @@ def test_large_batches_shuffle_their_raw_text_only_to_store_it(spark, out, monke
     assert tuples(cleaned) == tuples(cleaning.kept_bars(cleaning.screen_first_copies(raw)))
     assert tuples(job.quarantine.read(), "row_id") == [(2,), (10,), (11,), (101,), (799,)]
     assert dict(job.failure_counts.read().collect()) == dict(zip(cleaning.HARD_RULES, [4, 0, 0, 1]))
+
+
+def files_per_bucket(spark, out, kind):
+    """The numbers of files in the buckets of a job's table, after one batch on many stocks."""
+    stocks = range(1, 201)
+    job = kind(star(spark, {f"T{n}": [] for n in stocks}).stocks, out.root)
+    stored = deliver(job, [update(n, n, 0, 10.0) for n in stocks])
+    assert stored.count() == len(stocks)
+    return set(Counter(Path(path).parent for path in stored.inputFiles()).values())
+
+
+def test_a_batch_of_months_writes_one_file_to_each_bucket(spark, out):
+    assert files_per_bucket(spark, out, MonthlySummary) == {1}
