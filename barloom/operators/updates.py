@@ -16,7 +16,7 @@ from barloom.functions.numeric import is_finite, percent_move
 from barloom.functions.reshape import as_rows
 from barloom.functions.windows import in_date_order, previous, whole_series
 from barloom.operators import cleaning, quality
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.joins import broadcast_if_small, with_possible_match
 from barloom.schemas import FACT_KEY, FACT_PRICES, FACT_VALUES, PRICE_UPDATES
 
 NOT_FINITE = "non_finite_prices"
@@ -81,9 +81,9 @@ def _beside_stored(winners: DataFrame, stored: DataFrame, how: str) -> DataFrame
 
 def classify_changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that alter the table, with their `change` and, if stored, their `price_id`."""
-    # An outer join cannot broadcast the winners, so this one spares the table a shuffle.
-    keys = broadcast_if_small(winners.select(*FACT_KEY))
-    touched = stored.join(keys, list(FACT_KEY), "left_semi")
+    # An outer join cannot broadcast the winners, so this filter spares most bars a shuffle.
+    keys = winners.select(*[F.col(name).cast(stored.schema[name].dataType) for name in FACT_KEY])
+    touched = with_possible_match(stored, keys).where("_may_match")
     is_new = F.isnull("price_id")
     return (
         _beside_stored(winners, touched, "left")

@@ -15,12 +15,12 @@ from barloom.sources.outputs import write_stage
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """A daily price fact that takes upserts."""
-    return KeyedTable(spark, path, DAILY_PRICES, FACT_KEY)
+    return KeyedTable(spark, path, DAILY_PRICES, FACT_KEY, align_on=["stock_id"])
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of featured bars that takes upserts."""
-    return KeyedTable(spark, path, FEATURED_BARS, FACT_KEY)
+    return KeyedTable(spark, path, FEATURED_BARS, FACT_KEY, align_on=["stock_id"])
 
 
 def upsert_daily_prices(

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from barloom.errors import IntegrityError
+from barloom.operators.joins import with_possible_match
 from barloom.session import shuffle_width, small_table
 from barloom.sources import files
 
 _MARKER = "_PUBLISHED"
+_ALIGNED = "_ALIGNED"
 _BUCKET = "key_bucket"
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
@@ -35,6 +37,9 @@ class KeyedTable:
             between rows of one key. The first write makes a bucket for each shuffle partition.
         sort_by: The order within files, so that a filter on these columns skips most of each.
         max_change_sets: The next upsert rewrites a bucket that has this many sets of changes.
+        align_on: Some of the keys, in place of `bucket_by`. The buckets are then Spark's own hash
+            partitions of these, so rows already partitioned that way are stored without a shuffle.
+            A table that was begun without this keeps its buckets.
     """
 
     spark: SparkSession
@@ -44,6 +49,7 @@ class KeyedTable:
     bucket_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     max_change_sets: int = 16
+    align_on: Sequence[str] = ()
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before the version of that number.
@@ -77,6 +83,8 @@ class KeyedTable:
         number = latest + 1 if version is None else version
         if number < latest:
             raise IntegrityError(f"{self.path} is already beyond version {number}")
+        if self.align_on and latest < 0:
+            files.write_text(self.spark, f"{self.path}/{_ALIGNED}", "")
         layers = self._published(number)[1] or dict.fromkeys(range(shuffle_width(self.spark)), [])
         crowded = {bucket: of for bucket, of in layers.items() if len(of) > self.max_change_sets}
         content = rows.select(
@@ -89,7 +97,7 @@ class KeyedTable:
             content = content.unionByName(unchanged, allowMissingColumns=True)
         dealt = self._deal(content, len(layers))
         writer = dealt.sortWithinPartitions(_BUCKET, *self.sort_by).write.partitionBy(_BUCKET)
-        writer.mode("overwrite").parquet(self._folder(number))
+        writer.mode("overwrite").parquet(self._folder(number), compression="zstd")
 
         written = set(files.list_names(self.spark, self._folder(number)))
         layers = {
@@ -103,15 +111,24 @@ class KeyedTable:
     def _deal(self, rows: DataFrame, buckets: int) -> DataFrame:
         """Bring each bucket's rows together, or every task would write a file to every bucket."""
         bucketed = rows.withColumn(_BUCKET, self._bucket(buckets).cast("int"))
+        if self._is_aligned():
+            return bucketed.repartition(buckets, *self._typed(self.align_on))
         # Spark ignores the hint without adaptive execution, as in the batches of a stateful stream.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return bucketed.hint("rebalance", _BUCKET)
         return bucketed.repartitionById(buckets, _BUCKET)
 
     def _bucket(self, buckets: int) -> Column:
+        if self._is_aligned():
+            return F.pmod(F.hash(*self._typed(self.align_on)), F.lit(buckets))
+        return F.pmod(F.xxhash64(*self._typed(self.bucket_by or self.keys)), F.lit(buckets))
+
+    def _typed(self, names: Sequence[str]) -> list[Column]:
         # A value hashes differently as another type.
-        columns = (F.col(n).cast(self.schema[n].dataType) for n in self.bucket_by or self.keys)
-        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+        return [F.col(name).cast(self.schema[name].dataType) for name in names]
+
+    def _is_aligned(self) -> bool:
+        return bool(self.align_on) and files.exists(self.spark, f"{self.path}/{_ALIGNED}")
 
     def _combine(self, layers: _Layers) -> DataFrame:
         """Whole buckets with the sets of changes after them; the latest counts for each key."""
@@ -131,7 +148,14 @@ class KeyedTable:
         return rows.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema.names)
 
     def _without(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        """Most stored rows have no change, and skip the shuffle of the join."""
+        keys = changes.select(*self._typed(self.keys))
+        marked, may_match = with_possible_match(stored, keys), F.col("_may_match")
+        # An outer join, as Spark would move an anti join ahead of the filter.
+        changed = keys.withColumn("_changed", F.lit(True))
+        met = marked.where(may_match).join(changed, list(self.keys), "left")
+        spared = met.where(F.isnull("_changed")).drop("_changed")
+        return marked.where(~may_match).unionByName(spared).drop("_may_match")
 
     def _scan(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))

@@ -11,6 +11,7 @@ from barloom.errors import IntegrityError
 from barloom.session import shuffle_width, small_table
 from barloom.sources import keyed_table
 from tests.comparing import tuples
+from tests.measuring import shuffled
 
 COLUMNS = "key int, value string"
 
@@ -78,3 +79,32 @@ def test_a_failed_check_publishes_nothing(table):
     assert tuples(table.read()) == [(1, "a")]
     upsert(table, (2, "c"))
     assert tuples(table.read()) == [(1, "a"), (2, "c")]
+
+
+def many_rows(spark):
+    return spark.range(5000).select(F.col("id").cast("int").alias("key"), F.lit("a").alias("value"))
+
+
+def test_a_read_shuffles_only_the_rows_that_may_have_changed(spark, table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    table.initialize(many_rows(spark))
+    upsert(table, (0, "b"), (1, None))
+    with shuffled(spark) as moved:
+        assert tuples(table.read()) == [(0, "b"), *((key, "a") for key in range(2, 5000))]
+    assert moved["rows"] < 100
+
+
+def test_rows_derived_by_key_enter_an_aligned_table_without_another_shuffle(spark, table):
+    table = replace(table, align_on=["key"])
+    by_key = many_rows(spark).repartition(shuffle_width(spark), "key")
+    with shuffled(spark) as moved:
+        table.initialize(by_key.groupBy("key").agg(F.max("value").alias("value")))
+    assert moved["rows"] == table.read().count() == 5000
+    assert len(table.read().inputFiles()) == shuffle_width(spark)
+
+
+def test_a_table_begun_without_alignment_keeps_its_buckets(table):
+    upsert(table, *((key, "old") for key in range(20)))
+    table = replace(table, align_on=["key"], max_change_sets=0)
+    upsert(table, (0, None), (1, "new"))
+    assert tuples(table.read()) == [(1, "new"), *((key, "old") for key in range(2, 20))]
