@@ -170,3 +170,7 @@ def files_per_bucket(spark, out, kind):
 
 def test_a_batch_of_months_writes_one_file_to_each_bucket(spark, out):
     assert files_per_bucket(spark, out, MonthlySummary) == {1}
+
+
+def test_a_batch_of_latest_closes_writes_one_file_to_each_bucket(spark, out):
+    assert files_per_bucket(spark, out, LatestClose) == {1}
