@@ -125,20 +125,26 @@ def clean_bars(
     return attach_company(kept_bars(screen_first_copies(raw, date_formats)), companies)
 
 
-def screen_all_copies(typed: DataFrame) -> DataFrame:
-    """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats."""
+def screen_all_copies(typed: DataFrame, only_rejected: bool = False) -> DataFrame:
+    """Add `reject_reason` to every typed bar, and to a duplicate the `first_row_id` it repeats.
+
+    With `only_rejected` the other bars are left out, most of them before any shuffle.
+    """
     faulted = typed.withColumn("fault", value_fault())
-    grouped = with_group_figures(faulted, COPY_KEY, "row_id", min_size=2, lowest_id=F.min("row_id"))
+    needed = F.isnotnull("fault") if only_rejected else None
+    grouped = with_group_figures(
+        faulted, COPY_KEY, "row_id", min_size=2, needed_anyway=needed, lowest_id=F.min("row_id")
+    )
     is_duplicate = F.col("row_id") > F.col("lowest_id")
-    return grouped.select(
+    screened = grouped.select(
         *typed.columns,
         F.when(is_duplicate, DUPLICATE).otherwise(F.col("fault")).alias("reject_reason"),
         F.when(is_duplicate, F.col("lowest_id")).alias("first_row_id"),
     )
+    return screened.where(F.isnotnull("reject_reason")) if only_rejected else screened
 
 
 def rejected_bars(raw: DataFrame, date_formats: Sequence[str] = ISO_ONLY) -> DataFrame:
     """The raw bars that cleaning drops, as they came, with `reject_reason` and `first_row_id`."""
-    screened = screen_all_copies(coerce_types(raw, date_formats))
-    rejected = screened.where(F.isnotnull("reject_reason"))
+    rejected = screen_all_copies(coerce_types(raw, date_formats), only_rejected=True)
     return rejected.select("row_id", "source_file", "raw.*", "reject_reason", "first_row_id")

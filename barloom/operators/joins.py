@@ -56,7 +56,12 @@ def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, min_size: int = 1, **figures: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    min_size: int = 1,
+    needed_anyway: Column | None = None,
+    **figures: Column,
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without a task per group.
 
@@ -64,6 +69,8 @@ def with_group_figures(
     under a salt hashed from the column `spread_by`, and adaptive execution splits any share that
     is still too large. Groups below `min_size` rows stay out of the join and get null figures.
     Most of their rows skip the shuffle too. Null keys are equal. Reads `rows` up to three times.
+
+    With `needed_anyway`, rows of those small groups may be left out unless it holds for them.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     # A group notes in a bit mask which salts its rows use, so only a large one gets many copies.
@@ -91,5 +98,7 @@ def with_group_figures(
     if min_size == 1:
         return look_up(salted, groups)
     marked, may_match = with_possible_match(salted, groups.select(*keys)), F.col("_may_match")
+    if needed_anyway is not None:
+        return look_up(marked.where(may_match | needed_anyway), groups)
     ungrouped = marked.where(~may_match).select(*rows.columns)
     return look_up(marked.where(may_match), groups).unionByName(ungrouped, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from barloom.operators import cleaning, evaluation, ingest, joins, lookups, qual
 from barloom.schemas import PRICE_UPDATES, RAW_BARS
 from tests.comparing import plan_of, tuples
 from tests.made_up import VENDOR_BARS, day, raw_bar, update, values
+from tests.measuring import shuffled
 
 ROWS = 40_000
 
@@ -98,3 +99,20 @@ def test_the_hot_key_of_a_lookup_is_split_by_adaptive_execution(rows, configure,
     joined, expected_rows = join(rows)
     assert len(joined.toArrow()) == expected_rows
     assert "skew=true" in plan_of(joined)
+
+
+def test_sound_bars_without_copies_are_not_shuffled_whole(spark, rows, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    digits = [F.abs(F.xxhash64("id", F.lit(n))).cast("string") for n in range(10)]
+    columns = {
+        "name": F.when(F.col("id") >= 100, F.col("id").cast("string")),
+        "price": F.when(F.col("id") != 500, F.concat(F.lit("1."), *digits)),
+    }
+    names = {"row_id": "id", "ticker": "name", "adj_close": "price"}
+    raw = filled(rows.withColumns(columns), RAW_BARS, raw_bar(0), **names)
+    with shuffled(spark) as moved:
+        found = tuples(cleaning.rejected_bars(raw), "row_id", "reject_reason", "first_row_id")
+    copies = [(n, cleaning.DUPLICATE, 0) for n in range(1, 100)]
+    assert found == [(0, cleaning.INCOMPLETE, None), *copies, (500, cleaning.INCOMPLETE, None)]
+    assert moved["bytes"] < 100 * ROWS
