@@ -56,12 +56,13 @@ def sequence_direction_model(bars: DataFrame, units: int = 32, seed: int = 42) -
         {"label": F.col(TARGET), "is_featured": ~lacks_features()}
     )
     state_names = [f"state_{unit}" for unit in range(units)]
+    # The states are wide, so the split comes first and the fit takes them where they lie.
     states = map_series(
-        _with_signals(labelled),
+        chronological_split(_with_signals(labelled), counted=F.col("is_featured")),
         read_history,
         reads=list(_SIGNAL_STRENGTH),
         adds=state_names,
-        keep=[*STOCK, "trade_date", "label", "is_featured", *_SIGNAL_STRENGTH],
+        keep=[*STOCK, "trade_date", "label", "is_featured", "split", *_SIGNAL_STRENGTH],
     )
-    rows = checkpoint(chronological_split(states.where("is_featured")))
-    return logistic_regression(rows, [*_SIGNAL_STRENGTH, *state_names])
+    rows = checkpoint(states.where("is_featured"))
+    return logistic_regression(rows, [*_SIGNAL_STRENGTH, *state_names], in_runs=True)
