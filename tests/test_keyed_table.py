@@ -90,7 +90,8 @@ def test_a_read_shuffles_only_the_rows_that_may_have_changed(spark, table, confi
     table.initialize(many_rows(spark))
     upsert(table, (0, "b"), (1, None))
     with shuffled(spark) as moved:
-        assert tuples(table.read()) == [(0, "b"), *((key, "a") for key in range(2, 5000))]
+        found = sorted(table.read().collect())
+    assert found == [(0, "b"), *((key, "a") for key in range(2, 5000))]
     assert moved["rows"] < 100
 
 
