@@ -8,15 +8,18 @@ import pytest
 
 from barloom.errors import StageError
 from barloom.models.inputs import split_rows
-from barloom.operators import profiles
+from barloom.operators import cleaning, profiles
 from barloom.operators.features import build_features
+from barloom.operators.flat import flatten_bars
 from barloom.plans import preparation
 from barloom.plans.layout import Layout
 from barloom.plans.runs import Run
 from barloom.queries.runs import run_from_cleaned_bars
+from barloom.session import checkpoint
 from barloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, exact_fit
-from tests.made_up import compound, raw_bar, star, write_data_folder
+from tests.made_up import compound, day, raw_bar, star, table, write_data_folder
+from tests.measuring import shuffled
 
 _RANDOM = np.random.default_rng(5)
 CLOSES = {
@@ -80,3 +83,18 @@ def test_later_stages_fail_without_the_cleaned_table(spark, data_dir, tmp_path):
     Path(out.progress).write_text("clean")
     with pytest.raises(StageError, match="'summary' failed: .*cleaned_bars is missing"):
         Run(spark, data_dir, out).execute(["summary", "features"])
+
+
+def test_only_tickers_that_repeat_a_day_are_shuffled_to_flatten_them(spark):
+    raw = [raw_bar(10 + n, n, ticker="ONCE", high="99", close="20") for n in range(1000)]
+    raw += [
+        raw_bar(row_id, on, name, ticker="TWICE", high="99", close=str(20 + row_id))
+        for row_id, on, name in [(3, 0, "a_raw.csv"), (2, 0, "b_raw.csv"), (4, 64, "a_raw.csv")]
+    ]
+    cleaned = cleaning.clean_bars(table(spark, "raw_bars", raw), table(spark, "companies", []))
+    stored = checkpoint(cleaned.coalesce(1))
+    with shuffled(spark) as moved:
+        found = flatten_bars(stored).select("stock_id", "trade_date", "close_price").collect()
+    once = [(10, day(n), 20) for n in range(1000)]
+    assert sorted(found) == [(2, day(0), 22), (2, day(64), 24), *once]
+    assert moved["rows"] < 100
