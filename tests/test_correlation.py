@@ -175,3 +175,25 @@ def test_blocks_arrive_whole_and_in_ticker_order_across_batches(spark, configure
     stocks = spark.range(100).select(F.hash("id").cast("string").alias("ticker"))
     sides = tiles.map_block_pairs(stocks, F.lit(3), describe, "stocks bigint, is_sound boolean")
     assert tuples(sides.groupBy("is_sound").sum("stocks")) == [(True, 400)]
+
+
+@pytest.mark.parametrize("left, right", [(1, 1), (3, 5), (8, 8), (37, 41)])
+def test_a_tile_lists_each_pair_once_in_each_order(left, right):
+    series = np.random.default_rng(9).normal(size=(left + right, 10))
+    block = block_of(series)
+    pairs = tiles.correlate(block[:left], block[left:]).all_pairs().to_pandas()
+    wide = pairs.pivot(index="ticker_a", columns="ticker_b")
+    expected = np.corrcoef(series)
+    expected[:left, :left] = expected[left:, left:] = np.nan
+    np.testing.assert_allclose(wide.correlation, expected, rtol=0, atol=1e-9)
+    assert pairs.common_days.tolist() == [10] * (2 * left * right)
+
+
+def test_both_orders_of_a_pair_share_their_bytes_on_disk(spark, tmp_path):
+    stocks = 1000
+    returns = returns_of(spark, np.random.default_rng(10).normal(size=(stocks, 8)))
+    # A large matrix outgrows Parquet's dictionary, so this small one goes without it too.
+    writer = correlation.return_correlation(returns).write.mode("append")
+    writer.option("parquet.enable.dictionary#correlation", False).parquet(str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).dropna().distinct().count() == stocks**2
+    assert sum(part.stat().st_size for part in tmp_path.glob("*.parquet")) < 6.5 * stocks**2
